@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeframe.functions import as_date, clean_text, parse_text_date, sha256_hex, utrim
-from lodgeframe.operators.identifiers import booking_ids, employee_ids
+from lodgeframe.operators.identifiers import booking_ids, new_hire_ids
 from lodgeframe.operators.lookups import blocking_stays, overlapping_pairs
 from lodgeframe.operators.ordering import accept_in_order
 from lodgeframe.operators.sequencing import id_bucket, running_total
@@ -507,10 +507,9 @@ def add_employees(requests: DataFrame, employees: DataFrame, as_of) -> DataFrame
     reason = F.coalesce(F.col("_static"), F.col("reason"))
     r = r.withColumn("accepted", reason.isNull()).withColumn("reason", reason)
     hire = F.coalesce(F.col("_hire"), F.lit(as_date(as_of).isoformat()))
-    year = F.coalesce(F.year(parse_text_date(hire)), F.lit(as_date(as_of).year)).cast("string")
-    accepted = r.where("accepted").select("request_key", hire.alias("_hire_text"), year.alias("_year"))
-    ids = employee_ids(accepted, employees, F.col("_year"), "request_key").select("request_key", "new_employee_id", "_hire_text")
-    r = r.join(ids, "request_key", "left")
+    accepted = r.where("accepted").select("request_key", F.col("_hire").alias("hire_date"))
+    ids = new_hire_ids(accepted, employees, as_of)
+    r = r.join(ids, "request_key", "left").withColumn("_hire_text", hire)
     salary = F.coalesce(F.col("_salary").try_cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)"))
     pw_hash = F.when(F.col("_username").isNotNull() & F.col("_password").isNotNull(), sha256_hex(F.col("_password")))
     acc = F.col("accepted")

@@ -104,3 +104,16 @@ def remap_customer_ids(bookings: DataFrame, id_map: DataFrame) -> DataFrame:
     joined = bookings.join(m, F.col("customer_id") == F.col("_old"), "left")
     cols = [F.col("_new").alias("customer_id") if c == "customer_id" else F.col(c) for c in bookings.columns]
     return joined.select(*cols)
+
+
+def hire_year(hire_date: Column, as_of) -> Column:
+    """Year of a text hire date, or of ``as_of`` when the date is missing or does not parse."""
+    from lodgeframe.functions import as_date, parse_text_date
+
+    return F.coalesce(F.year(parse_text_date(hire_date)), F.lit(as_date(as_of).year)).cast("string")
+
+
+def new_hire_ids(hires: DataFrame, employees: DataFrame, as_of) -> DataFrame:
+    """``(request_key, new_employee_id)`` for hires ``(request_key, hire_date)``, in request_key order per year."""
+    h = hires.select("request_key", hire_year(F.col("hire_date"), as_of).alias("_year"))
+    return employee_ids(h, employees, F.col("_year"), "request_key").select("request_key", "new_employee_id")
