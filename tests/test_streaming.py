@@ -11,18 +11,23 @@ from tests.helpers import bag
 
 def split_feed(spark, data_dir, name, order_col, folder, parts):
     """Write a feed as several files in ``order_col`` order, one folder per part."""
-    df = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    bounds = df.approxQuantile(order_col, [i / parts for i in range(1, parts)], 0.0)
+    raw = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    key = F.col(order_col)
+    if dict(raw.dtypes)[order_col].startswith("timestamp"):
+        key = F.unix_micros(key.cast("timestamp"))
+    # Rows without an order key go to the first part.
+    df = raw.withColumn("_k", F.coalesce(key.cast("double"), F.lit(float("-inf"))))
+    bounds = df.approxQuantile("_k", [i / parts for i in range(1, parts)], 0.0)
     edges = [None, *bounds, None]
     paths = []
     for i in range(parts):
         part = df
         if edges[i] is not None:
-            part = part.where(F.col(order_col) > edges[i])
+            part = part.where(F.col("_k") > edges[i])
         if edges[i + 1] is not None:
-            part = part.where(F.col(order_col) <= edges[i + 1])
+            part = part.where(F.col("_k") <= edges[i + 1])
         path = f"{folder}/part{i}"
-        part.coalesce(1).write.parquet(path)
+        part.drop("_k").coalesce(1).write.parquet(path)
         paths.append(path)
     return paths
 
