@@ -46,9 +46,15 @@ def first_failure(*checks: tuple[Column, str]) -> Column:
 
 
 def _flag(df: DataFrame, key: str, keys: DataFrame, key_col: str, name: str) -> DataFrame:
-    """Add boolean ``name``: ``df[key]`` occurs in ``keys[key_col]`` (an equi-join against distinct keys)."""
-    k = keys.select(F.col(key_col).alias("_k")).where(F.col("_k").isNotNull()).distinct().withColumn(name, F.lit(True))
-    return df.join(k, F.col(key) == F.col("_k"), "left").drop("_k").withColumn(name, F.coalesce(name, F.lit(False)))
+    """Add boolean ``name``: ``df[key]`` occurs in ``keys[key_col]``.
+
+    The key table (a whole feed) is first reduced to the keys the batch asks
+    about with a semi-join against the batch's distinct keys, so only those
+    keys, not the feed, are shuffled or broadcast for the final lookup.
+    """
+    asked = df.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    present = keys.select(F.col(key_col).alias("_k")).join(asked, "_k", "left_semi").distinct().withColumn(name, F.lit(True))
+    return df.join(present, F.col(key) == F.col("_k"), "left").drop("_k").withColumn(name, F.coalesce(name, F.lit(False)))
 
 
 def _invalid_enum(c: Column, allowed: Sequence[str]) -> Column:

@@ -358,13 +358,16 @@ def existing_customers(signups: DataFrame, customers: DataFrame) -> DataFrame:
     Written as two equi-joins against distinct known values rather than one
     join with an OR condition, which Spark could only run as a nested loop.
     """
-    phones = customers.select(F.nullif(utrim("phone"), F.lit("")).alias("_p")).where("_p IS NOT NULL").distinct()
-    cards = customers.select(F.nullif(utrim("id_card"), F.lit("")).alias("_c")).where("_c IS NOT NULL").distinct()
     s = signups.select(
         "signup_id",
         F.nullif(utrim("phone"), F.lit("")).alias("_sp"),
         F.nullif(utrim("id_card"), F.lit("")).alias("_sc"),
     )
+    # Keep only guest values the batch asks about before any shuffle of the guest table.
+    asked_p = s.select(F.col("_sp").alias("_p")).where("_p IS NOT NULL").distinct()
+    asked_c = s.select(F.col("_sc").alias("_c")).where("_c IS NOT NULL").distinct()
+    phones = customers.select(F.nullif(utrim("phone"), F.lit("")).alias("_p")).join(asked_p, "_p", "left_semi").distinct()
+    cards = customers.select(F.nullif(utrim("id_card"), F.lit("")).alias("_c")).join(asked_c, "_c", "left_semi").distinct()
     s = s.join(phones.withColumn("_pk", F.lit(True)), F.col("_sp") == F.col("_p"), "left")
     s = s.join(cards.withColumn("_ck", F.lit(True)), F.col("_sc") == F.col("_c"), "left")
     phone_known = F.coalesce(F.col("_pk"), F.lit(False))
@@ -416,8 +419,15 @@ def overlapping_pairs(probes: DataFrame, stays: DataFrame) -> DataFrame:
     stays ``(order_id, room_number, s_in, s_out)``; NULL dates match nothing.
     """
     p = probes.where(F.col("p_in").isNotNull() & F.col("p_out").isNotNull())
-    p = p.withColumn("week", F.explode(_span_weeks(F.col("p_in"), F.col("p_out"))))
     s = stays.where(F.col("s_in").isNotNull() & F.col("s_out").isNotNull())
+    # A pair needs s_out > p_in >= min(p_in) and s_in < p_out <= max(p_out): stays
+    # outside the batch's span (most of the history) are dropped before exploding.
+    span = p.agg(F.min("p_in").alias("lo"), F.max("p_out").alias("hi")).first()
+    if span is None or span["lo"] is None:
+        s = s.where(F.lit(False))
+    else:
+        s = s.where((F.col("s_out") > F.lit(span["lo"])) & (F.col("s_in") < F.lit(span["hi"])))
+    p = p.withColumn("week", F.explode(_span_weeks(F.col("p_in"), F.col("p_out"))))
     s = s.withColumn("week", F.explode(_span_weeks(F.col("s_in"), F.col("s_out"))))
     joined = p.join(s, ["room_number", "week"], "inner")
     meet = F.greatest(F.least(F.col("p_in"), F.col("p_out")), F.least(F.col("s_in"), F.col("s_out")))
