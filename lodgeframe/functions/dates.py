@@ -12,12 +12,14 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lodgeframe.functions.text import col_of, utrim
+from lodgeframe.functions.text import col_of
 
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$|^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
-# Date with '-' or '/' used consistently, then an optional ' ' or 'T' time with
-# an optional fraction of a second.
-_TIMESTAMP_TEXT = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?$"
+# A whole value that is one text timestamp, white space around it allowed: a date
+# with '-' or '/' used consistently, then an optional ' ' or 'T' time with an
+# optional fraction of a second.
+_PADDED_TIMESTAMP = (
+    r"(?U)^\s*([0-9]{4}([-/])[0-9]{2}\2[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?)?)\s*$"
+)
 
 
 def as_date(value) -> _dt.date:
@@ -37,10 +39,18 @@ def as_timestamp(value) -> _dt.datetime:
     return _dt.datetime.fromisoformat(str(value))
 
 
+# A whole value that is one text date, white space around it allowed.
+_PADDED_DATE = r"(?U)^\s*([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2})\s*$"
+
+
 def parse_text_date(c: Column | str) -> Column:
-    """Date from trimmed ``YYYY-MM-DD`` or ``YYYY/MM/DD`` text; anything else (``2025-02-30`` too) is NULL."""
-    t = utrim(c)
-    return F.when(t.rlike(_DATE_TEXT), F.try_to_date(F.translate(t, "/", "-"), "yyyy-MM-dd"))
+    """Date from trimmed ``YYYY-MM-DD`` or ``YYYY/MM/DD`` text; anything else (``2025-02-30`` too) is NULL.
+
+    One regular expression both checks the form and strips surrounding
+    white space; the calendar check is left to the string-to-date cast.
+    """
+    t = F.regexp_extract(col_of(c), _PADDED_DATE, 1)
+    return F.when(t != "", F.translate(t, "/", "-").try_cast("date"))
 
 
 def parse_text_timestamp(c: Column | str) -> Column:
@@ -50,9 +60,9 @@ def parse_text_timestamp(c: Column | str) -> Column:
     fraction of a second, and a bare date meaning midnight; ``/`` may stand for
     ``-`` in the date. Everything else, empty text and NULL give NULL.
     """
-    t = utrim(c)
+    t = F.regexp_extract(col_of(c), _PADDED_TIMESTAMP, 1)
     normal = F.regexp_replace(F.translate(t, "/", "-"), "T", " ")
-    return F.when(t.rlike(_TIMESTAMP_TEXT), normal.try_cast("timestamp_ntz"))
+    return F.when(t != "", normal.try_cast("timestamp_ntz"))
 
 
 def day_of(c: Column | str) -> Column:
