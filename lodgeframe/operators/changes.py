@@ -19,7 +19,7 @@ from lodgeframe.functions import as_date, clean_text, parse_text_date, sha256_he
 from lodgeframe.operators.identifiers import booking_ids, new_hire_ids
 from lodgeframe.operators.lookups import blocking_stays, overlapping_pairs
 from lodgeframe.operators.ordering import accept_in_order
-from lodgeframe.operators.sequencing import id_bucket, running_total
+from lodgeframe.operators.sequencing import carry_forward, id_bucket, running_total
 from lodgeframe.sources.schemas import BOOKING_COLUMNS, EMPLOYEE_COLUMNS, ROOM_COLUMNS
 from lodgeframe.vocab import (
     EMPLOYED,
@@ -619,12 +619,15 @@ def patch_employees(patches: DataFrame, employees: DataFrame, as_of, now) -> tup
         F.col("employee_id").alias("_e"), F.col("status").alias("_old_status"), F.col("termination_date").alias("_old_term")
     )
     acc = acc.join(stored, F.col("employee_id") == F.col("_e"), "inner")
-    # Status in force before each patch: the last status set by an earlier
-    # accepted patch, else the stored one. Patches per employee are few.
-    w = Window.partitionBy("employee_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.last("status", ignorenulls=True).over(w), F.col("_old_status"))
-    term_set = F.last("termination_date", ignorenulls=True).over(w)
-    acc = acc.withColumn("_before", before).withColumn("_term_before", F.coalesce(term_set, F.col("_old_term")))
+    # Status and termination date in force before each patch: the last value
+    # set by an earlier accepted patch, else the stored one. Patches of one
+    # employee are bucketed by seq, so a much-patched employee is split.
+    order, bucket = ["seq"], id_bucket(F.col("seq"))
+    carried = {"status": "_status_set", "termination_date": "_term_set"}
+    acc = carry_forward(acc, ["employee_id"], order, bucket, carried, include_current=False)
+    acc = acc.withColumn("_before", F.coalesce(F.col("_status_set"), F.col("_old_status"))).withColumn(
+        "_term_before", F.coalesce(F.col("_term_set"), F.col("_old_term"))
+    )
     stamp = (
         F.col("status").isNotNull()
         & (F.col("status") == TERMINATED)
@@ -726,15 +729,9 @@ def patch_customers(patches: DataFrame, customers: DataFrame) -> DataFrame:
     empty = F.col("_name").isNull() & F.col("_phone").isNull() & F.col("_card").isNull()
     reason = first_failure((~F.col("_known"), "unknown"), (empty, "empty_patch"))
     p = p.withColumn("reason", reason).withColumn("accepted", reason.isNull())
-    w = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    acc = p.where("accepted")
-    acc = acc.select(
-        "seq",
-        "id",
-        F.last("_name", ignorenulls=True).over(w).alias("_n"),
-        F.last("_phone", ignorenulls=True).over(w).alias("_p"),
-        F.last("_card", ignorenulls=True).over(w).alias("_c"),
-    )
+    acc = p.where("accepted").select("seq", "id", "_name", "_phone", "_card")
+    order, bucket = ["seq"], id_bucket(F.col("seq"))
+    acc = carry_forward(acc, ["id"], order, bucket, {"_name": "_n", "_phone": "_p", "_card": "_c"})
     stored = customers.select(F.col("id").alias("_id"), F.col("name").alias("_sn"), F.col("phone").alias("_sp"), F.col("id_card").alias("_sc"))
     acc = acc.join(stored, F.col("id") == F.col("_id"), "inner").select(
         "seq",

@@ -99,3 +99,39 @@ def id_bucket(c: Column, width: int = 1 << 16) -> Column:
 def text_bucket(c: Column, length: int = 3) -> Column:
     """Leading characters of a text as a bucket along text order (NULL text first)."""
     return F.coalesce(F.concat(F.lit("1"), F.substring(c, 1, length)), F.lit("0"))
+
+
+def carry_forward(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[str],
+    bucket: Column,
+    values: dict[str, str],
+    include_current: bool = True,
+) -> DataFrame:
+    """Add, for each ``value -> name`` pair, the last non-NULL ``value`` up to this row (or strictly before it).
+
+    Rows are ordered per group by the ``order_by`` columns ascending, which
+    must be unique within a group and decide ``bucket`` monotonically. Each
+    bucket reports its own last non-NULL values; a window over those
+    per-bucket summaries gives the values entering every bucket, and the rows
+    of a bucket fall back to them until the bucket has values of its own. All
+    columns are carried in one pass.
+    """
+    part = list(partition_by)
+    b = df.withColumn(_BUCKET, bucket).withColumn("_seqkey", F.struct(*[F.col(c) for c in order_by]))
+    summary = b.groupBy(*part, _BUCKET).agg(
+        *[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.col("_seqkey"))).alias(f"_bl_{v}") for v in values]
+    )
+    before = Window.partitionBy(*part).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    entering = summary.select(
+        *part, _BUCKET, *[F.last(f"_bl_{v}", ignorenulls=True).over(before).alias(f"_enter_{v}") for v in values]
+    )
+    end = 0 if include_current else -1
+    upto = Window.partitionBy(*part, _BUCKET).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)
+    local = b.select("*", *[F.last(F.col(v), ignorenulls=True).over(upto).alias(f"_own_{v}") for v in values])
+    out = local.join(entering, [*part, _BUCKET], "inner")
+    for v, name in values.items():
+        out = out.withColumn(name, F.coalesce(F.col(f"_own_{v}"), F.col(f"_enter_{v}")))
+    helper = [f"_own_{v}" for v in values] + [f"_enter_{v}" for v in values]
+    return out.drop(_BUCKET, "_seqkey", *helper)

@@ -38,3 +38,21 @@ def test_running_total_matches_prefix_sums(spark):
         acc[key] = acc.get(key, 0) + amount
         want[pid] = acc[key]
     assert {r.pid: r.total for r in out} == want
+
+
+def test_carry_forward_matches_last_non_null(spark):
+    from lodgeframe.operators.sequencing import carry_forward
+
+    rnd = random.Random(6)
+    rows = [(i, rnd.choice(["k1", "k1", "k2"]), rnd.choice([None, None, "a", "b", "c"])) for i in range(1, 200)]
+    df = spark.createDataFrame(rows, "seq long, key string, v string")
+    for inclusive in (True, False):
+        out = carry_forward(df, ["key"], ["seq"], id_bucket(F.col("seq"), 9), {"v": "last"}, include_current=inclusive)
+        want, seen = {}, {}
+        for seq, key, v in rows:
+            if inclusive and v is not None:
+                seen[key] = v
+            want[seq] = seen.get(key)
+            if not inclusive and v is not None:
+                seen[key] = v
+        assert {r.seq: r.last for r in out.collect()} == want
