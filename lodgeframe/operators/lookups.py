@@ -302,7 +302,7 @@ def employees_enriched(employees: DataFrame, departments: DataFrame, employee_id
     if employee_id is not None:
         rows = rows.where(F.col("employee_id") == F.lit(employee_id))
     depts = departments.select(F.col("department_id").alias("_d"), "department_name")
-    # Departments are a fixed, small reference table, so broadcasting them is bounded.
+    # Departments are a fixed, small lookup table, so broadcasting them is bounded.
     joined = rows.join(F.broadcast(depts), F.col("department_id") == F.col("_d"), "left").drop("_d")
     return joined.select(
         "employee_id",
