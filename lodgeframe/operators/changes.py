@@ -109,7 +109,7 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, rooms: DataFrame, a
         "total", F.when(F.col("accepted"), total.cast("decimal(10,2)"))
     )
     accepted = r.where("accepted").select("request_id")
-    ids = booking_ids(accepted, bookings, F.lit(as_date(as_of)))
+    ids = booking_ids(accepted, bookings, as_of)
     r = r.join(ids, "request_id", "left")
     return r.select(
         "request_id",

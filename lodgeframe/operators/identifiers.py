@@ -11,13 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeframe.functions import format_serial_id, serial_of
+from lodgeframe.functions import as_date, format_serial_id, serial_of
 from lodgeframe.operators.sequencing import id_bucket, positions
 
 
-def highest_serials(existing_ids: DataFrame, id_col: str, prefix_len: int) -> DataFrame:
-    """Largest numeric serial per prefix over existing ids: ``(prefix, highest)``; partial aggregation keeps it cheap."""
-    ids = existing_ids.select(F.col(id_col).alias("_id")).where(F.length("_id") >= prefix_len)
+def highest_serials(existing_ids: DataFrame, id_col: str, prefix_len: int, prefixes: list[str] | None = None) -> DataFrame:
+    """Largest numeric serial per prefix over existing ids: ``(prefix, highest)``; partial aggregation keeps it cheap.
+
+    Known ``prefixes`` become ``startswith`` filters that Parquet applies
+    while scanning, so only ids of those prefixes are read.
+    """
+    ids = existing_ids
+    if prefixes:
+        cond = F.lit(False)
+        for p in prefixes:
+            cond = cond | F.col(id_col).startswith(p)
+        ids = ids.where(cond)
+    ids = ids.select(F.col(id_col).alias("_id")).where(F.length("_id") >= prefix_len)
     return ids.groupBy(F.substring("_id", 1, prefix_len).alias("prefix")).agg(
         F.max(serial_of(F.col("_id"), prefix_len)).alias("highest")
     )
@@ -32,34 +42,46 @@ def assign_serial_ids(
     order: list[Column],
     bucket: Column,
     out: str,
+    known_prefixes: list[str] | None = None,
 ) -> DataFrame:
     """Give each request ``prefix`` + the next serial after that prefix's highest existing serial.
 
     Requests of one prefix take consecutive serials in ``order``; ``bucket``
     is non-decreasing along ``order`` and bounds the rows numbered together.
+    ``known_prefixes``, when every request's prefix is known in advance,
+    limits the scan of existing ids to them.
     """
     r = requests.withColumn("prefix", prefix)
     ranked = positions(r, order, bucket, name="_pos", partition_by=["prefix"])
     # The highest serial per prefix is one row per prefix seen in the batch.
     wanted = r.select("prefix").distinct()
-    highest = highest_serials(existing_ids, id_col, prefix_len).join(wanted, "prefix", "left_semi")
+    highest = highest_serials(existing_ids, id_col, prefix_len, known_prefixes).join(wanted, "prefix", "left_semi")
     joined = ranked.join(highest, "prefix", "left")
     serial = F.coalesce(F.col("highest"), F.lit(0).cast("decimal(38,0)")) + F.col("_pos")
     return joined.withColumn(out, format_serial_id(F.col("prefix"), serial)).drop("_pos", "highest", "prefix")
 
 
-def booking_ids(requests: DataFrame, bookings: DataFrame, day: Column | None = None) -> DataFrame:
-    """Order ids for booking requests: ``yyMMdd`` of ``day`` (default the submission day) + serial, in request_id order."""
-    day = day if day is not None else F.col("submitted_at")
+def booking_ids(requests: DataFrame, bookings: DataFrame, day=None) -> DataFrame:
+    """Order ids for booking requests: ``yyMMdd`` of ``day`` + serial, in request_id order.
+
+    ``day`` is a date shared by the whole batch, or omitted to use each
+    request's submission day.
+    """
+    if day is None:
+        prefix, known = F.date_format(F.col("submitted_at"), "yyMMdd"), None
+    else:
+        text = as_date(day).strftime("%y%m%d")
+        prefix, known = F.lit(text), [text]
     return assign_serial_ids(
         requests,
         bookings,
         "order_id",
-        F.date_format(day, "yyMMdd"),
+        prefix,
         6,
         [F.col("request_id").asc()],
         id_bucket(F.col("request_id")),
         "order_id",
+        known,
     )
 
 
