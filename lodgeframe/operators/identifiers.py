@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeframe.functions import as_date, format_serial_id, serial_of
-from lodgeframe.operators.sequencing import id_bucket, positions
+from lodgeframe.operators.sequencing import id_bucket, positions, sorted_positions
 
 
 def highest_serials(existing_ids: DataFrame, id_col: str, prefix_len: int, prefixes: list[str] | None = None) -> DataFrame:
@@ -40,19 +40,23 @@ def assign_serial_ids(
     prefix: Column,
     prefix_len: int,
     order: list[Column],
-    bucket: Column,
+    bucket: Column | None,
     out: str,
     known_prefixes: list[str] | None = None,
 ) -> DataFrame:
     """Give each request ``prefix`` + the next serial after that prefix's highest existing serial.
 
-    Requests of one prefix take consecutive serials in ``order``; ``bucket``
-    is non-decreasing along ``order`` and bounds the rows numbered together.
+    Requests of one prefix take consecutive serials in ``order``. With a
+    ``bucket`` (id ranges, non-decreasing along ``order``) numbering runs per
+    bounded bucket; without one it follows a range-partitioned sort.
     ``known_prefixes``, when every request's prefix is known in advance,
     limits the scan of existing ids to them.
     """
     r = requests.withColumn("prefix", prefix)
-    ranked = positions(r, order, bucket, name="_pos", partition_by=["prefix"])
+    if bucket is None:
+        ranked = sorted_positions(r, order, name="_pos", partition_by=["prefix"])
+    else:
+        ranked = positions(r, order, bucket, name="_pos", partition_by=["prefix"])
     # The highest serial per prefix is one row per prefix seen in the batch.
     wanted = r.select("prefix").distinct()
     highest = highest_serials(existing_ids, id_col, prefix_len, known_prefixes).join(wanted, "prefix", "left_semi")
@@ -87,17 +91,8 @@ def booking_ids(requests: DataFrame, bookings: DataFrame, day=None) -> DataFrame
 
 def employee_ids(hires: DataFrame, employees: DataFrame, year: Column, order_col: str) -> DataFrame:
     """New employee ids: hire year + serial continuing that year's highest, in ``order_col`` text order."""
-    from lodgeframe.operators.sequencing import text_bucket
-
     return assign_serial_ids(
-        hires,
-        employees,
-        "employee_id",
-        year,
-        4,
-        [F.col(order_col).asc()],
-        text_bucket(F.col(order_col), 5),
-        "new_employee_id",
+        hires, employees, "employee_id", year, 4, [F.col(order_col).asc()], None, "new_employee_id"
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeframe.functions import as_date, ascii_case_like, ascii_lower, literal_contains, parse_text_date, utrim
-from lodgeframe.operators.sequencing import day_bucket, minute_bucket, positions, text_bucket
+from lodgeframe.operators.sequencing import sorted_positions
 from lodgeframe.vocab import NON_BLOCKING_STATES, ROOM_FREE
 
 # Prefix of the stand-in key for NULL lookup keys; no stored key starts with it.
@@ -108,7 +108,7 @@ def bookings_on_date(bookings, customers, rooms, employees, day) -> DataFrame:
     lo = _dt.datetime.combine(as_date(day), _dt.time())
     hi = lo + _dt.timedelta(days=1)
     that_day = bookings.where((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(hi))).select(*_LISTED)
-    ranked = positions(that_day, newest_first(), minute_bucket(F.col("created_at"), descending=True))
+    ranked = sorted_positions(that_day, newest_first())
     enriched = enrich_bookings(ranked, customers, rooms, employees, customer_columns={"name": "customer_name"})
     return enriched.select(*_LISTED, "position", "customer_name", "room_type", "employee_name")
 
@@ -118,11 +118,9 @@ def _by_check_in(df: DataFrame, descending: bool) -> DataFrame:
     df = df.withColumn("_ci", ci)
     if descending:
         order = (F.col("_ci").desc_nulls_last(), F.col("order_id").asc())
-        bucket = day_bucket(F.col("_ci"), descending=True, nulls_last=True)
     else:
         order = (F.col("_ci").asc_nulls_first(), F.col("order_id").asc())
-        bucket = day_bucket(F.col("_ci"), descending=False, nulls_last=False)
-    return positions(df, order, bucket).drop("_ci")
+    return sorted_positions(df, order).drop("_ci")
 
 
 def bookings_for_customer(bookings, rooms, employees, customer_id: int) -> DataFrame:
@@ -254,7 +252,7 @@ def list_departments(departments: DataFrame, department_id: str | None = None) -
 
 
 def list_rooms(rooms: DataFrame) -> DataFrame:
-    ranked = positions(rooms, (F.col("room_number").asc(),), text_bucket(F.col("room_number")))
+    ranked = sorted_positions(rooms, (F.col("room_number").asc_nulls_first(),))
     cols = ["position"] + [c for c in rooms.columns]
     return ranked.select(*cols).orderBy("position")
 

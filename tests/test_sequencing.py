@@ -56,3 +56,30 @@ def test_carry_forward_matches_last_non_null(spark):
             if not inclusive and v is not None:
                 seen[key] = v
         assert {r.seq: r.last for r in out.collect()} == want
+
+
+def test_sorted_positions_split_a_hot_value(spark):
+    import datetime as dt
+
+    from lodgeframe.operators.sequencing import sorted_positions
+
+    rnd = random.Random(12)
+    hot = dt.datetime(2024, 12, 20, 10, 0)
+    rows = []
+    for i in range(600):
+        ts = hot if rnd.random() < 0.35 else (None if rnd.random() < 0.05 else hot + dt.timedelta(minutes=rnd.randint(-500, 500)))
+        rows.append((f"o{i:04d}", rnd.choice(["a", "b"]), ts))
+    df = spark.createDataFrame(rows, "order_id string, grp string, created_at timestamp_ntz").repartition(7)
+    order = (F.col("created_at").desc_nulls_last(), F.col("order_id").asc())
+
+    def key(r):
+        return (r[2] is None, -(r[2].timestamp() if r[2] else 0), r[0])
+
+    got = {r.order_id: r.position for r in sorted_positions(df, order).collect()}
+    assert got == {r[0]: i for i, r in enumerate(sorted(rows, key=key), 1)}
+    got = {r.order_id: r.position for r in sorted_positions(df, order, partition_by=["grp"]).collect()}
+    want = {}
+    for g in ("a", "b"):
+        for i, r in enumerate(sorted([r for r in rows if r[1] == g], key=key), 1):
+            want[r[0]] = i
+    assert got == want
