@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeframe.functions import as_date, money_sum, parse_text_date, percent
+from lodgeframe.functions import as_date, day_of, money_ratio, money_sum, parse_text_date, percent
 from lodgeframe.operators import reports
 from lodgeframe.vocab import ACTIVE_STATES, CHECKED_IN, COMPLETED, EMPLOYED, RESERVED
 
@@ -138,6 +138,71 @@ def as_array(df: DataFrame, name: str, order_by: str | None = None) -> DataFrame
     return df.agg(F.coalesce(F.sort_array(F.collect_list(F.struct(*cols))), F.array()).alias(name))
 
 
+def booking_cube(bookings: DataFrame) -> DataFrame:
+    """Bookings per (creation day, order status, payment status): ``n``, booked ``total`` and ``paid`` (NULL as 0).
+
+    One partially aggregated pass over bookings; the result has at most
+    days × order states × payment states rows, and every date-window booking
+    figure of the report can be summed from it.
+    """
+    return bookings.groupBy(day_of("created_at").alias("day"), "order_status", "payment_status").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_amount").alias("total"),
+        F.sum(F.coalesce("paid_amount", F.lit(0))).alias("paid"),
+    )
+
+
+def _cube_day_stats(cube: DataFrame, lo, hi, prefix: str) -> DataFrame:
+    s = F.col("order_status")
+    return cube.where((F.col("day") >= F.lit(as_date(lo))) & (F.col("day") <= F.lit(as_date(hi)))).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias(f"{prefix}total"),
+        F.coalesce(F.sum(F.when(s == RESERVED, F.col("n"))), F.lit(0)).cast("bigint").alias(f"{prefix}reserved"),
+        F.coalesce(F.sum(F.when(s == CHECKED_IN, F.col("n"))), F.lit(0)).cast("bigint").alias(f"{prefix}checked_in"),
+        F.coalesce(F.sum(F.when(s == COMPLETED, F.col("n"))), F.lit(0)).cast("bigint").alias(f"{prefix}completed"),
+        money_sum("total").alias(f"{prefix}total_amount"),
+        money_sum("paid").alias(f"{prefix}paid_amount"),
+    )
+
+
+def _cube_sections(cube: DataFrame, as_of, stat_date, trend_days: int = 7):
+    """Booking and revenue sections read from the booking cube, named as the standalone reports name them."""
+    lo, hi = reports.revenue_window(as_of)
+    total = cube.agg(F.sum("n").cast("bigint").alias("_all"))
+    by_status = cube.groupBy("order_status").agg(F.sum("n").cast("bigint").alias("count")).crossJoin(total)
+    by_status = by_status.withColumnRenamed("_all", "total")
+    by_payment = cube.groupBy("payment_status").agg(F.sum("n").cast("bigint").alias("count"))
+    today = _cube_day_stats(cube, as_of, as_of, "today_")
+    today = today.withColumn("payment_rate", percent(F.col("today_paid_amount"), F.col("today_total_amount")))
+    since = as_date(as_of) - _dt.timedelta(days=trend_days)
+    trend = cube.where(F.col("day") >= F.lit(since)).groupBy(F.col("day").alias("date")).agg(
+        F.sum("n").cast("bigint").alias("count"), money_sum("total").alias("total_amount")
+    )
+    in_range = cube.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
+    totals = in_range.agg(
+        money_sum("total").alias("total_revenue"), money_sum("paid").alias("total_paid"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("order_count")
+    ).select(
+        "total_revenue",
+        "total_paid",
+        "order_count",
+        (F.col("total_revenue") - F.col("total_paid")).cast("decimal(20,2)").alias("unpaid"),
+        money_ratio(F.col("total_revenue"), F.col("order_count")).alias("avg_order_value"),
+    )
+    daily = in_range.groupBy(F.col("day").alias("date")).agg(
+        money_sum("total").alias("daily_revenue"), money_sum("paid").alias("daily_paid"), F.sum("n").cast("bigint").alias("daily_orders")
+    )
+    day = _cube_day_stats(cube, stat_date, stat_date, "day_").withColumnRenamed("day_total", "day_orders")
+    return {
+        "by_status": by_status,
+        "by_payment": by_payment,
+        "today": today,
+        "trend": trend,
+        "totals": totals,
+        "daily": daily,
+        "day": day,
+        "all": total,
+    }
+
+
 def full_report(
     employees: DataFrame,
     departments: DataFrame,
@@ -147,35 +212,59 @@ def full_report(
     as_of,
     stat_date=None,
 ) -> DataFrame:
-    """One nested row: dashboard, staff, booking, guest and room sections and four chart series."""
+    """One nested row: dashboard, staff, booking, guest, room and revenue sections and four chart series.
+
+    Booking figures come from one checkpointed booking cube
+    (:func:`booking_cube`); only occupancy and the top guests scan bookings
+    again, so the report reads the largest table three times however many
+    sections it has.
+    """
     stat_date = stat_date or as_of
-    lo, hi = reports.revenue_window(as_of)
-    staff = as_struct(reports.headcount_summary(employees), "summary").crossJoin(
-        as_array(reports.headcount_by_department(departments, employees), "by_department", "position")
+    cube = booking_cube(bookings).checkpoint(eager=True)
+    sec = _cube_sections(cube, as_of, stat_date)
+    occ = reports.occupancy(bookings, rooms, stat_date)
+    staff_summary = reports.headcount_summary(employees)
+    guests_summary = reports.customer_summary(customers, stat_date)
+    dash = (
+        staff_summary.select(F.col("total").alias("employees"), F.col("active").alias("active_employees"))
+        .crossJoin(guests_summary.select(F.col("total").alias("customers")))
+        .crossJoin(occ.select(F.col("total").alias("rooms"), F.col("occupied").alias("occupied_rooms"), "occupancy_rate"))
+        .crossJoin(sec["all"].select(F.coalesce("_all", F.lit(0)).cast("bigint").alias("total_orders")))
+        .crossJoin(sec["day"])
+        .withColumn("stat_date", F.lit(as_date(stat_date)))
+        .select(*DASHBOARD_COLUMNS)
     )
+    by_dept = reports.headcount_by_department(departments, employees)
+    staff = as_struct(staff_summary, "summary").crossJoin(as_array(by_dept, "by_department", "position"))
     book = (
-        as_array(reports.booking_status_counts(bookings), "by_status", "order_status")
-        .crossJoin(as_array(reports.payment_status_counts(bookings), "by_payment", "payment_status"))
-        .crossJoin(as_struct(reports.today_booking_stats(bookings, as_of), "today"))
-        .crossJoin(as_array(reports.booking_trend(bookings, as_of), "trend", "date"))
+        as_array(sec["by_status"], "by_status", "order_status")
+        .crossJoin(as_array(sec["by_payment"], "by_payment", "payment_status"))
+        .crossJoin(as_struct(sec["today"], "today"))
+        .crossJoin(as_array(sec["trend"], "trend", "date"))
     )
     guests = (
         as_struct(reports.customer_summary(customers, as_of), "summary")
         .crossJoin(as_array(reports.customer_trend(customers, as_of), "trend", "date"))
         .crossJoin(as_array(reports.top_customers(bookings, customers), "top_customers", "rank"))
     )
+    room_types = reports.room_type_stats(rooms)
     room = (
         as_array(reports.room_status_stats(rooms), "by_status", "status")
-        .crossJoin(as_array(reports.room_type_stats(rooms), "by_type", "position"))
+        .crossJoin(as_array(room_types, "by_type", "position"))
         .crossJoin(as_array(reports.room_price_bands(rooms), "price_bands", "price_range"))
-        .crossJoin(as_struct(reports.occupancy(bookings, rooms, stat_date), "occupancy"))
+        .crossJoin(as_struct(occ, "occupancy"))
     )
-    revenue = as_struct(reports.revenue_totals(bookings, lo, hi), "totals").crossJoin(
-        as_array(reports.revenue_daily(bookings, lo, hi), "daily", "date")
+    revenue = as_struct(sec["totals"], "totals").crossJoin(as_array(sec["daily"], "daily", "date"))
+    charts = (
+        _series("employee_dept", by_dept, F.col("department_name"), F.col("count"), [F.desc("value")])
+        .unionByName(_series("order_status", sec["by_status"], F.col("order_status"), F.col("count"), []))
+        .unionByName(_series("room_type", room_types, F.col("room_type"), F.col("count"), [F.desc("value")]))
+        .unionByName(
+            _series("revenue_trend", sec["daily"], F.date_format("date", "yyyy-MM-dd"), F.col("daily_revenue"), [])
+        )
     )
-    charts = chart_series(employees, departments, bookings, rooms, customers, as_of, CHARTS[:4])
     return (
-        as_struct(dashboard_summary(employees, customers, rooms, bookings, stat_date), "dashboard")
+        as_struct(dash, "dashboard")
         .crossJoin(as_struct(staff, "staff"))
         .crossJoin(as_struct(book, "bookings"))
         .crossJoin(as_struct(guests, "guests"))

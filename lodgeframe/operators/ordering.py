@@ -8,7 +8,8 @@ key is wrong: in A(p1, c1), B(p1, c2), C(p2, c2) the rejected B must not block
 C. Each round accepts every undecided request that is first on all its keys,
 rejects the undecided requests that share a key with them, and checkpoints
 the rest; every round decides at least the earliest request, and the number of
-rounds follows the longest chain of clashes, not the batch size.
+rounds follows the longest chain of clashes, not the batch size. Requests that
+share no key value with another request skip the rounds.
 """
 
 from __future__ import annotations
@@ -29,9 +30,23 @@ def accept_in_order(candidates: DataFrame, seq: str, keys: Sequence[str], reason
     Minimum ``seq`` per key value is a partial aggregation, so a hot value
     shared by many requests is reduced map-side rather than sorted in one task.
     """
-    undecided = candidates.select(seq, *keys)
-    decided: list[DataFrame] = []
-    while True:
+    cands = candidates.select(seq, *keys)
+    # A request whose key values no other candidate holds can clash with no
+    # one and is accepted at once; only contested requests go through rounds.
+    flagged = cands
+    for k in keys:
+        shared = cands.where(F.col(k).isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        flagged = flagged.join(shared.select(k, F.lit(True).alias(f"_shared_{k}")), k, "left")
+    contested_flag = F.lit(False)
+    for k in keys:
+        contested_flag = contested_flag | F.col(f"_shared_{k}").isNotNull()
+    flagged = _checkpoint(flagged.select(seq, *keys, contested_flag.alias("_contested")))
+    free = flagged.where(~F.col("_contested")).select(
+        seq, F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason")
+    )
+    decided: list[DataFrame] = [free]
+    undecided = flagged.where(F.col("_contested")).select(seq, *keys)
+    while not undecided.isEmpty():
         firsts = undecided
         for k in keys:
             lowest = undecided.where(F.col(k).isNotNull()).groupBy(k).agg(F.min(seq).alias(f"_min_{k}"))
@@ -58,8 +73,6 @@ def accept_in_order(candidates: DataFrame, seq: str, keys: Sequence[str], reason
             )
         )
         undecided = labeled.where(F.col("_status").isNull()).select(seq, *keys)
-        if undecided.isEmpty():
-            break
     out = decided[0]
     for d in decided[1:]:
         out = out.unionByName(d)

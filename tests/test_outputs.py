@@ -109,3 +109,25 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, data_root):
     rev.collect()
     plan = _plan(rev)
     assert "PushedFilters" in plan and "created_at" in plan.split("PushedFilters")[1][:300]
+
+
+def test_full_report_sections_equal_the_standalone_reports(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    report = dashboard.full_report(spark, data_dir).collect()[0]
+
+    def rows(arr):
+        return bag([tuple(r) for r in arr])
+
+    def one(df):
+        return tuple(df.collect()[0])
+
+    assert tuple(report.dashboard) == one(dashboard.dashboard_summary(spark, data_dir))
+    assert rows(report.bookings.by_status) == bag([(r.order_status, r["count"], r.total) for r in reports.booking_status_counts(spark, data_dir).collect()])
+    assert rows(report.bookings.by_payment) == bag([tuple(r) for r in reports.payment_status_counts(spark, data_dir).collect()])
+    assert tuple(report.bookings.today) == one(reports.today_booking_stats(spark, data_dir))
+    assert rows(report.bookings.trend) == bag([tuple(r) for r in reports.booking_trend(spark, data_dir).collect()])
+    assert tuple(report.revenue.totals) == one(reports.revenue_totals(spark, data_dir))
+    assert rows(report.revenue.daily) == bag([tuple(r) for r in reports.revenue_daily(spark, data_dir).collect()])
+    assert tuple(report.rooms.occupancy) == one(reports.occupancy(spark, data_dir))
+    charts = dashboard.chart_series(spark, data_dir, charts=("employee_dept", "order_status", "room_type", "revenue_trend"))
+    assert rows(report.charts) == bag([tuple(r) for r in charts.collect()])
