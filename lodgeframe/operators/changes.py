@@ -76,8 +76,11 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, rooms: DataFrame, a
     state = rooms.select(F.col("room_number").alias("_r"), F.col("status").alias("_status"), F.col("price").alias("_price"))
     r = r.join(state, F.col("room_number") == F.col("_r"), "left")
     probes = r.select("request_id", "room_number", F.col("_in").alias("p_in"), F.col("_out").alias("p_out"))
+    # Conflicting requests come from the batch itself: one row per request id.
     clashing = overlapping_pairs(probes, blocking_stays(bookings)).select("request_id").distinct()
-    r = _flag(r, "request_id", clashing, "request_id", "_clash")
+    r = r.join(clashing.withColumn("_clash", F.lit(True)), "request_id", "left").withColumn(
+        "_clash", F.coalesce("_clash", F.lit(False))
+    )
     reason = first_failure(
         (
             F.col("customer_id").isNull()
