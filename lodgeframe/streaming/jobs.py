@@ -2,7 +2,8 @@
 
 Every job reads its feed as a file stream, keeps its progress and state in a
 checkpoint folder, and maintains a result table through an idempotent
-per-batch sink (:mod:`lodgeframe.streaming.versioned`). Calling a job again
+per-batch sink (:mod:`lodgeframe.streaming.versioned`) that writes a full
+base every ``compact_every`` batches. Calling a job again
 with the same ``out_dir`` resumes from the checkpoint: files already
 processed are not read again and nothing is counted twice.
 """
@@ -18,7 +19,7 @@ from lodgeframe.operators import roomstate
 from lodgeframe.plans.common import run_folder
 from lodgeframe.sources.schemas import SCHEMAS
 from lodgeframe.sources.tables import read_rooms, read_table, table_path
-from lodgeframe.streaming.versioned import read_current, run_available, write_version
+from lodgeframe.streaming.versioned import COMPACT_EVERY, read_current, run_available, start_table, upsert
 from lodgeframe.vocab import PAID, PARTIAL, UNPAID
 
 
@@ -52,6 +53,7 @@ def stream_daily_bookings(
     out_dir: str | None = None,
     source: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Running bookings, booked value and paid value per creation day, fed from the bookings feed as a stream.
 
@@ -72,10 +74,12 @@ def stream_daily_bookings(
         )
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, table, batch_id)
+    start_table(spark, table, DAILY_SCHEMA)
 
-    run_available(totals.writeStream.outputMode("update").foreachBatch(upsert), f"{folder}/checkpoint")
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch, table, DAILY_SCHEMA, ["day"], batch_id, compact_every)
+
+    run_available(totals.writeStream.outputMode("update").foreachBatch(apply), f"{folder}/checkpoint")
     return read_current(spark, table, DAILY_SCHEMA, ["day"])
 
 
@@ -97,6 +101,7 @@ def stream_payments(
     out_dir: str | None = None,
     source: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Each booking's paid total and payment status maintained from the payment stream.
 
@@ -118,13 +123,16 @@ def stream_payments(
         F.col("total_amount").alias("_total"),
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    start_table(spark, table, PAYMENT_STATE_SCHEMA)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
         j = batch.join(bookings, F.col("order_id") == F.col("_o"), "inner")
         paid = (F.col("_start") + F.col("_sum")).cast("decimal(20,2)")
         status = F.when(paid <= 0, F.lit(UNPAID)).when(paid >= F.col("_total"), F.lit(PAID)).otherwise(F.lit(PARTIAL))
-        write_version(j.select("order_id", paid.alias("paid_amount"), status.alias("payment_status"), "payments_applied"), table, batch_id)
+        changed = j.select("order_id", paid.alias("paid_amount"), status.alias("payment_status"), "payments_applied")
+        upsert(changed, table, PAYMENT_STATE_SCHEMA, ["order_id"], batch_id, compact_every)
 
-    run_available(sums.writeStream.outputMode("update").foreachBatch(upsert), f"{folder}/checkpoint")
+    run_available(sums.writeStream.outputMode("update").foreachBatch(apply), f"{folder}/checkpoint")
     return read_current(spark, table, PAYMENT_STATE_SCHEMA, ["order_id"])
 
 
@@ -146,6 +154,7 @@ def stream_room_status(
     out_dir: str | None = None,
     source: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Live room statuses from the room action stream, read in action_id order.
 
@@ -159,7 +168,7 @@ def stream_room_status(
     table = f"{folder}/rooms"
     rooms = read_rooms(spark, table_path(data_dir, "rooms")).select("room_number", "status")
     start = rooms.select("room_number", "status", F.lit(0).cast("long").alias("actions_applied"), F.lit(None).cast("long").alias("last_action_id"))
-    write_version(start, table, -1)
+    start_table(spark, table, ROOM_STATE_SCHEMA, start)
     stream = _source(spark, source or feed_glob(data_dir, "room_actions"), "room_actions", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -181,7 +190,7 @@ def stream_room_status(
             (F.col("actions_applied") + F.col("_applied")).alias("actions_applied"),
             F.greatest(F.coalesce("last_action_id", F.lit(-1)), F.col("_last")).alias("last_action_id"),
         )
-        write_version(touched, table, batch_id)
+        upsert(touched, table, ROOM_STATE_SCHEMA, ["room_number"], batch_id, compact_every)
 
     run_available(stream.writeStream.foreachBatch(apply), f"{folder}/checkpoint")
     current = read_current(spark, table, ROOM_STATE_SCHEMA, ["room_number"])

@@ -44,11 +44,11 @@ def test_room_status_restart_matches_batch_replay(spark, data_root, scratch_dir)
     feed = f"{scratch_dir}/feed"
     out = f"{scratch_dir}/state"
     stage(spark, parts[:2], feed)
-    jobs.stream_room_status(spark, data_dir, out_dir=out, source=feed, max_files_per_trigger=1)
+    jobs.stream_room_status(spark, data_dir, out_dir=out, source=feed, max_files_per_trigger=1, compact_every=2)
     stage(spark, parts[2:], feed)
     # Resend a slice of earlier actions: exact copies must count once.
     spark.read.parquet(parts[0]).limit(20).coalesce(1).write.mode("append").parquet(feed)
-    got = jobs.stream_room_status(spark, data_dir, out_dir=out, source=feed, max_files_per_trigger=1)
+    got = jobs.stream_room_status(spark, data_dir, out_dir=out, source=feed, max_files_per_trigger=1, compact_every=2)
     rooms = spark.read.parquet(f"{data_dir}/rooms.parquet")
     outcomes = roomstate.replay(spark.read.parquet(f"{data_dir}/room_actions.parquet").distinct(), rooms)
     want = roomstate.final_statuses(rooms, outcomes).select("room_number", "status", "actions_applied")
@@ -70,7 +70,28 @@ def test_payments_and_daily_bookings_restart(spark, data_root, scratch_dir):
     bparts = split_feed(spark, data_dir, "bookings", "created_at", f"{scratch_dir}/bp", 3)
     bfeed, bout = f"{scratch_dir}/bfeed", f"{scratch_dir}/bout"
     stage(spark, bparts[:2], bfeed)
-    jobs.stream_daily_bookings(spark, data_dir, out_dir=bout, source=bfeed, max_files_per_trigger=1)
+    jobs.stream_daily_bookings(spark, data_dir, out_dir=bout, source=bfeed, max_files_per_trigger=1, compact_every=2)
     stage(spark, bparts[2:], bfeed)
-    daily_again = jobs.stream_daily_bookings(spark, data_dir, out_dir=bout, source=bfeed, max_files_per_trigger=1).collect()
+    daily_again = jobs.stream_daily_bookings(
+        spark, data_dir, out_dir=bout, source=bfeed, max_files_per_trigger=1, compact_every=2
+    ).collect()
     assert bag(daily_again) == bag(daily_once)
+
+
+def test_versioned_table_compaction(spark, scratch_dir):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from lodgeframe.streaming.versioned import latest_base, read_current, start_table, upsert
+
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    path = f"{scratch_dir}/table"
+    start_table(spark, path, schema, spark.createDataFrame([("a", 0), ("b", 0)], schema))
+    want = {"a": 0, "b": 0}
+    for batch in range(7):
+        rows = [(k, batch * 10 + i) for i, k in enumerate(["a", "c", f"n{batch}"][: 1 + batch % 3])]
+        upsert(spark.createDataFrame(rows, schema), path, schema, ["k"], batch, compact_every=3)
+        want.update(dict(rows))
+        # A replayed batch overwrites its own attempt instead of adding to it.
+        upsert(spark.createDataFrame(rows, schema), path, schema, ["k"], batch, compact_every=3)
+    assert latest_base(spark, path) == 6
+    assert {r.k: r.v for r in read_current(spark, path, schema, ["k"]).collect()} == want
