@@ -326,19 +326,11 @@ def add_rooms(requests: DataFrame, rooms: DataFrame) -> DataFrame:
     """
     r = _flag(requests, "room_number", rooms, "room_number", "_exists")
     decided = accept_in_order(r.where(~F.col("_exists")), "seq", ["room_number"], ["duplicate_number"])
-    r = r.join(decided, "seq", "left")
-    accepted = F.coalesce(F.col("accepted"), F.lit(False))
-    out = r.select(
-        "seq",
-        "room_number",
-        accepted.alias("accepted"),
-        F.when(accepted, F.col("room_type")).alias("room_type"),
-        *_room_defaults(),
-        F.lit(ROOM_FREE).alias("status"),
-    )
-    for c in ("has_window", "capacity", "area", "price", "description", "status"):
-        out = out.withColumn(c, F.when(F.col("accepted"), F.col(c)))
-    return out
+    r = r.join(decided, "seq", "left").withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
+    values = [F.col("room_type").alias("room_type"), *_room_defaults(), F.lit(ROOM_FREE).alias("status")]
+    accepted_only = [F.when(F.col("accepted"), v) for v in values]
+    names = ["room_type", "has_window", "capacity", "area", "price", "description", "status"]
+    return r.select("seq", "room_number", "accepted", *[c.alias(n) for c, n in zip(accepted_only, names)])
 
 
 def rooms_with_added(rooms: DataFrame, outcomes: DataFrame, requests: DataFrame) -> DataFrame:

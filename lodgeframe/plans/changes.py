@@ -165,7 +165,7 @@ a AS (SELECT ch.* FROM booking_changes ch LEFT JOIN d USING (order_id)
 m AS (SELECT order_id, {", ".join(f"arg_max({c}, change_id) FILTER (WHERE {c} IS NOT NULL) AS n_{c}" for c in ops.BOOKING_PATCH_COLUMNS)},
              arg_max(changed_at, change_id) AS n_updated_at
       FROM a GROUP BY order_id)
-SELECT b.order_id, b.customer_id, {", ".join(f"coalesce(m.n_{c}, b.{c}) AS {c}" if c not in ("special_requests",) else f"coalesce(m.n_{c}, b.{c}) AS {c}" for c in ["room_number", "employee_id", "check_in_date", "check_out_date", "days", "total_amount", "paid_amount", "payment_status", "order_status", "special_requests"])},
+SELECT b.order_id, b.customer_id, {", ".join(f"coalesce(m.n_{c}, b.{c}) AS {c}" for c in ops.BOOKING_PATCH_COLUMNS)},
        b.created_at, coalesce(m.n_updated_at, b.updated_at) AS updated_at
 FROM bookings b LEFT JOIN m USING (order_id)
 WHERE b.order_id NOT IN (SELECT order_id FROM d)
