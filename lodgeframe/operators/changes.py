@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeframe.functions import as_date, clean_text, parse_text_date, sha256_hex, utrim
+from lodgeframe.functions import as_date, clean_text, parse_text_date, sha256_hex
 from lodgeframe.operators.identifiers import booking_ids, new_hire_ids
 from lodgeframe.operators.lookups import blocking_stays, overlapping_pairs
 from lodgeframe.operators.ordering import accept_in_order

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeframe.operators import access, approx, identity, manifest, quality, weather
-from lodgeframe.plans.common import NIGHTS_END, NIGHTS_START, NOW, render_sql, run_folder, sql_utrim
+from lodgeframe.plans.common import NIGHTS_END, NIGHTS_START, NOW, run_folder
 from lodgeframe.sources.tables import Catalog
 from lodgeframe.vocab import ACTIVE_STATES, DEPARTMENT_PAGES
 
