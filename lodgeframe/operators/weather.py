@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lodgeframe.functions import parse_text_date
 from lodgeframe.vocab import WEATHER_ICON_DEFAULT, WEATHER_ICON_RULES, WEEKDAY_NAMES
@@ -23,14 +22,8 @@ DAY_FIELDS = {
     "sunset": "sunset",
 }
 
-# Every leaf is read as text; a JSON number becomes its text.
-PAYLOAD_SCHEMA = StructType(
-    [
-        StructField("code", StringType()),
-        StructField("updateTime", StringType()),
-        StructField("daily", ArrayType(StructType([StructField(k, StringType()) for k in DAY_FIELDS]))),
-    ]
-)
+# One forecast day with every leaf read as text; a JSON number becomes its text.
+DAY_ARRAY = "array<struct<" + ", ".join(f"{k}: string" for k in DAY_FIELDS) + ">>"
 
 
 def _int_text(c: Column) -> Column:
@@ -38,12 +31,20 @@ def _int_text(c: Column) -> Column:
 
 
 def flatten_forecasts(forecasts: DataFrame) -> DataFrame:
-    """One row per forecast day of payloads that parse with code '200'; position 0 is the fetch day."""
-    parsed = forecasts.select(
-        "forecast_id", "city", F.from_json("payload", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}).alias("_p")
+    """One row per forecast day of payloads that parse with ``code`` the JSON string "200"; position 0 is the fetch day.
+
+    Payloads are parsed once into a VARIANT: cut-off text gives NULL, the
+    type of ``code`` separates the string "200" from a number, and casting
+    ``daily`` to an array of text fields turns numbers into their text.
+    """
+    parsed = forecasts.select("forecast_id", "city", F.try_parse_json("payload").alias("_v"))
+    code = F.try_variant_get("_v", "$.code", "variant")
+    ok = parsed.where(
+        (F.schema_of_variant(code) == "STRING") & (F.try_variant_get("_v", "$.code", "string") == "200")
+    )
+    days = ok.select(
+        "forecast_id", "city", F.posexplode(F.try_variant_get("_v", "$.daily", DAY_ARRAY)).alias("position", "_d")
     )
-    ok = parsed.where(F.col("_p.code") == "200")
-    days = ok.select("forecast_id", "city", F.posexplode("_p.daily").alias("position", "_d"))
     cols = []
     for key, name in DAY_FIELDS.items():
         v = F.col(f"_d.{key}")

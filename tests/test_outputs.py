@@ -131,3 +131,25 @@ def test_full_report_sections_equal_the_standalone_reports(spark, data_root):
     assert tuple(report.rooms.occupancy) == one(reports.occupancy(spark, data_dir))
     charts = dashboard.chart_series(spark, data_dir, charts=("employee_dept", "order_status", "room_type", "revenue_trend"))
     assert rows(report.charts) == bag([tuple(r) for r in charts.collect()])
+
+
+def test_forecast_payload_edge_cases(spark):
+    from lodgeframe.operators.weather import classify_forecasts, flatten_forecasts
+
+    payloads = [
+        (1, "A", '{"code": "200", "daily": [{"fxDate": "2024-03-10", "textDay": "雷阵雨", "tempMin": 3, "tempMax": "9.5", "humidity": 40}, {"fxDate": "2024-03-11"}]}'),
+        (2, "B", '{"code": 200, "daily": [{"fxDate": "2024-03-10"}]}'),
+        (3, "C", '{"code": "200", "daily": [{"fxDate": "2024-03-10", "textDay": "晴'),
+        (4, "D", '{"code": "404", "daily": [{"fxDate": "2024-03-10"}]}'),
+        (5, "E", '{"code": "200", "daily": [{"fxDate": "bad", "textDay": "雨夹雪"}]}'),
+    ]
+    df = spark.createDataFrame(payloads, "forecast_id long, city string, payload string")
+    days = flatten_forecasts(df)
+    got = {(r.forecast_id, r.position): (r.fx_date, r.text_day, r.temp_min, r.temp_max, r.humidity) for r in days.collect()}
+    assert got == {
+        (1, 0): ("2024-03-10", "雷阵雨", 3, None, "40"),
+        (1, 1): ("2024-03-11", None, None, None, None),
+        (5, 0): ("bad", "雨夹雪", None, None, None),
+    }
+    labels = {(r.forecast_id, r.position): (r.icon, r.label) for r in classify_forecasts(days).collect()}
+    assert labels == {(1, 0): ("rain", "3月10日 周日"), (1, 1): ("cloud", "3月11日 周一"), (5, 0): ("rain", None)}
