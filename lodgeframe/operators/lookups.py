@@ -185,7 +185,7 @@ def filter_bookings(
     start=None,
     end=None,
 ) -> DataFrame:
-    """Enriched bookings matching every given filter.
+    """Enriched bookings matching every given filter, newest first.
 
     Status and date filters apply to the bookings scan before any join; the
     keyword spans the guest's name and phone, so it applies after the guest
@@ -207,6 +207,11 @@ def filter_bookings(
     return enriched.select(*SEARCH_COLUMNS)
 
 
+def newest_matches(matches: DataFrame) -> DataFrame:
+    """Search matches in display order: created_at descending (NULL last), then order_id."""
+    return matches.orderBy(*newest_first())
+
+
 PAGE_COLUMNS = [
     "position",
     "order_id",

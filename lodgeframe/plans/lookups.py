@@ -141,8 +141,8 @@ def _search(spark: SparkSession, data_dir: str, params: dict) -> DataFrame:
 
 
 def filter_bookings(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """Enriched bookings matching keyword, statuses and a contained date range."""
-    return _search(spark, data_dir, {**SEARCH, **params})
+    """Enriched bookings matching keyword, statuses and a contained date range, newest first."""
+    return ops.newest_matches(_search(spark, data_dir, {**SEARCH, **params}))
 
 
 def _sql_lower(x: str) -> str:
@@ -175,7 +175,7 @@ def export_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Returns the records read back from the folder with the search schema.
     """
-    matches = _search(spark, data_dir, {**SEARCH, **params})
+    matches = ops.newest_matches(_search(spark, data_dir, {**SEARCH, **params}))
     folder = run_folder(spark, "export_bookings", out_dir)
     micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     matches.write.mode("errorifexists").option("ignoreNullFields", "false").option("timestampNTZFormat", micros).json(
