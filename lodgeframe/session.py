@@ -8,6 +8,9 @@
   walk-in guest and the shared desk account own large shares of bookings).
 * The session time zone is UTC; feed timestamps are wall-clock values
   without a zone and are read as ``timestamp_ntz``.
+* Streaming state lives in RocksDB with changelog checkpoints: the payment
+  and daily-booking streams keep one entry per order or day and must never
+  drop a late row, so their state is kept on disk rather than on the heap.
 * ``spark.checkpoint.dir`` must name storage every executor can reach;
   iterative jobs cut their lineage there, and written snapshots default to a
   folder beneath it.
@@ -31,6 +34,8 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
