@@ -17,8 +17,11 @@ from lodgeframe.session import build_session
 
 
 def _value(text: str):
+    """Parameter text as None, an int, a tuple (comma-separated) or the text itself."""
     if text.lower() in ("none", "null"):
         return None
+    if "," in text:
+        return tuple(_value(part) for part in text.split(","))
     if text.lstrip("-").isdigit() and not (len(text) > 1 and text.startswith("0")):
         return int(text)
     return text

@@ -153,3 +153,12 @@ def test_forecast_payload_edge_cases(spark):
     }
     labels = {(r.forecast_id, r.position): (r.icon, r.label) for r in classify_forecasts(days).collect()}
     assert labels == {(1, 0): ("rain", "3月10日 周日"), (1, 1): ("cloud", "3月11日 周一"), (5, 0): ("rain", None)}
+
+
+def test_command_line_parameters():
+    from lodgeframe.__main__ import _value
+
+    assert _value("none") is None
+    assert _value("12") == 12 and _value("007") == "007"
+    assert _value("预定中,已入住") == ("预定中", "已入住")
+    assert _value("2024-12-20") == "2024-12-20"
