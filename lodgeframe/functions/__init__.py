@@ -1,6 +1,6 @@
 """Reusable Column expressions; all are built-in Spark functions, so they stay in whole-stage codegen."""
 
-from lodgeframe.functions.dates import as_date, as_timestamp, date_lit, day_of, parse_text_date, parse_text_timestamp
+from lodgeframe.functions.dates import as_date, as_timestamp, date_lit, day_of, ntz_lit, parse_text_date, parse_text_timestamp
 from lodgeframe.functions.ids import format_serial_id, serial_of
 from lodgeframe.functions.numbers import MONEY, MONEY_SUM, money_ratio, money_sum, percent, round_money
 from lodgeframe.functions.text import (
@@ -28,6 +28,7 @@ __all__ = [
     "literal_contains",
     "money_ratio",
     "money_sum",
+    "ntz_lit",
     "parse_text_date",
     "parse_text_timestamp",
     "percent",

@@ -72,3 +72,12 @@ def day_of(c: Column | str) -> Column:
 
 def date_lit(value) -> Column:
     return F.lit(as_date(value))
+
+
+def ntz_lit(value) -> Column:
+    """Wall-clock timestamp literal (``timestamp_ntz``) from a datetime, date or ISO text.
+
+    Built from text so it does not depend on the Python process's or the
+    session's time zone.
+    """
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -9,13 +9,12 @@ derive the new tables from the written outcomes.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeframe.functions import as_date, clean_text, parse_text_date, sha256_hex
+from lodgeframe.functions import as_date, as_timestamp, clean_text, ntz_lit, parse_text_date, sha256_hex
 from lodgeframe.operators.identifiers import booking_ids, new_hire_ids
 from lodgeframe.operators.lookups import blocking_stays, overlapping_pairs
 from lodgeframe.operators.ordering import accept_in_order
@@ -411,7 +410,7 @@ def add_departments(requests: DataFrame, departments: DataFrame) -> DataFrame:
 def departments_with_added(departments: DataFrame, outcomes: DataFrame, requests: DataFrame, now) -> DataFrame:
     acc = outcomes.where("accepted").select("request_no")
     r = requests.join(acc, "request_no", "inner")
-    ts = F.lit(now).cast("timestamp_ntz")
+    ts = ntz_lit(now)
     new = r.select(
         "department_id",
         "department_name",
@@ -457,7 +456,7 @@ def departments_after_renames(departments: DataFrame, outcomes: DataFrame, now)
         if c == "department_name":
             cols.append(F.when(changed, F.col("_name")).otherwise(F.col(c)).alias(c))
         elif c == "updated_at":
-            cols.append(F.when(changed, F.lit(now).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(changed, ntz_lit(now)).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
     return j.select(*cols)
@@ -540,7 +539,7 @@ def employees_with_added(employees: DataFrame, outcomes: DataFrame, requests: Da
         clean_text("department_id").alias("department_id"),
         clean_text("position_name").alias("position_name"),
     ).join(acc, "request_key", "inner")
-    ts = F.lit(now).cast("timestamp_ntz")
+    ts = ntz_lit(now)
     new = r.select(
         F.col("new_employee_id").alias("employee_id"),
         "employee_name",
@@ -643,7 +642,7 @@ def patch_employees(patches: DataFrame, employees: DataFrame, as_of, now) -> tup
                 new = new.try_cast("decimal(10,2)")
             cols.append(F.coalesce(new, F.col(c)).alias(c))
         elif c == "updated_at":
-            cols.append(F.lit(now).cast("timestamp_ntz").alias(c))
+            cols.append(ntz_lit(now).alias(c))
         else:
             cols.append(F.col(c))
     return outcomes, j.select(*cols)
@@ -707,7 +706,7 @@ def register_guests(signups: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def customers_with_registered(customers: DataFrame, outcomes: DataFrame, now) -> DataFrame:
-    stamp = F.lit(_dt.datetime.fromisoformat(str(now)).strftime("%Y-%m-%d %H:%M:%S"))
+    stamp = F.lit(as_timestamp(now).strftime("%Y-%m-%d %H:%M:%S"))
     new = outcomes.where("accepted").select(F.col("customer_id").alias("id"), "name", "phone", "id_card", stamp.alias("created_at"))
     return customers.unionByName(new)
 

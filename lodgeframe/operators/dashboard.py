@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeframe.functions import as_date, day_of, money_ratio, money_sum, parse_text_date, percent
+from lodgeframe.functions import as_date, day_of, money_ratio, money_sum, ntz_lit, parse_text_date, percent
 from lodgeframe.operators import reports
 from lodgeframe.vocab import ACTIVE_STATES, CHECKED_IN, COMPLETED, EMPLOYED, RESERVED
 
@@ -54,7 +54,7 @@ def dashboard_summary(
     guests = customers.agg(F.count(F.lit(1)).alias("customers"))
     room_count = rooms.agg(F.count(F.lit(1)).alias("rooms"))
     s = F.col("order_status")
-    on_day = F.coalesce((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(hi)), F.lit(False))
+    on_day = F.coalesce((F.col("created_at") >= ntz_lit(lo)) & (F.col("created_at") < ntz_lit(hi)), F.lit(False))
     covers = (
         F.coalesce(s.isin(list(active)), F.lit(False))
         & (parse_text_date("check_in_date") <= day)
@@ -279,7 +279,7 @@ EXPORT_TYPES = ("json", "summary")
 
 def report_json(dashboard: DataFrame, export_time) -> DataFrame:
     """``(export_time, report)``: the dashboard row as one JSON object, NULL values kept as null."""
-    ts = F.lit(export_time).cast("timestamp_ntz")
+    ts = ntz_lit(export_time)
     body = F.struct(*[F.col(c) for c in dashboard.columns], ts.alias("export_time"))
     return dashboard.select(ts.alias("export_time"), F.to_json(body, {"ignoreNullFields": "false"}).alias("report"))
 
@@ -291,7 +291,7 @@ def _two_places(c: str) -> Column:
 
 def report_text(dashboard: DataFrame, guests: DataFrame, export_time) -> DataFrame:
     """``(export_time, report)``: a four-part plain-text digest of staff, guests, rooms and bookings."""
-    ts = F.lit(export_time).cast("timestamp_ntz")
+    ts = ntz_lit(export_time)
     j = dashboard.crossJoin(guests.select("today_new"))
     lines = [
         F.format_string("Hotel operations digest for %s, exported %s", F.col("stat_date").cast("string"), ts.cast("string")),

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeframe.functions import as_date, ascii_case_like, ascii_lower, literal_contains, parse_text_date, utrim
+from lodgeframe.functions import as_date, ascii_case_like, ascii_lower, literal_contains, ntz_lit, parse_text_date, utrim
 from lodgeframe.operators.sequencing import sorted_positions
 from lodgeframe.vocab import NON_BLOCKING_STATES, ROOM_FREE
 
@@ -107,7 +107,7 @@ def booking_detail(bookings, customers, rooms, employees, order_id: str) -> Data
 def bookings_on_date(bookings, customers, rooms, employees, day) -> DataFrame:
     lo = _dt.datetime.combine(as_date(day), _dt.time())
     hi = lo + _dt.timedelta(days=1)
-    that_day = bookings.where((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(hi))).select(*_LISTED)
+    that_day = bookings.where((F.col("created_at") >= ntz_lit(lo)) & (F.col("created_at") < ntz_lit(hi))).select(*_LISTED)
     ranked = sorted_positions(that_day, newest_first())
     enriched = enrich_bookings(ranked, customers, rooms, employees, customer_columns={"name": "customer_name"})
     return enriched.select(*_LISTED, "position", "customer_name", "room_type", "employee_name")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lodgeframe.functions import sha256_hex
+from lodgeframe.functions import ntz_lit, sha256_hex
 
 MANIFEST_SCHEMA = StructType([StructField("path", StringType(), False), StructField("sha256", StringType(), False)])
 
@@ -25,7 +25,7 @@ def write_manifest(entries: DataFrame, folder: str, generated_at) -> DataFrame:
     """Write the entries and a one-row summary with the object count and generation time."""
     entries.write.mode("errorifexists").parquet(f"{folder}/entries")
     written = entries.sparkSession.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/entries")
-    summary = written.agg(F.count(F.lit(1)).alias("count")).withColumn("generated_at", F.lit(generated_at).cast("timestamp_ntz"))
+    summary = written.agg(F.count(F.lit(1)).alias("count")).withColumn("generated_at", ntz_lit(generated_at))
     summary.coalesce(1).write.mode("errorifexists").json(f"{folder}/summary")
     return written
 

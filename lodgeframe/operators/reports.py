@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeframe.functions import as_date, day_of, money_ratio, money_sum, parse_text_date, parse_text_timestamp, percent
+from lodgeframe.functions import as_date, day_of, money_ratio, money_sum, ntz_lit, parse_text_date, parse_text_timestamp, percent
 from lodgeframe.vocab import (
     ACTIVE_STATES,
     CHECKED_IN,
@@ -33,11 +33,11 @@ def created_between(start, end) -> Column:
     """``created_at`` falls on a calendar day in ``[start, end]``; a pushed-down range predicate."""
     lo = _dt.datetime.combine(as_date(start), _dt.time())
     hi = _dt.datetime.combine(as_date(end) + _dt.timedelta(days=1), _dt.time())
-    return (F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(hi))
+    return (F.col("created_at") >= ntz_lit(lo)) & (F.col("created_at") < ntz_lit(hi))
 
 
 def created_since(start) -> Column:
-    return F.col("created_at") >= F.lit(_dt.datetime.combine(as_date(start), _dt.time()))
+    return F.col("created_at") >= ntz_lit(as_date(start))
 
 
 def with_position(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:

@@ -95,3 +95,16 @@ def test_skewed_tables_match_statements(spark, skewed_dir, job, sql):
 
 def test_room_replay_on_skewed_copy(spark, skewed_dir):
     assert changes.replay_room_actions(spark, skewed_dir).count() > 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    jobs = (reports.today_booking_stats, reports.revenue_daily, reports.booking_trend, lookups.bookings_on_date, dashboard.dashboard_summary)
+    before = [bag(job(spark, d).collect()) for job in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = [bag(job(spark, d).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert after == before
