@@ -174,6 +174,26 @@ SEARCH_COLUMNS = [
 ]
 
 
+def _booking_filters(bookings: DataFrame, order_status, payment_status, start, end) -> DataFrame:
+    rows = bookings
+    if order_status:
+        rows = rows.where(F.col("order_status") == F.lit(order_status))
+    if payment_status:
+        rows = rows.where(F.col("payment_status") == F.lit(payment_status))
+    return rows.where(contained_in(start or None, end or None))
+
+
+def _keyword_filter(rows: DataFrame, keyword: str | None) -> DataFrame:
+    """Rows whose order id, guest name, room number or guest phone contains the keyword (ASCII case folded)."""
+    if not keyword:
+        return rows
+    kw = keyword.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    hit = F.lit(False)
+    for c in ("order_id", "customer_name", "room_number", "customer_phone"):
+        hit = hit | literal_contains(ascii_lower(F.col(c)), kw)
+    return rows.where(hit)
+
+
 def filter_bookings(
     bookings,
     customers,
@@ -185,26 +205,35 @@ def filter_bookings(
     start=None,
     end=None,
 ) -> DataFrame:
-    """Enriched bookings matching every given filter, newest first.
+    """Enriched bookings matching every given filter.
 
     Status and date filters apply to the bookings scan before any join; the
     keyword spans the guest's name and phone, so it applies after the guest
     lookup.
     """
-    rows = bookings
-    if order_status:
-        rows = rows.where(F.col("order_status") == F.lit(order_status))
-    if payment_status:
-        rows = rows.where(F.col("payment_status") == F.lit(payment_status))
-    rows = rows.where(contained_in(start or None, end or None))
+    rows = _booking_filters(bookings, order_status, payment_status, start, end)
     enriched = enrich_bookings(rows, customers, rooms, employees)
+    return _keyword_filter(enriched, keyword).select(*SEARCH_COLUMNS)
+
+
+def count_matches(
+    bookings,
+    customers,
+    keyword: str | None = None,
+    order_status: str | None = None,
+    payment_status: str | None = None,
+    start=None,
+    end=None,
+) -> DataFrame:
+    """One row ``total``: the number of bookings :func:`filter_bookings` returns.
+
+    Room and staff lookups never add or remove a booking, so the count skips
+    them, and skips the guest lookup too when there is no keyword.
+    """
+    rows = _booking_filters(bookings, order_status, payment_status, start, end)
     if keyword:
-        kw = keyword.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
-        hit = F.lit(False)
-        for c in ("order_id", "customer_name", "room_number", "customer_phone"):
-            hit = hit | literal_contains(ascii_lower(F.col(c)), kw)
-        enriched = enriched.where(hit)
-    return enriched.select(*SEARCH_COLUMNS)
+        rows = _keyword_filter(enrich_bookings(rows, customers), keyword)
+    return rows.agg(F.count(F.lit(1)).alias("total"))
 
 
 def newest_matches(matches: DataFrame) -> DataFrame:
@@ -227,11 +256,13 @@ PAGE_COLUMNS = [
 ]
 
 
-def page_bookings(matches: DataFrame, page: int, page_size: int = 10) -> DataFrame:
+def page_bookings(matches: DataFrame, page: int, page_size: int = 10, total: DataFrame | None = None) -> DataFrame:
     """One page of matches, newest first, with the unpaged match count on every row.
 
     The page is a top-k (``TakeOrderedAndProject``), so only ``page × size``
     rows per task reach the final sort, whatever the number of matches.
+    ``total`` (one row) may come from :func:`count_matches`, which avoids
+    running the lookups a second time just to count.
     """
     if page < 1:
         raise ValueError("page must be 1 or more")
@@ -241,7 +272,8 @@ def page_bookings(matches: DataFrame, page: int, page_size: int = 10) -> DataFra
 
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*newest_first())))
     shown = numbered.where(F.col("position") > skip)
-    total = matches.agg(F.count(F.lit(1)).alias("total"))
+    if total is None:
+        total = matches.agg(F.count(F.lit(1)).alias("total"))
     return shown.crossJoin(total).select(*PAGE_COLUMNS)
 
 

@@ -189,7 +189,10 @@ EXPORT_BOOKINGS_SQL = FILTER_BOOKINGS_SQL
 
 def page_bookings(spark: SparkSession, data_dir: str, page: int = PAGE, **params) -> DataFrame:
     """One page of ten matching bookings, newest first, with the unpaged match count."""
-    return ops.page_bookings(_search(spark, data_dir, {**SEARCH, **params}), page)
+    filters = {**SEARCH, **params}
+    c = Catalog(spark, data_dir)
+    total = ops.count_matches(c.bookings, c.customers, **filters)
+    return ops.page_bookings(_search(spark, data_dir, filters), page, total=total)
 
 
 PAGE_BOOKINGS_SQL = f"""

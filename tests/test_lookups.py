@@ -65,3 +65,19 @@ def test_keyword_is_literal_and_pages_are_stable(spark):
     assert [r.position for r in pages[1]] == list(range(11, 21))
     assert {r.total for page in pages for r in page} == {29}
     assert page_bookings(everything.where(F.lit(False)), 1).count() == 0
+
+
+def test_match_count_equals_search_rows(spark, data_root):
+    from lodgeframe.operators.lookups import count_matches
+    from lodgeframe.sources.tables import Catalog
+
+    c = Catalog(spark, f"{data_root}/odd")
+    cases = [
+        {},
+        {"keyword": "10"},
+        {"keyword": "Zh", "payment_status": "已支付"},
+        {"order_status": "已完成", "start": dt.date(2024, 3, 1), "end": dt.date(2024, 9, 30)},
+    ]
+    for filters in cases:
+        rows = filter_bookings(c.bookings, c.customers, c.rooms, c.employees, **filters).count()
+        assert count_matches(c.bookings, c.customers, **filters).collect()[0].total == rows
