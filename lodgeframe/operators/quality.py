@@ -39,21 +39,55 @@ def _violations(df: DataFrame, table: str, rule: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.lit(rule).alias("rule"))
 
 
+def _orphan_values(tables: dict[str, DataFrame], table: str, col: str) -> DataFrame:
+    """Distinct non-NULL values of ``table.col`` that the referenced key does not hold."""
+    ref, ref_key = FOREIGN[(table, col)]
+    used = tables[table].select(F.col(col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    return used.join(tables[ref].select(F.col(ref_key).alias("_v")), "_v", "left_anti")
+
+
+def _row_rules(tables: dict[str, DataFrame], table: str) -> DataFrame | None:
+    """Every per-row violation of one table (required columns, enums, foreign keys) from a single scan.
+
+    Each row gets the array of rules it breaks, which is exploded; foreign
+    keys join the small sets of orphan values found beforehand, so the table
+    itself is read once for all of its row rules.
+    """
+    df = tables[table]
+    checks: list[tuple] = []
+    for c in REQUIRED.get(table, []):
+        checks.append((F.col(c).isNull(), f"not_null:{c}"))
+    for c, allowed in ENUMS.get(table, {}).items():
+        checks.append((F.col(c).isNotNull() & ~F.col(c).isin(list(allowed)), f"enum:{c}"))
+    for (t, c) in FOREIGN:
+        if t != table:
+            continue
+        flag = f"_orphan_{c}"
+        orphans = _orphan_values(tables, t, c).select(F.col("_v").alias(f"_o_{c}"), F.lit(True).alias(flag))
+        df = df.join(orphans, F.col(c) == F.col(f"_o_{c}"), "left")
+        checks.append((F.col(flag).isNotNull(), f"foreign_key:{c}"))
+    if not checks:
+        return None
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for cond, rule in checks]))
+    key = KEYS[table]
+    return df.select(
+        F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.explode(broken).alias("rule")
+    )
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every distinct ``(table_name, row_key, rule)`` violation over the five core tables.
 
-    Foreign keys are checked on distinct referencing values first (a partial
-    aggregation), so only orphan values, never the busiest keys, take part in
-    the final semi-join back to the referencing rows.
+    Per-row rules of a table are evaluated in one pass over it; key rules are
+    one aggregate per key. Foreign keys are checked on distinct referencing
+    values first (a partial aggregation), so only orphan values, never the
+    busiest keys, are joined back to the referencing rows.
     """
     parts: list[DataFrame] = []
-    for table, cols in REQUIRED.items():
-        for c in cols:
-            parts.append(_violations(tables[table].where(F.col(c).isNull()), table, f"not_null:{c}"))
-    for table, enums in ENUMS.items():
-        for c, allowed in enums.items():
-            bad = F.col(c).isNotNull() & ~F.col(c).isin(list(allowed))
-            parts.append(_violations(tables[table].where(bad), table, f"enum:{c}"))
+    for table in KEYS:
+        rows = _row_rules(tables, table)
+        if rows is not None:
+            parts.append(rows)
     for table, key in KEYS.items():
         dup = tables[table].groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
         parts.append(_violations(dup, table, "primary_key"))
@@ -62,11 +96,6 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
             shared = tables[table].where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
             rows = tables[table].join(shared.select(c), c, "left_semi")
             parts.append(_violations(rows, table, f"unique:{c}"))
-    for (table, c), (ref, ref_key) in FOREIGN.items():
-        used = tables[table].select(F.col(c).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-        orphans = used.join(tables[ref].select(F.col(ref_key).alias("_v")), "_v", "left_anti")
-        rows = tables[table].join(orphans, F.col(c) == F.col("_v"), "left_semi")
-        parts.append(_violations(rows, table, f"foreign_key:{c}"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
