@@ -162,3 +162,17 @@ def test_command_line_parameters():
     assert _value("12") == 12 and _value("007") == "007"
     assert _value("预定中,已入住") == ("预定中", "已入住")
     assert _value("2024-12-20") == "2024-12-20"
+
+
+def test_every_job_is_documented_and_takes_a_data_folder():
+    import inspect
+
+    from lodgeframe.plans import catalogue
+
+    jobs = catalogue()
+    assert len(jobs) >= 70
+    for name, fn in jobs.items():
+        params = list(inspect.signature(fn).parameters)
+        assert params[:2] == ["spark", "data_dir"], name
+        assert (fn.__doc__ or "").strip(), name
+        assert all(p.default is not inspect.Parameter.empty or p.kind is p.VAR_KEYWORD for p in list(inspect.signature(fn).parameters.values())[2:]), name
