@@ -684,9 +684,21 @@ def register_guests(signups: DataFrame, customers: DataFrame) -> DataFrame:
         clean_text("phone").alias("phone"),
         clean_text("id_card").alias("id_card"),
     )
-    known = customers.select(clean_text("phone").alias("p"), clean_text("id_card").alias("c"))
-    s = _flag(s, "phone", known, "p", "_phone_known")
-    s = _flag(s, "id_card", known, "c", "_card_known")
+    # One lookup for both keys: tagged (kind, value) pairs asked by the batch,
+    # matched against the guests' trimmed phones and cards.
+    asked = (
+        s.select(F.lit("p").alias("_t"), F.col("phone").alias("_k"))
+        .unionByName(s.select(F.lit("c").alias("_t"), F.col("id_card").alias("_k")))
+        .where(F.col("_k").isNotNull())
+        .distinct()
+    )
+    held = customers.select(F.lit("p").alias("_t"), clean_text("phone").alias("_k")).unionByName(
+        customers.select(F.lit("c").alias("_t"), clean_text("id_card").alias("_k"))
+    )
+    present = held.join(asked, ["_t", "_k"], "left_semi").distinct()
+    for tag, col, name in (("p", "phone", "_phone_known"), ("c", "id_card", "_card_known")):
+        hits = present.where(F.col("_t") == tag).select(F.col("_k").alias(f"_h{tag}"), F.lit(True).alias(name))
+        s = s.join(hits, F.col(col) == F.col(f"_h{tag}"), "left").drop(f"_h{tag}").withColumn(name, F.coalesce(name, F.lit(False)))
     static = first_failure(
         (F.col("name").isNull() | F.col("phone").isNull() | F.col("id_card").isNull(), "missing_field"),
         (F.col("_phone_known") | F.col("_card_known"), "duplicate"),
