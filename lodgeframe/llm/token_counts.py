@@ -1,9 +1,14 @@
 """Exact token counts per document without producing token ids.
 
 A pre-token, here a word with the white space before it, always gives the same
-pieces. The corpus is turned into postings (which documents of a block hold a
-pre-token, and how often), every distinct pre-token is tokenized once, and the
-two are joined. A document's count is the sum over its pre-tokens.
+pieces. Every block of documents is turned into postings: which documents hold
+a pre-token, and how often. The postings are dealt out by pre-token, so that
+each distinct one meets all its postings in one task and is tokenized there
+once. A document's count is the sum over its pre-tokens.
+
+Postings travel as packed arrays, a row for each block and group of pre-tokens.
+A pre-token that every document holds costs a few bytes per document, and no
+task ever holds more than one row's postings at a time.
 """
 
 from __future__ import annotations
@@ -22,27 +27,19 @@ from lodgeframe.llm.tokens import blocks, led_words
 
 #: Pre-tokens handed to the tokenizer in one call.
 COUNTED_AT_ONCE = 20_000
+#: Distinct pre-tokens whose counts a task keeps; beyond it, it starts anew.
+KEPT_COUNTS = 2_000_000
 
-# A row without a pre-token holds a block's documents: an Arrow stream of their ids and sizes in bytes.
-POSTINGS = "block long, pretoken string, places binary, times binary, documents binary"
+# For each pre-token of a row: its text, its length in characters and its number of documents. For each of those
+# documents: its place in the block and its number of occurrences. A row with group -1 holds the block's documents.
+POSTINGS = "block long, group int, words string, lengths binary, spread binary, places binary, times binary, documents binary"
 SUMS = "block long, places binary, tokens binary, documents binary"
 COUNTS = "doc_id long, n_bytes long, n_tokens long"
 
 
-def _factorized(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Code and text number of every pre-token, and the distinct pre-tokens."""
-    split = [led_words(t) if t else [] for t in texts]
-    sizes = np.fromiter(map(len, split), np.int64, len(split))
-    flat = np.empty(int(sizes.sum()), dtype=object)
-    flat[:] = [w for s in split for w in s]
-    codes, distinct = pd.factorize(flat)
-    return codes, np.repeat(np.arange(len(split)), sizes), distinct
-
-
-def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
-        _, _, distinct = _factorized(batch.column("text").to_pylist())
-        yield pa.RecordBatch.from_arrays([pa.array(distinct, pa.string())], ["pretoken"])
+def _stem(word: str) -> str:
+    """The pre-token without a closing comma or full stop, which after a letter is a piece of its own."""
+    return word[:-1] if word[-1] in ",." and word[-2:-1].isalpha() else word
 
 
 def _stream(batch: pa.RecordBatch) -> bytes:
@@ -52,66 +49,55 @@ def _stream(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """One binary value from each start to the next."""
-    ends = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
-
-
-def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("block", pa.int64()), ("pretoken", pa.string()), ("places", pa.binary()), ("times", pa.binary()), ("documents", pa.binary())])
+def _postings(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    kinds = [pa.int64(), pa.int32(), pa.string(), *[pa.binary()] * 5]
+    schema = pa.schema([(c.split()[0], k) for c, k in zip(POSTINGS.split(", "), kinds)])
     block = TaskContext.get().partitionId() << 32
     for batch in blocks(batches):
         texts = batch.column("text").to_pylist()
-        codes, places, distinct = _factorized(texts)
         block += 1
-        sizes = [len(t.encode()) if t else 0 for t in texts]
-        listed = pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64())], ["doc_id", "n_bytes"])
-        yield pa.RecordBatch.from_pylist([{"block": block, "documents": _stream(listed)}], schema)
+        sizes = pa.array([len(t.encode()) if t else 0 for t in texts], pa.int64())
+        listed = pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes], ["doc_id", "n_bytes"])
+        rows = [{"block": block, "group": -1, "documents": _stream(listed)}]
+
+        split = [led_words(t) if t else [] for t in texts]
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        flat = np.empty(int(sizes.sum()), dtype=object)
+        flat[:] = [w for s in split for w in s]
+        codes, distinct = pd.factorize(flat)
         if len(distinct):
-            pairs, times = np.unique(codes * len(texts) + places, return_counts=True)
+            stems = np.empty(len(distinct), dtype=object)
+            stems[:] = list(map(_stem, distinct))
+            group = (pd.util.hash_array(stems, categorize=False) % np.uint64(groups)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            rank = np.empty_like(order)
+            rank[order] = np.arange(len(order))
+            pairs, times = np.unique(rank[codes] * len(texts) + np.repeat(np.arange(len(texts)), sizes), return_counts=True)
             word, place = np.divmod(pairs, len(texts))
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            n = len(distinct)
-            columns = [pa.array(np.full(n, block)), pa.array(distinct, pa.string()), _cut(place.astype(np.uint32), starts), _cut(times.astype(np.uint32), starts), pa.nulls(n, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, schema=schema)
-
-
-def _summed(places: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    sums = np.bincount(places, weights=tokens).astype(np.uint64)  # exact below 2**53
-    own = np.flatnonzero(sums)
-    return own.astype(np.uint32), sums[own]
-
-
-def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens per document for the pre-tokens of this task; rows come sorted by block."""
-    names = ["block", "places", "tokens", "documents"]
-    block, held = None, []
-
-    def flush() -> pa.RecordBatch:
-        places, tokens = _summed(*(np.concatenate(x) for x in zip(*held)))
-        return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([places.tobytes()]), pa.array([tokens.tobytes()]), pa.nulls(1, pa.binary())], names)
-
-    for batch in batches:
-        listed = batch.filter(batch.column("documents").is_valid())
-        if len(listed):
-            yield pa.RecordBatch.from_arrays([listed.column("block"), *[pa.nulls(len(listed), pa.binary())] * 2, listed.column("documents")], names)
-        batch = batch.filter(batch.column("places").is_valid())
-        if not len(batch):
-            continue
-        numbers, pieces = batch.column("block").to_numpy(), batch.column("pieces").to_numpy(zero_copy_only=False)
-        places, times = batch.column("places").to_pylist(), batch.column("times").to_pylist()
-        cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
-        for a, b in zip(cuts, cuts[1:]):
-            if held and numbers[a] != block:
-                yield flush()
-                held = []
-            block = int(numbers[a])
-            n = np.fromiter(map(len, places[a:b]), np.int64, b - a) // 4
-            tokens = np.frombuffer(b"".join(times[a:b]), np.uint32) * np.repeat(pieces[a:b], n)
-            held.append(_summed(np.frombuffer(b"".join(places[a:b]), np.uint32), tokens))
-    if held:
-        yield flush()
+            spread = np.bincount(word, minlength=len(order)).astype(np.uint32)
+            place, times = place.astype(np.uint16 if len(texts) <= 1 << 16 else np.uint32), times.astype(np.uint32)
+            distinct, group = distinct[order], group[order]
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+            ends = np.append(0, np.cumsum(spread, dtype=np.int64))
+            for a, b in zip(cuts, cuts[1:]):
+                own = distinct[a:b].tolist()
+                x, y = ends[a], ends[b]
+                rows.append({
+                    "block": block, "group": int(group[a]), "words": "".join(own), "lengths": _small(np.fromiter(map(len, own), np.uint32, b - a)),
+                    "spread": _small(spread[a:b]), "places": _small(place[x:y].astype(np.uint32)), "times": _small(times[x:y]),
+                })
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _small(values: np.ndarray) -> bytes:
+    """``values`` in the narrowest unsigned type that holds them, after a byte with its width."""
+    top = int(values.max()) if len(values) else 0
+    width = 1 if top < 1 << 8 else 2 if top < 1 << 16 else 4 if top < 1 << 32 else 8
+    return bytes([width]) + values.astype(f"<u{width}").tobytes()
+
+
+def _wide(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype(np.int64)
 
 
 def _documents(group: pa.Table) -> pa.Table:
@@ -120,7 +106,7 @@ def _documents(group: pa.Table) -> pa.Table:
     total = np.zeros(len(listed), np.int64)
     for places, tokens in zip(group.column("places").to_pylist(), group.column("tokens").to_pylist()):
         if places is not None:
-            total[np.frombuffer(places, np.uint32)] += np.frombuffer(tokens, np.uint64).astype(np.int64)
+            total[_wide(places)] += _wide(tokens)
     return listed.append_column("n_tokens", pa.array(total))
 
 
@@ -134,21 +120,36 @@ def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     Columns: doc_id, n_bytes, n_tokens.
     """
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
         from tokenizers import Tokenizer
 
-        library = Tokenizer.from_file(tokenizer)
+        library, known = Tokenizer.from_file(tokenizer), {}
         for batch in batches:
-            for i in range(0, len(batch), COUNTED_AT_ONCE):
-                part = batch.column("pretoken").slice(i, COUNTED_AT_ONCE)
-                found = library.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([part, pa.array(list(map(len, found)), pa.int64())], ["pretoken", "pieces"])
+            out = []
+            for row in batch.to_pylist():
+                if row["documents"] is not None:
+                    out.append({"block": row["block"], "documents": row["documents"]})
+                    continue
+                ends, text = np.cumsum(_wide(row["lengths"])).tolist(), row["words"]
+                words = [text[a:b] for a, b in zip([0, *ends], ends)]
+                stems = list(map(_stem, words))
+                if len(known) > KEPT_COUNTS:
+                    known.clear()
+                new = list({s for s in stems if s not in known})
+                for i in range(0, len(new), COUNTED_AT_ONCE):
+                    part = new[i : i + COUNTED_AT_ONCE]
+                    known.update(zip(part, map(len, library.encode_batch_fast(part, add_special_tokens=False))))
+                pieces = np.array([known[s] + (len(s) < len(w)) for s, w in zip(stems, words)], np.int64)
+                tokens = np.bincount(_wide(row["places"]), _wide(row["times"]) * np.repeat(pieces, _wide(row["spread"]))).astype(np.int64)
+                own = np.flatnonzero(tokens)
+                out.append({"block": row["block"], "places": _small(own), "tokens": _small(tokens[own])})
+            yield pa.RecordBatch.from_pylist(out, pa.schema([("block", pa.int64()), ("places", pa.binary()), ("tokens", pa.binary()), ("documents", pa.binary())]))
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    vocabulary = texts.select("text").mapInArrow(_vocabulary, "pretoken string").distinct()
-    pieces = vocabulary.mapInArrow(count, "pretoken string, pieces long")
-    joined = texts.mapInArrow(_postings, POSTINGS).join(pieces, "pretoken", "left")
-    sums = joined.drop("pretoken").sortWithinPartitions("block").mapInArrow(_partial_sums, SUMS)
-    return sums.groupBy("block").applyInArrow(_documents, COUNTS)
+    # Twice as many groups as tasks even out what each task gets.
+    postings = texts.mapInArrow(lambda batches: _postings(batches, 2 * partitions), POSTINGS)
+    spread = postings.repartition(partitions, F.when(F.col("group") < 0, -F.col("block")).otherwise(F.col("group")))
+    return spread.mapInArrow(sums, SUMS).groupBy("block").applyInArrow(_documents, COUNTS)
