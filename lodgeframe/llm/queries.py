@@ -6,14 +6,22 @@ the whole table. Vocabulary files are read from the folder in ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeframe.llm import packing, sharding, token_counts, token_files
+from lodgeframe.llm import decontamination, near_duplicates, neighbours, packing, quality, sharding, substrings, token_counts, token_files, toxicity
 from lodgeframe.llm.storage import read_table
 from lodgeframe.llm.tokens import tokenizer_file
+from lodgeframe.llm.training import labelled_sample
 
 SHARDS = 24
+#: A score from here on counts as the label 1.
+THRESHOLD = 0.3
+
+
+def _remainder(divisor: int) -> Column:
+    """Decides which labelled rows are held out from training."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(divisor))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +46,42 @@ def counted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_from_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents written to entropy-coded token files and read back."""
     return token_files.token_file_round_trip(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item and the passage's place."""
+    found = decontamination.benchmark_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "start", "words", "agreed")
+
+
+def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest doc_id among its near-duplicates."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id")
+
+
+def repeating_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that repeat passages of earlier documents, with the passages' byte spans."""
+    found = substrings.repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.where(F.size("spans") > 0).select("doc_id", "spans")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth."""
+    found = neighbours.nearest(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 50 == 0, 5)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _remainder(5) == 0
+    model = quality.fitted(labelled_sample(documents, read_table(spark, data_dir, "labels"), "quality", ~held_out, quality.TRAINING_ROWS))
+    found = quality.scored(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from three quarters of the labels."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _remainder(4) == 2
+    model = toxicity.fitted(labelled_sample(documents, read_table(spark, data_dir, "labels"), "toxic", ~held_out, toxicity.TRAINING_ROWS))
+    found = toxicity.scored(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"))
