@@ -159,8 +159,8 @@ def scored(documents: DataFrame, model: Model) -> DataFrame:
     @F.pandas_udf("double")
     def score(text: pd.Series) -> pd.Series:
         out = []
-        for i in range(0, len(text), 1000):
-            x, length, sizes = line_features(text.iloc[i : i + 1000].tolist())
+        for i in range(0, len(text), 500):
+            x, length, sizes = line_features(text.iloc[i : i + 500].tolist())
             x = np.clip((x - model.centre) / model.spread, -5, 5)
             good, _ = marginals(x @ model.weights[:-1] + model.weights[-1], sizes, model.moves)
             out.append(sigmoid(document_odds(good, length, sizes) * model.scale[0] + model.scale[1]))

@@ -53,7 +53,7 @@ def _postings(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.Rec
     kinds = [pa.int64(), pa.int32(), pa.string(), *[pa.binary()] * 5]
     schema = pa.schema([(c.split()[0], k) for c, k in zip(POSTINGS.split(", "), kinds)])
     block = TaskContext.get().partitionId() << 32
-    for batch in blocks(batches):
+    for batch in blocks(batches, most_bytes=8 << 20):
         texts = batch.column("text").to_pylist()
         block += 1
         sizes = pa.array([len(t.encode()) if t else 0 for t in texts], pa.int64())

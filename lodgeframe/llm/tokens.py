@@ -26,7 +26,7 @@ LED_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LED_WORD_FAST = re.compile(r"\s*\S+|\s+")
 
 #: Distinct words whose ids a worker keeps; beyond it the store is emptied and filled anew.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 400_000
 ENCODED_AT_ONCE = 20_000
 
 
@@ -101,7 +101,7 @@ def word_encoder(path: str) -> WordEncoder:
     return _ENCODERS[path]
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``most_bytes`` of text, so that a task's memory doesn't follow the batch size."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)

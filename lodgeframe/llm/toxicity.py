@@ -142,8 +142,8 @@ def scored(documents: DataFrame, model: Model) -> DataFrame:
     @F.pandas_udf("double")
     def score(text: pd.Series) -> pd.Series:
         total = np.full(len(text), model.weights[-1])
-        for i in range(0, len(text), 2000):
-            own, voter, n = votes(text.iloc[i : i + 2000].tolist(), model.voters)
+        for i in range(0, len(text), 500):
+            own, voter, n = votes(text.iloc[i : i + 500].tolist(), model.voters)
             np.add.at(total, own + i, model.weights[voter] * np.log1p(n))
         return pd.Series(sigmoid(total))
 
