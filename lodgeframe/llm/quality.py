@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeframe.llm.shingles import mixed
-from lodgeframe.llm.tokens import blocks
+from lodgeframe.llm.tokens import blocks, return_memory
 from lodgeframe.llm.training import logistic, sigmoid
 
 #: Labelled rows that the model is fitted on at most.
@@ -164,6 +164,7 @@ def scored(documents: DataFrame, model: Model) -> DataFrame:
             x = np.clip((x - model.centre) / model.spread, -5, 5)
             good, _ = marginals(x @ model.weights[:-1] + model.weights[-1], sizes, model.moves)
             out.append(sigmoid(document_odds(good, length, sizes) * model.scale[0] + model.scale[1]))
+        return_memory()
         return pd.Series(np.concatenate(out) if out else [], dtype=float)
 
     return documents.withColumn("quality", score("text"))

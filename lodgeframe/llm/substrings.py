@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeframe.llm.shingles import ODD, mixed
-from lodgeframe.llm.tokens import blocks
+from lodgeframe.llm.tokens import blocks, return_memory
 
 #: One word in so many begins a chunk, on average.
 WORDS_PER_CHUNK = 4
@@ -132,6 +132,7 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     @F.pandas_udf("array<struct<start:long,end:long>>")
     def spans(text: pd.Series, digests: pd.Series) -> pd.Series:
         found = [repeated_spans(t, np.asarray(d, np.int64).view(np.uint64), least_words) if t and d is not None else [] for t, d in zip(text, digests)]
+        return_memory()
         return pd.Series([[{"start": a, "end": b} for a, b in f] for f in found])
 
     marked = keyed.join(marks, "_doc", "left").withColumn("spans", spans("text", "_digests"))
@@ -152,6 +153,7 @@ def without_repeated_passages(documents: DataFrame, least_words: int = LEAST_WOR
                     at = s["end"]
                 t = b"".join([*kept, data[at:]]).decode()
             out.append(t)
+        return_memory()
         return pd.Series(out, dtype=object)
 
     found = repeated_passages(documents, least_words)

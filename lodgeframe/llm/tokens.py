@@ -8,6 +8,7 @@ second pass through the merge rules. Results equal the library's own.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from array import array
@@ -101,6 +102,14 @@ def word_encoder(path: str) -> WordEncoder:
     return _ENCODERS[path]
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system: workers live on between tasks, and several share an executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``most_bytes`` of text, so that a task's memory doesn't follow the batch size."""
     for batch in batches:
@@ -110,3 +119,4 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes:
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+        return_memory()

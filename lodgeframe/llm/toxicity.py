@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeframe.llm.tokens import blocks
+from lodgeframe.llm.tokens import blocks, return_memory
 from lodgeframe.llm.training import logistic, sigmoid
 
 #: Insults whose presence is a vote in itself, whatever the labels say.
@@ -145,6 +145,7 @@ def scored(documents: DataFrame, model: Model) -> DataFrame:
         for i in range(0, len(text), 500):
             own, voter, n = votes(text.iloc[i : i + 500].tolist(), model.voters)
             np.add.at(total, own + i, model.weights[voter] * np.log1p(n))
+        return_memory()
         return pd.Series(sigmoid(total))
 
     return documents.withColumn("toxicity", score("text"))
