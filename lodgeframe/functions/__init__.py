@@ -2,7 +2,7 @@
 
 from lodgeframe.functions.dates import as_date, as_timestamp, date_lit, day_of, ntz_lit, parse_text_date, parse_text_timestamp
 from lodgeframe.functions.ids import format_serial_id, serial_of
-from lodgeframe.functions.numbers import MONEY, MONEY_SUM, money_ratio, money_sum, percent, round_money
+from lodgeframe.functions.numbers import MONEY, MONEY_SUM, cents_ratio, money_ratio, money_sum, percent
 from lodgeframe.functions.text import (
     ascii_case_like,
     ascii_lower,
@@ -26,13 +26,13 @@ __all__ = [
     "format_serial_id",
     "like_pattern",
     "literal_contains",
+    "cents_ratio",
     "money_ratio",
     "money_sum",
     "ntz_lit",
     "parse_text_date",
     "parse_text_timestamp",
     "percent",
-    "round_money",
     "serial_of",
     "sha256_hex",
     "utrim",

@@ -413,7 +413,7 @@ def departments_with_added(departments: DataFrame, outcomes: DataFrame, requests
     ts = ntz_lit(now)
     new = r.select(
         "department_id",
-        "department_name",
+        clean_text("department_name").alias("department_name"),
         (F.col("manager") if "manager" in requests.columns else F.lit(None).cast("string")).alias("manager"),
         F.coalesce(F.col("description") if "description" in requests.columns else F.lit(None), F.lit("")).alias(
             "description"
@@ -424,42 +424,43 @@ def departments_with_added(departments: DataFrame, outcomes: DataFrame, requests
     return departments.unionByName(new)
 
 
+DEPARTMENT_PATCH_COLUMNS = ["department_name", "manager", "description"]
+
+
+def _held_by_other(requests: DataFrame, holders: DataFrame, owner: str, value: str) -> DataFrame:
+    """``requests`` with ``_held``: whether a row other than the requester's holds its ``value``."""
+    held = holders.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("_value")).agg(F.min(owner).alias("_a"), F.max(owner).alias("_b"))
+    other = F.coalesce((F.col("_a") != F.col(owner)) | (F.col("_b") != F.col(owner)), F.lit(False))
+    return requests.join(held, F.col(value) == F.col("_value"), "left").withColumn("_held", other).drop("_value", "_a", "_b")
+
+
 def patch_departments(patches: DataFrame, departments: DataFrame) -> DataFrame:
-    """Outcome per rename ``(seq, department_id, department_name)``.
+    """Outcome per patch ``(seq, department_id, department_name, manager, description)``; NULL leaves a value as it is.
 
-    Rejected: an unknown id, or a name held by another department in the
-    snapshot or claimed by an earlier accepted rename. Keeping one's own name
-    is accepted.
+    Rejected, first failing: an unknown id, a patch that gives nothing, or a
+    name held by another department in the snapshot or claimed by an earlier
+    accepted patch. Keeping one's own name is accepted.
     """
-    names = departments.select(F.col("department_id").alias("_holder"), F.col("department_name").alias("_held"))
-    p = _flag(patches, "department_id", departments, "department_id", "_known")
-    p = p.join(names, F.col("department_name") == F.col("_held"), "left")
-    # The name is unique in the snapshot, so at most one holder matches.
-    held_by_other = F.col("_holder").isNotNull() & (F.col("_holder") != F.col("department_id"))
-    p = p.withColumn("_static", first_failure((~F.col("_known"), "unknown"), (held_by_other, "duplicate_name")))
+    given = [c for c in DEPARTMENT_PATCH_COLUMNS if c in patches.columns]
+    p = patches.withColumns({c: F.lit(None).cast("string") for c in DEPARTMENT_PATCH_COLUMNS if c not in given})
+    p = _flag(p, "department_id", departments, "department_id", "_known")
+    p = _held_by_other(p, departments, "department_id", "department_name")
+    empty = F.coalesce(*DEPARTMENT_PATCH_COLUMNS).isNull()
+    p = p.withColumn("_static", first_failure((~F.col("_known"), "unknown"), (empty, "empty"), (F.col("_held"), "duplicate_name")))
     decided = accept_in_order(p.where(F.col("_static").isNull()), "seq", ["department_name"], ["duplicate_name"])
     p = p.join(decided, "seq", "left")
     reason = F.coalesce(F.col("_static"), F.col("reason"))
-    return p.select("seq", "department_id", reason.isNull().alias("accepted"), reason.alias("reason"), "department_name")
+    return p.select("seq", "department_id", reason.isNull().alias("accepted"), reason.alias("reason"), *DEPARTMENT_PATCH_COLUMNS)
 
 
-def departments_after_renames(departments: DataFrame, outcomes: DataFrame, now) -> DataFrame:
-    last = (
-        outcomes.where("accepted")
-        .groupBy(F.col("department_id").alias("_d"))
-        .agg(F.max_by("department_name", "seq").alias("_name"))
-    )
-    j = departments.join(last, F.col("department_id") == F.col("_d"), "left")
-    changed = F.col("_d").isNotNull()
-    cols = []
-    for c in departments.columns:
-        if c == "department_name":
-            cols.append(F.when(changed, F.col("_name")).otherwise(F.col(c)).alias(c))
-        elif c == "updated_at":
-            cols.append(F.when(changed, ntz_lit(now)).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
+def departments_after_patches(departments: DataFrame, outcomes: DataFrame, now) -> DataFrame:
+    """``departments`` with the last value that accepted patches give for each column."""
+    last = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_{c}") for c in DEPARTMENT_PATCH_COLUMNS]
+    patched = outcomes.where("accepted").groupBy(F.col("department_id").alias("_d")).agg(*last)
+    j = departments.join(patched, F.col("department_id") == F.col("_d"), "left")
+    new = {c: F.coalesce(f"_{c}", c) for c in DEPARTMENT_PATCH_COLUMNS}
+    new["updated_at"] = F.when(F.col("_d").isNotNull(), ntz_lit(now)).otherwise(F.col("updated_at"))
+    return j.select(*[new.get(c, F.col(c)).alias(c) for c in departments.columns])
 
 
 def delete_departments(requests: DataFrame, departments: DataFrame, employees: DataFrame) -> DataFrame:
@@ -590,9 +591,8 @@ def patch_employees(patches: DataFrame, employees: DataFrame, as_of, now) -> tup
     for c in EMPLOYEE_PATCH_COLUMNS:
         if c not in present:
             p = p.withColumn(c, F.lit(None).cast("string"))
-    holders = employees.select(F.col("employee_id").alias("_holder"), F.col("username").alias("_held")).where("_held IS NOT NULL")
     p = _flag(p, "employee_id", employees, "employee_id", "_known")
-    p = p.join(holders, F.col("username") == F.col("_held"), "left")
+    p = _held_by_other(p, employees, "employee_id", "username")
     empty = F.lit(True)
     for c in present:
         empty = empty & F.col(c).isNull()
@@ -601,9 +601,9 @@ def patch_employees(patches: DataFrame, employees: DataFrame, as_of, now) -> tup
         (empty, "empty_patch"),
         (_invalid_enum(F.col("gender"), GENDERS), "invalid_gender"),
         (_invalid_enum(F.col("status"), (EMPLOYED, TERMINATED)), "invalid_status"),
-        (F.col("_holder").isNotNull() & (F.col("_holder") != F.col("employee_id")), "username_taken"),
+        (F.col("_held"), "username_taken"),
     )
-    p = p.withColumn("_static", static).drop("_holder", "_held")
+    p = p.withColumn("_static", static).drop("_held")
     decided = accept_in_order(p.where(F.col("_static").isNull()), "seq", ["username"], ["username_taken"])
     p = p.join(decided, "seq", "left")
     reason = F.coalesce(F.col("_static"), F.col("reason"))

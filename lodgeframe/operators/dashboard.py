@@ -94,11 +94,13 @@ def chart_series(
     customers: DataFrame,
     as_of,
     charts: Sequence[str] = CHARTS,
+    start=None,
+    end=None,
 ) -> DataFrame:
     """Long table ``(chart, position, label, value)`` for the requested dashboard charts.
 
-    The revenue trend covers the default revenue window (30 days before
-    ``as_of`` to ``as_of``) and the guest trend 7 days before ``as_of`` on.
+    The revenue trend covers the days from ``start`` to ``end``, all days where
+    these aren't given; the guest trend begins 7 days before ``as_of``.
     """
     unknown = [c for c in charts if c not in CHARTS]
     if unknown:
@@ -115,9 +117,14 @@ def chart_series(
             df = reports.room_type_stats(rooms)
             parts.append(_series(chart, df, F.col("room_type"), F.col("count"), [F.desc("value")]))
         elif chart == "revenue_trend":
-            lo, hi = reports.revenue_window(as_of)
-            df = reports.revenue_daily(bookings, lo, hi)
-            parts.append(_series(chart, df, F.date_format("date", "yyyy-MM-dd"), F.col("daily_revenue"), []))
+            day = day_of("created_at")
+            within = bookings
+            if start is not None:
+                within = within.where(day >= F.lit(as_date(start)))
+            if end is not None:
+                within = within.where(day <= F.lit(as_date(end)))
+            df = within.groupBy(day.alias("date")).agg(F.sum("total_amount").alias("revenue"))
+            parts.append(_series(chart, df, F.date_format("date", "yyyy-MM-dd"), F.col("revenue"), []))
         else:
             df = reports.customer_trend(customers, as_of)
             parts.append(_series(chart, df, F.date_format("date", "yyyy-MM-dd"), F.col("count"), []))

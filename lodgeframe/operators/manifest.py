@@ -37,6 +37,8 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     rows = summary.collect()
     if len(rows) != 1 or rows[0]["count"] is None:
         raise ValueError(f"unreadable manifest summary in {folder}")
+    if (found := entries.count()) != rows[0]["count"]:
+        raise ValueError(f"the manifest in {folder} lists {rows[0]['count']} objects, but {found} entries are left")
     return entries
 
 

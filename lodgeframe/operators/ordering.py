@@ -76,4 +76,14 @@ def accept_in_order(candidates: DataFrame, seq: str, keys: Sequence[str], reason
     out = decided[0]
     for d in decided[1:]:
         out = out.unionByName(d)
-    return out
+    if len(keys) < 2 or len(decided) < 3:
+        return out
+    # A round names the clash it sees; a later round may accept the holder of an earlier key.
+    held = flagged.join(out.where("accepted").select(seq), seq, "left_semi")
+    named = out.join(flagged.select(seq, *keys), seq)
+    reason = F.col("reason")
+    for k, r in reversed(list(zip(keys, reasons))):
+        holder = held.where(F.col(k).isNotNull()).groupBy(F.col(k).alias(f"_{k}")).agg(F.min(seq).alias(f"_by_{k}"))
+        named = named.join(holder, F.col(k) == F.col(f"_{k}"), "left")
+        reason = F.when(F.col(f"_by_{k}") < F.col(seq), F.lit(r)).otherwise(reason)
+    return named.select(seq, "accepted", F.when(~F.col("accepted"), reason).alias("reason"))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeframe.functions import as_date, day_of, money_ratio, money_sum, ntz_lit, parse_text_date, parse_text_timestamp, percent
+from lodgeframe.functions import as_date, cents_ratio, day_of, money_ratio, money_sum, ntz_lit, parse_text_date, parse_text_timestamp, percent
 from lodgeframe.vocab import (
     ACTIVE_STATES,
     CHECKED_IN,
@@ -157,7 +157,7 @@ def top_customers(bookings: DataFrame, customers: DataFrame, k: int = 10) -> Dat
 # --- rooms -------------------------------------------------------------------
 
 def _avg_cents(c: str) -> Column:
-    return F.round(F.avg(F.col(c).cast("decimal(12,2)")), 2).cast("decimal(14,2)")
+    return cents_ratio(F.sum(F.col(c).cast("decimal(12,2)")), F.count(c)).cast("decimal(14,2)")
 
 
 def room_status_stats(rooms: DataFrame) -> DataFrame:

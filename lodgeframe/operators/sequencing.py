@@ -46,7 +46,7 @@ def positions(
     offsets = counts.select(*part, _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
     local = b.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(*part, _BUCKET).orderBy(*order)))
     out = local.join(offsets, [*part, _BUCKET], "inner")
-    return out.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("int")).drop(_BUCKET, _OFFSET, _LOCAL)
+    return out.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long")).drop(_BUCKET, _OFFSET, _LOCAL)
 
 
 def sorted_positions(

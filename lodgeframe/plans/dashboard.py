@@ -45,12 +45,15 @@ FROM s, g, r, b
 )
 
 
-def chart_series(spark: SparkSession, data_dir: str, as_of=AS_OF, charts: Sequence[str] = ops.CHARTS) -> DataFrame:
-    """Label and value series of the dashboard charts in one long table; an unknown chart name is an error."""
+def chart_series(spark: SparkSession, data_dir: str, as_of=AS_OF, charts: Sequence[str] = ops.CHARTS, start=None, end=None) -> DataFrame:
+    """Label and value series of the dashboard charts in one long table; an unknown chart name is an error.
+
+    ``start`` and ``end`` bound the days of the revenue trend.
+    """
     if isinstance(charts, str):
         charts = (charts,)
     c = Catalog(spark, data_dir)
-    return ops.chart_series(c.employees, c.departments, c.bookings, c.rooms, c.customers, as_of, charts)
+    return ops.chart_series(c.employees, c.departments, c.bookings, c.rooms, c.customers, as_of, charts, start, end)
 
 
 CHART_SERIES_SQL = render_sql(
@@ -60,8 +63,7 @@ WITH ed AS (SELECT d.department_name AS label,
             FROM departments d),
 os AS (SELECT order_status AS label, count(*) AS value FROM bookings GROUP BY 1),
 rt AS (SELECT room_type AS label, count(*) AS value FROM rooms GROUP BY 1),
-rv AS (SELECT strftime(CAST(created_at AS DATE), '%Y-%m-%d') AS label, sum(total_amount) AS value FROM bookings
-       WHERE CAST(created_at AS DATE) BETWEEN $D - INTERVAL 30 DAY AND $D GROUP BY 1),
+rv AS (SELECT strftime(CAST(created_at AS DATE), '%Y-%m-%d') AS label, sum(total_amount) AS value FROM bookings GROUP BY 1),
 ct AS (SELECT strftime(d, '%Y-%m-%d') AS label, count(*) AS value
        FROM (SELECT CAST({sql_timestamp("created_at")} AS DATE) AS d FROM customers) WHERE d >= $D - INTERVAL 7 DAY GROUP BY 1)
 SELECT 'employee_dept' AS chart, CAST(row_number() OVER (ORDER BY value DESC, label NULLS FIRST) AS INTEGER) AS position, label, value::DECIMAL(20,2) AS value FROM ed

@@ -36,12 +36,12 @@ def load_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = None
         F.when(reason.isNull(), F.lit("typed")).otherwise(F.lit("quarantine")).alias("part"),
     )
     rows.write.mode("errorifexists").partitionBy("part").parquet(folder)
-    return spark.read.parquet(f"{folder}/part=typed").select(*BOOKING_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(folder).where("part = 'typed'").select(*BOOKING_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined bookings of a :func:`load_bookings` run, with their raw dates and reason."""
-    q = spark.read.parquet(f"{folder}/part=quarantine")
+    q = spark.read.parquet(folder).where("part = 'quarantine'")  # either part may have no rows
     cols = [F.col("raw_" + c).alias(c) if c in ("check_in_date", "check_out_date") else F.col(c) for c in BOOKING_COLUMNS]
     return q.select(*cols, "reason")
 

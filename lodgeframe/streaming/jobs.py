@@ -19,7 +19,7 @@ from lodgeframe.operators import roomstate
 from lodgeframe.plans.common import run_folder
 from lodgeframe.sources.schemas import SCHEMAS
 from lodgeframe.sources.tables import read_rooms, read_table, table_path
-from lodgeframe.streaming.versioned import COMPACT_EVERY, read_current, run_available, start_table, upsert
+from lodgeframe.streaming.versioned import BATCH, COMPACT_EVERY, read_current, run_available, start_table, upsert, write_version
 from lodgeframe.vocab import PAID, PARTIAL, UNPAID
 
 
@@ -148,6 +148,11 @@ ROOM_STATE_SCHEMA = StructType(
 )
 
 
+ROOM_ACTION_SCHEMA = StructType(
+    [StructField("action_id", LongType()), StructField("room_number", StringType()), StructField("action", StringType())]
+)
+
+
 def stream_room_status(
     spark: SparkSession,
     data_dir: str,
@@ -156,13 +161,13 @@ def stream_room_status(
     max_files_per_trigger: int | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Live room statuses from the room action stream, read in action_id order.
+    """Live room statuses from the room action stream; actions may arrive in any order and more than once.
 
-    Each batch replays its distinct new actions (ids above a room's last
-    applied action; exact resends are dropped) from the current statuses with
-    the batch replay operator and upserts the rooms it touched. Unknown rooms
-    are ignored. Returns every room with its status and the number of
-    accepted actions.
+    New actions are recognised by their id and kept in a log. A room whose new
+    actions are all later than those before is replayed from its current
+    status. If an older action arrives, the room is replayed from its starting
+    status over its whole log. Unknown rooms are ignored. Returns every room
+    with its status and the number of accepted actions.
     """
     folder = out_dir or run_folder(spark, "stream_room_status")
     table = f"{folder}/rooms"
@@ -171,24 +176,36 @@ def stream_room_status(
     start_table(spark, table, ROOM_STATE_SCHEMA, start)
     stream = _source(spark, source or feed_glob(data_dir, "room_actions"), "room_actions", max_files_per_trigger)
 
+    log = f"{folder}/actions"
+    start_table(spark, log, ROOM_ACTION_SCHEMA)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = read_current(spark, table, ROOM_STATE_SCHEMA, ["room_number"], before=batch_id)
-        seen = current.select(F.col("room_number").alias("_r"), F.col("last_action_id").alias("_last"))
-        fresh = batch.select("action_id", "room_number", "action").distinct()
-        fresh = fresh.join(seen, F.col("room_number") == F.col("_r"), "left")
-        fresh = fresh.where(F.col("_last").isNull() | (F.col("action_id") > F.col("_last"))).drop("_r", "_last")
-        outcomes = roomstate.replay(fresh, current.select("room_number", "status"))
-        per_room = outcomes.where(F.col("room_number").isNotNull()).groupBy(F.col("room_number").alias("_r")).agg(
-            F.max_by("status_after", "action_id").alias("_status"),
-            F.count_if("accepted").alias("_applied"),
-            F.max("action_id").alias("_last"),
-            F.max(F.col("status_after").isNotNull() | F.col("accepted")).alias("_known"),
+        logged = spark.read.schema(f"{ROOM_ACTION_SCHEMA.toDDL()}, {BATCH} bigint").option("basePath", log).parquet(log)
+        earlier = logged.where(F.col(BATCH) < batch_id).drop(BATCH)
+        new = batch.select(*ROOM_ACTION_SCHEMA.fieldNames()).dropDuplicates(["action_id"]).join(earlier, "action_id", "left_anti")
+        write_version(new, log, batch_id)
+        new = spark.read.schema(f"{ROOM_ACTION_SCHEMA.toDDL()}, {BATCH} bigint").option("basePath", log).parquet(log).where(F.col(BATCH) == batch_id).drop(BATCH)
+
+        first = new.groupBy("room_number").agg(F.min("action_id").alias("_first"))
+        state = current.join(first, "room_number").withColumn("_late", F.coalesce(F.col("_first") < F.col("last_action_id"), F.lit(False)))
+        state = state.join(rooms.select("room_number", F.col("status").alias("_start")), "room_number")
+        begin = state.select(
+            "room_number",
+            F.when(F.col("_late"), F.col("_start")).otherwise(F.col("status")).alias("status"),
+            F.when(F.col("_late"), 0).otherwise(F.col("actions_applied")).alias("_before"),
+            "last_action_id",
+        )
+        again = earlier.join(state.where("_late").select("room_number"), "room_number", "left_semi")
+        outcomes = roomstate.replay(new.unionByName(again), begin.select("room_number", "status"))
+        per_room = outcomes.groupBy("room_number").agg(
+            F.max_by("status_after", "action_id").alias("_status"), F.count_if("accepted").alias("_applied"), F.max("action_id").alias("_last")
         )
-        touched = current.join(per_room, F.col("room_number") == F.col("_r"), "inner").select(
+        touched = begin.join(per_room, "room_number").select(
             "room_number",
             F.col("_status").alias("status"),
-            (F.col("actions_applied") + F.col("_applied")).alias("actions_applied"),
-            F.greatest(F.coalesce("last_action_id", F.lit(-1)), F.col("_last")).alias("last_action_id"),
+            (F.col("_before") + F.col("_applied")).alias("actions_applied"),
+            F.greatest("last_action_id", "_last").alias("last_action_id"),
         )
         upsert(touched, table, ROOM_STATE_SCHEMA, ["room_number"], batch_id, compact_every)
 
