@@ -28,4 +28,6 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of ``folder``. Texts can be long, so the session hands Python workers at most 8 MB of them at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

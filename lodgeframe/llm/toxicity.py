@@ -130,7 +130,8 @@ def fitted(sample: DataFrame) -> Model:
     labels = rows["label"].to_numpy(np.int64)
     if Counter(labels.tolist())[1] < LEAST_TEXTS:
         return Model(voters, np.append(np.full(len(voters), 4.0), -3.0))
-    return Model(voters, logistic(features, posteriors((features > 0).astype(float), labels), penalty=0.3))
+    prior = np.where(np.arange(len(voters)) < len(LEXICON), 3.0, 0.0)
+    return Model(voters, logistic(features, posteriors((features > 0).astype(float), labels), 0.3, prior))
 
 
 def scored(documents: DataFrame, model: Model) -> DataFrame:

@@ -23,15 +23,19 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def logistic(features: np.ndarray, target: np.ndarray, penalty: float, steps: int = 30) -> np.ndarray:
-    """Weights, the intercept last, that fit probabilities to ``target`` (0 to 1); Newton's method with a ridge ``penalty``."""
+def logistic(features: np.ndarray, target: np.ndarray, penalty: float, prior: np.ndarray | float = 0.0, steps: int = 30) -> np.ndarray:
+    """Weights, the intercept last, that fit probabilities to ``target`` (0 to 1); Newton's method.
+
+    ``penalty`` draws the weights towards ``prior``, so a feature that never occurs keeps its prior weight.
+    """
     x = np.hstack([features, np.ones((len(features), 1))])
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
-    w = np.zeros(x.shape[1])
+    towards = np.append(np.broadcast_to(prior, features.shape[1]), 0.0)
+    w = towards.copy()
     for _ in range(steps):
         p = sigmoid(x @ w)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (target - p) - ridge * w)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (target - p) - ridge * (w - towards))
         w += np.clip(step, -4, 4)
         if np.abs(step).max() < 1e-4:
             break
