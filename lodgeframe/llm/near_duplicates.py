@@ -7,8 +7,10 @@ so agreement follows edit similarity, not just shared vocabulary. Texts with an
 equal sketch form a bucket.
 
 Within a bucket nobody is paired with everybody: the member whose sketches
-collide most, its hub, is aligned with the others. What it does not link is
-tried with the next hub. Links join texts into classes.
+collide most, its hub, is aligned with the others. Links join texts into
+classes. Buckets that are left with several classes, most often of unlike texts
+that quote the same passage, are dealt anew by rare shingles, and there every
+member is compared until one class is left.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeframe.llm.shingles import ODD, mixed, text_key, windows, word_hashes
@@ -28,8 +30,8 @@ from lodgeframe.llm.tokens import blocks
 WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
-#: Hubs that a bucket's members are compared with before the bucket is left.
-HUBS = 3
+#: Turns with one hub per bucket. Buckets of rare shingles begin with ``FEW`` hubs, and twice as many each turn.
+HUBS, FEW = 2, 16
 
 
 def shingles(hashes: np.ndarray) -> np.ndarray:
@@ -53,28 +55,53 @@ def sketches_of(labelled: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
+def labelled_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all texts' shingles with their occurrence numbers, and which text each belongs to; texts without two have none."""
+    hashes, sizes = word_hashes(texts)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    whole = np.flatnonzero((text[: max(len(text) - WORDS + 1, 0)] == text[WORDS - 1 :]) & (sizes[text[WORDS - 1 :]] > WORDS))
+    own, text = shingles(hashes)[whole], text[whole]
+    order = np.lexsort((own, text))
+    same = np.append(False, (own[order][1:] == own[order][:-1]) & (text[order][1:] == text[order][:-1]))[: len(order)]
+    run = np.arange(len(order)) - np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+    own[order] = mixed(own[order] + run.astype(np.uint64) * ODD)
+    return own, text
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
-        hashes, sizes = word_hashes(batch.column("text").to_pylist())
+        labelled, text = labelled_shingles(batch.column("text").to_pylist())
         sketches: list = [None] * len(batch)
-        able = np.flatnonzero(sizes > WORDS)
-        if len(able):
-            text = np.repeat(np.arange(len(sizes)), sizes)
-            whole = np.flatnonzero(text[: len(text) - WORDS + 1] == text[WORDS - 1 :])
-            own, text = shingles(hashes)[whole], text[whole]
-            order = np.lexsort((own, text))
-            same = np.append(False, (own[order][1:] == own[order][:-1]) & (text[order][1:] == text[order][:-1]))
-            run = np.arange(len(order)) - np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-            labelled = own.copy()
-            labelled[order] = mixed(own[order] + run.astype(np.uint64) * ODD)
-            kept = np.isin(text, able) if len(able) < len(np.unique(text)) else slice(None)
-            labelled, text = labelled[kept], text[kept]
-            found = sketches_of(labelled, np.flatnonzero(np.diff(text, prepend=-1))).view(np.int64)
-            for i, row in zip(able.tolist(), found):
+        if len(text):
+            starts = np.flatnonzero(np.diff(text, prepend=-1))
+            for i, row in zip(text[starts].tolist(), sketches_of(labelled, starts).view(np.int64)):
                 sketches[i] = row
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "key", "sketches"])
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in blocks(batches, most_bytes=1 << 20):
+        labelled, text = labelled_shingles(batch.column("text").to_pylist())
+        n = np.bincount(text, minlength=len(batch))[text]
+        yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text)), pa.array(labelled.view(np.int64)), pa.array(n)], ["key", "shingle", "n"])
+
+
+def rare_buckets(texts: DataFrame) -> DataFrame:
+    """``sketch, value, key``: buckets of the texts (key, text) that have one of their rarest shingles in common.
+
+    However all shingles are ordered, two texts that share four fifths of
+    theirs have one in common among the first fifth of each. With the rarest
+    first, a passage that many unlike texts quote makes no bucket.
+    """
+    rows = saved(texts.mapInArrow(_shingle_rows, "key binary, shingle long, n long"), "shingles")
+    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    own = Window.partitionBy("key")
+    place = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("texts", "shingle"))
+    first = F.col("n") - F.ceil(F.col("n") * SIMILARITY - 1e-9) + 1
+    placed = rows.join(shared, "shingle").select("key", "shingle", place.alias("place"), first.alias("first"))
+    return placed.where("place <= first").select(F.lit(-1).alias("sketch"), F.col("shingle").alias("value"), "key")
+
+
 def aligned(masks: dict[int, int], n: int, other: list[int], band: int) -> int:
     """Length of the longest common subsequence whose matches lie at most ``band`` off the diagonal.
 
@@ -148,41 +175,53 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     members = distinct.select("key", F.posexplode("sketches").alias("sketch", "value"))
     crowded = members.groupBy("sketch", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = saved(members.join(crowded, ["sketch", "value"]), "buckets")
-    weight = members.groupBy("key").agg(F.sum("n").alias("weight"))
-    members = members.join(weight, "key").select("sketch", "value", "key", "weight")
-
-    one_text = distinct.select("key", F.col("owner.doc_id").alias("doc_id"))
-    links, roots = None, None
-    for _ in range(HUBS):
-        if roots is not None:
-            # Buckets whose members are in several classes go on without the hubs that are done.
-            members = members.join(hubs, ["sketch", "value"]).where(F.col("key") != F.col("hub")).drop("hub")
-            rooted = members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-            several = rooted.groupBy("sketch", "value").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("sketch", "value")
-            members = rooted.join(several, ["sketch", "value"]).drop("root")
+    weight = members.groupBy("key").agg(F.sum("n").alias("weight")).checkpoint()
+    members = members.select("sketch", "value", "key")
+
+    one_text = distinct.select("key", F.col("owner.doc_id").alias("owner_id"))
+
+    def texts_of(keys: DataFrame) -> DataFrame:
+        own = texts.join(one_text.join(keys, "key", "left_semi"), "key").where(F.col("doc_id").eqNullSafe(F.col("owner_id")))
+        return own.select("key", "text").dropDuplicates(["key"])
+
+    bucket, links, tried, turn = ["sketch", "value"], None, None, 0
+    roots = weight.select("key", F.col("key").alias("root"))
+    while True:
+        if turn == HUBS:
+            members = rare_buckets(texts_of(members.select("key").distinct()))
+        members = members.join(roots, "key").join(weight, "key")
+        if turn == 0:
+            members = members.withColumn("size", F.lit(1))
+        else:
+            # Only buckets whose members are in several classes go on.
+            classes = members.groupBy(*bucket, "root").agg(F.count(F.lit(1)).alias("size"))
+            several = classes.groupBy(bucket).agg(F.count(F.lit(1)).alias("classes")).where("classes > 1").select(bucket)
+            members = members.join(several, bucket).join(classes, [*bucket, "root"])
         members = members.checkpoint()
-        hubs = members.groupBy("sketch", "value").agg(F.max(F.struct("weight", "key"))["key"].alias("hub")).checkpoint()
-        pairs = members.join(hubs, ["sketch", "value"]).where(F.col("key") != F.col("hub")).select("key", "hub").distinct()
-        if roots is not None:
-            pairs = pairs.join(roots, "key", "left").join(roots.select(F.col("key").alias("hub"), F.col("root").alias("hub_root")), "hub", "left")
-            pairs = pairs.where(F.coalesce("root", "key") != F.coalesce("hub_root", "hub")).select("key", "hub")
-        pairs = pairs.checkpoint()
-        if pairs.isEmpty():
+        if members.isEmpty():
             break
-        wanted = pairs.select("key").union(pairs.select("hub")).distinct()
-        own = texts.join(one_text.join(wanted, "key", "left_semi").withColumnRenamed("doc_id", "owner_id"), "key").where(F.col("doc_id").eqNullSafe(F.col("owner_id")))
-        own = own.select("key", "text").dropDuplicates(["key"])
+        # Hubs come from a bucket's smallest classes, so few are needed until one class is left.
+        rank = F.row_number().over(Window.partitionBy(bucket).orderBy("size", F.desc("weight"), "key"))
+        most = 1 if turn < HUBS else FEW << (turn - HUBS)
+        hubs = members.withColumn("rank", rank).where(F.col("rank") <= most).select(*bucket, F.col("key").alias("hub"), F.col("root").alias("hub_root")).checkpoint()
+        pairs = members.join(hubs, bucket).where("root != hub_root").select(F.least("key", "hub").alias("key"), F.greatest("key", "hub").alias("hub")).distinct()
+        pairs = (pairs if tried is None else pairs.join(tried, ["key", "hub"], "left_anti")).checkpoint()
+        tried = pairs if tried is None else tried.union(pairs)
+        members = members.select(*bucket, "key").join(hubs.withColumnRenamed("hub", "key"), [*bucket, "key"], "left_anti")
+        turn += 1
+        if pairs.isEmpty():
+            continue
+        own = texts_of(pairs.select("key").union(pairs.select("hub")).distinct())
         compared = pairs.join(own, "key").join(own.select(F.col("key").alias("hub"), F.col("text").alias("hub_text")), "hub")
         found = compared.select("key", "text", "hub", "hub_text").mapInArrow(_verify, "key binary, hub binary").checkpoint()
-        links = found if links is None else links.union(found)
-        roots = components(links)
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            linked = components(links)
+            roots = weight.select("key").join(linked, "key", "left").select("key", F.coalesce("root", "key").alias("root")).checkpoint()
 
     named = distinct.select("key", "owner")
-    if roots is None:
-        named = named.withColumn("first", F.col("owner"))
-    else:
-        named = named.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-        named = named.join(named.groupBy("root").agg(F.min("owner").alias("first")), "root")
+    named = named.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    named = named.join(named.groupBy("root").agg(F.min("owner").alias("first")), "root")
     classes = named.select("key", F.col("first.doc_id").alias("class_id"), F.col("first.key").alias("class_key"))
     return sketched.select("doc_id", "key").join(classes, "key").select("doc_id", "class_id", "key", "class_key")
 

@@ -131,6 +131,14 @@ def test_near_duplicates_follow_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 7, 9, 11] and kept.columns == ["doc_id", "text", "key", "n"]
 
 
+def test_near_duplicates_are_found_among_unlike_texts_that_quote_one_passage(spark):
+    passage, own = prose(9, 300), [prose(300 + i, 80) for i in range(40)]
+    texts = [f"{passage} {o}" for o in own] + [f"{passage} {replaced(o, 40)}" for o in own]
+    # Unlike texts share 0.65 of their shingles because of the passage: only the two versions of one text are near-duplicates.
+    got = near_duplicates.near_duplicate_classes(documents(spark, texts)).toPandas().set_index("doc_id")["class_id"].to_dict()
+    assert got == {i: i % 40 for i in range(80)}
+
+
 def test_banded_alignment_equals_the_full_table():
     draw = random.Random(4)
     for _ in range(50):
