@@ -30,8 +30,10 @@ from lodgeframe.llm.tokens import blocks
 WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
-#: Turns with one hub per bucket. Buckets of rare shingles begin with ``FEW`` hubs, and twice as many each turn.
-HUBS, FEW = 2, 16
+#: Hubs of a bucket of rare shingles in its first turn; each further turn has twice as many.
+HUBS = 16
+#: What names a bucket.
+BUCKET = ["sketch", "value"]
 
 
 def shingles(hashes: np.ndarray) -> np.ndarray:
@@ -154,6 +156,14 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def split_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` of buckets that hold several classes, with ``root``, the class, and its ``size`` in the bucket."""
+    rooted = members.select(*BUCKET, "key").join(roots, "key")
+    classes = rooted.groupBy(*BUCKET, "root").agg(F.count(F.lit(1)).alias("size"))
+    several = classes.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("classes")).where("classes > 1").select(BUCKET)
+    return rooted.join(several, BUCKET).join(classes, [*BUCKET, "root"])
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """The class of every document.
 
@@ -184,30 +194,24 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         own = texts.join(one_text.join(keys, "key", "left_semi"), "key").where(F.col("doc_id").eqNullSafe(F.col("owner_id")))
         return own.select("key", "text").dropDuplicates(["key"])
 
-    bucket, links, tried, turn = ["sketch", "value"], None, None, 0
-    roots = weight.select("key", F.col("key").alias("root"))
+    roots, links, tried, turn = weight.select("key", F.col("key").alias("root")), None, None, 0
+    members = members.withColumns({"root": F.col("key"), "size": F.lit(1)})
     while True:
-        if turn == HUBS:
-            members = rare_buckets(texts_of(members.select("key").distinct()))
-        members = members.join(roots, "key").join(weight, "key")
-        if turn == 0:
-            members = members.withColumn("size", F.lit(1))
-        else:
-            # Only buckets whose members are in several classes go on.
-            classes = members.groupBy(*bucket, "root").agg(F.count(F.lit(1)).alias("size"))
-            several = classes.groupBy(bucket).agg(F.count(F.lit(1)).alias("classes")).where("classes > 1").select(bucket)
-            members = members.join(several, bucket).join(classes, [*bucket, "root"])
-        members = members.checkpoint()
+        if turn:
+            members = split_buckets(members, roots)
+        if turn == 1:
+            members = split_buckets(rare_buckets(texts_of(members.select("key").distinct())), roots)
+        members = members.join(weight, "key").checkpoint()
         if members.isEmpty():
             break
         # Hubs come from a bucket's smallest classes, so few are needed until one class is left.
-        rank = F.row_number().over(Window.partitionBy(bucket).orderBy("size", F.desc("weight"), "key"))
-        most = 1 if turn < HUBS else FEW << (turn - HUBS)
-        hubs = members.withColumn("rank", rank).where(F.col("rank") <= most).select(*bucket, F.col("key").alias("hub"), F.col("root").alias("hub_root")).checkpoint()
-        pairs = members.join(hubs, bucket).where("root != hub_root").select(F.least("key", "hub").alias("key"), F.greatest("key", "hub").alias("hub")).distinct()
+        rank = F.row_number().over(Window.partitionBy(BUCKET).orderBy("size", F.desc("weight"), "key"))
+        most = HUBS << turn - 1 if turn else 1
+        hubs = members.withColumn("rank", rank).where(F.col("rank") <= most).select(*BUCKET, F.col("key").alias("hub"), F.col("root").alias("hub_root")).checkpoint()
+        pairs = members.join(hubs, BUCKET).where("root != hub_root").select(F.least("key", "hub").alias("key"), F.greatest("key", "hub").alias("hub")).distinct()
         pairs = (pairs if tried is None else pairs.join(tried, ["key", "hub"], "left_anti")).checkpoint()
         tried = pairs if tried is None else tried.union(pairs)
-        members = members.select(*bucket, "key").join(hubs.withColumnRenamed("hub", "key"), [*bucket, "key"], "left_anti")
+        members = members.select(*BUCKET, "key").join(hubs.withColumnRenamed("hub", "key"), [*BUCKET, "key"], "left_anti")
         turn += 1
         if pairs.isEmpty():
             continue
