@@ -185,7 +185,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     members = distinct.select("key", F.posexplode("sketches").alias("sketch", "value"))
     crowded = members.groupBy("sketch", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = saved(members.join(crowded, ["sketch", "value"]), "buckets")
-    weight = members.groupBy("key").agg(F.sum("n").alias("weight")).checkpoint()
+    weight = members.groupBy("key").agg(F.sum("n").alias("weight"), F.collect_list("value").alias("sketches")).checkpoint()
     members = members.select("sketch", "value", "key")
 
     one_text = distinct.select("key", F.col("owner.doc_id").alias("owner_id"))
@@ -207,11 +207,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         # Hubs come from a bucket's smallest classes, so few are needed until one class is left.
         rank = F.row_number().over(Window.partitionBy(BUCKET).orderBy("size", F.desc("weight"), "key"))
         most = HUBS << turn - 1 if turn else 1
-        hubs = members.withColumn("rank", rank).where(F.col("rank") <= most).select(*BUCKET, F.col("key").alias("hub"), F.col("root").alias("hub_root")).checkpoint()
-        pairs = members.join(hubs, BUCKET).where("root != hub_root").select(F.least("key", "hub").alias("key"), F.greatest("key", "hub").alias("hub")).distinct()
+        hubs = members.withColumn("rank", rank).where(F.col("rank") <= most).select(*BUCKET, F.col("key").alias("hub"), F.col("root").alias("hub_root"), F.col("sketches").alias("hub_sketches")).checkpoint()
+        # Sharing a rare shingle is not enough: a pair agrees on a sketch too.
+        pairs = members.join(hubs, BUCKET).where("root != hub_root AND arrays_overlap(sketches, hub_sketches)").select(F.least("key", "hub").alias("key"), F.greatest("key", "hub").alias("hub")).distinct()
         pairs = (pairs if tried is None else pairs.join(tried, ["key", "hub"], "left_anti")).checkpoint()
         tried = pairs if tried is None else tried.union(pairs)
-        members = members.select(*BUCKET, "key").join(hubs.withColumnRenamed("hub", "key"), [*BUCKET, "key"], "left_anti")
+        members = members.select(*BUCKET, "key").join(hubs.select(*BUCKET, F.col("hub").alias("key")), [*BUCKET, "key"], "left_anti")
         turn += 1
         if pairs.isEmpty():
             continue
