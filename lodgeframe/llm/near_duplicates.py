@@ -30,7 +30,7 @@ from lodgeframe.llm.tokens import blocks
 WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
-#: Hubs of a bucket of rare shingles in its first turn; each further turn has twice as many.
+#: Hubs of a bucket of rare shingles in its first turn; each further turn has eight times as many.
 HUBS = 16
 #: What names a bucket.
 BUCKET = ["sketch", "value"]
@@ -74,11 +74,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
         labelled, text = labelled_shingles(batch.column("text").to_pylist())
         sketches: list = [None] * len(batch)
+        sizes = pa.array(np.bincount(text, minlength=len(batch)))
         if len(text):
             starts = np.flatnonzero(np.diff(text, prepend=-1))
             for i, row in zip(text[starts].tolist(), sketches_of(labelled, starts).view(np.int64)):
                 sketches[i] = row
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "key", "sketches"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), sizes, pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "key", "shingles", "sketches"])
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +121,7 @@ def aligned(masks: dict[int, int], n: int, other: list[int], band: int) -> int:
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose common share of shingles, aligned in order, is ``SIMILARITY`` or more."""
+    """The classes of pairs whose common share of shingles, aligned in order, is ``SIMILARITY`` or more."""
     hub, masks, n = None, {}, 0
     for batch in blocks(batches, most_bytes=1 << 20):
         linked = []
@@ -135,7 +136,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least = SIMILARITY * (n + len(other)) / (1 + SIMILARITY)
             close = min(n, len(other)) >= least and sum(x in masks for x in other) >= least
             linked.append(close and aligned(masks, n, other, int(n + len(other) - 2 * least)) >= least - 1e-9)
-        yield batch.select(["key", "hub"]).filter(pa.array(linked, pa.bool_()))
+        yield batch.select(["root", "hub_root"]).filter(pa.array(linked, pa.bool_()))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -144,13 +145,13 @@ def components(links: DataFrame) -> DataFrame:
     Each round takes the least root of all neighbours and then the root's own
     root, which halves long chains.
     """
-    both = links.select("key", "hub").union(links.select("hub", "key")).checkpoint()
-    roots = both.groupBy("key").agg(F.min("hub").alias("least")).select("key", F.least("key", "least").alias("root")).checkpoint()
+    both = saved(links.select("key", "hub").union(links.select("hub", "key")).distinct(), "links")
+    roots = saved(both.groupBy("key").agg(F.min("hub").alias("least")).select("key", F.least("key", "least").alias("root")), "roots")
     while True:
         near = both.join(roots.withColumnRenamed("key", "hub"), "hub").groupBy("key").agg(F.min("root").alias("near"))
         step = roots.join(near, "key").select("key", F.col("root").alias("old"), F.least("root", "near").alias("root"))
         above = roots.select(F.col("key").alias("root"), F.col("root").alias("above"))
-        step = step.join(above, "root", "left").select("key", "old", F.coalesce("above", "root").alias("root")).checkpoint()
+        step = saved(step.join(above, "root", "left").select("key", "old", F.coalesce("above", "root").alias("root")), "roots")
         roots = step.select("key", "root")
         if step.where("old != root").isEmpty():
             return roots
@@ -160,8 +161,8 @@ def split_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     """``members`` of buckets that hold several classes, with ``root``, the class, and its ``size`` in the bucket."""
     rooted = members.select(*BUCKET, "key").join(roots, "key")
     classes = rooted.groupBy(*BUCKET, "root").agg(F.count(F.lit(1)).alias("size"))
-    several = classes.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("classes")).where("classes > 1").select(BUCKET)
-    return rooted.join(several, BUCKET).join(classes, [*BUCKET, "root"])
+    several = classes.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    return rooted.join(classes.join(several, BUCKET, "left_semi"), [*BUCKET, "root"])
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -178,14 +179,15 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     class: the first by doc_id).
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key().alias("key"))
-    sketched = saved(texts.mapInArrow(_sketch, "doc_id long, key binary, sketches array<long>"), "sketches")
+    sketched = saved(texts.mapInArrow(_sketch, "doc_id long, key binary, shingles long, sketches array<long>"), "sketches")
     # Copies are one text from here on.
     owner = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key")
-    distinct = sketched.groupBy("key").agg(F.min(owner).alias("owner"), F.any_value("sketches").alias("sketches"))
-    members = distinct.select("key", F.posexplode("sketches").alias("sketch", "value"))
+    distinct = sketched.groupBy("key").agg(F.min(owner).alias("owner"), F.any_value("sketches").alias("sketches"), F.any_value("shingles").alias("shingles"))
+    members = distinct.select("key", "shingles", F.posexplode("sketches").alias("sketch", "value"))
     crowded = members.groupBy("sketch", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = saved(members.join(crowded, ["sketch", "value"]), "buckets")
-    weight = members.groupBy("key").agg(F.sum("n").alias("weight"), F.collect_list("value").alias("sketches")).checkpoint()
+    traits = F.sum("n").alias("weight"), F.any_value("shingles").alias("shingles"), F.collect_list("value").alias("sketches")
+    weight = saved(members.groupBy("key").agg(*traits), "weights")
     members = members.select("sketch", "value", "key")
 
     one_text = distinct.select("key", F.col("owner.doc_id").alias("owner_id"))
@@ -194,35 +196,42 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         own = texts.join(one_text.join(keys, "key", "left_semi"), "key").where(F.col("doc_id").eqNullSafe(F.col("owner_id")))
         return own.select("key", "text").dropDuplicates(["key"])
 
-    roots, links, tried, turn = weight.select("key", F.col("key").alias("root")), None, None, 0
+    roots, tried, turn = weight.select("key", F.col("key").alias("root")), None, 0
     members = members.withColumns({"root": F.col("key"), "size": F.lit(1)})
     while True:
         if turn:
             members = split_buckets(members, roots)
         if turn == 1:
             members = split_buckets(rare_buckets(texts_of(members.select("key").distinct())), roots)
-        members = members.join(weight, "key").checkpoint()
+        members = saved(members.join(weight, "key"), "members")
         if members.isEmpty():
             break
         # Hubs come from a bucket's smallest classes, so few are needed until one class is left.
         rank = F.row_number().over(Window.partitionBy(BUCKET).orderBy("size", F.desc("weight"), "key"))
-        most = HUBS << turn - 1 if turn else 1
-        hubs = members.withColumn("rank", rank).where(F.col("rank") <= most).select(*BUCKET, F.col("key").alias("hub"), F.col("root").alias("hub_root"), F.col("sketches").alias("hub_sketches")).checkpoint()
-        # Sharing a rare shingle is not enough: a pair agrees on a sketch too.
-        pairs = members.join(hubs, BUCKET).where("root != hub_root AND arrays_overlap(sketches, hub_sketches)").select(F.least("key", "hub").alias("key"), F.greatest("key", "hub").alias("hub")).distinct()
-        pairs = (pairs if tried is None else pairs.join(tried, ["key", "hub"], "left_anti")).checkpoint()
-        tried = pairs if tried is None else tried.union(pairs)
+        most = HUBS << 3 * (turn - 1) if turn else 1
+        as_hub = {c: f"hub_{c}" for c in ("root", "shingles", "sketches")}
+        chosen = members.withColumn("rank", rank).where(F.col("rank") <= most)
+        hubs = saved(chosen.select(*BUCKET, F.col("key").alias("hub"), *as_hub).withColumnsRenamed(as_hub), "hubs")
+        # Sharing a rare shingle is not enough: a pair agrees on a sketch too, and its sizes allow for the similarity.
+        alike = F.least("shingles", "hub_shingles") * (1 + SIMILARITY) >= (F.col("shingles") + F.col("hub_shingles")) * SIMILARITY - 1e-6
+        pairs = members.join(hubs, BUCKET).where("root != hub_root AND arrays_overlap(sketches, hub_sketches)").where(alike)
+        one, other = F.struct("key", "root"), F.struct(F.col("hub").alias("key"), F.col("hub_root").alias("root"))
+        pairs = pairs.select(F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
+        pairs = pairs.select("one.key", "one.root", F.col("other.key").alias("hub"), F.col("other.root").alias("hub_root")).distinct()
+        pairs = saved(pairs if tried is None else pairs.join(tried, ["key", "hub"], "left_anti"), "pairs")
+        tried = pairs.select("key", "hub") if tried is None else tried.union(pairs.select("key", "hub"))
         members = members.select(*BUCKET, "key").join(hubs.select(*BUCKET, F.col("hub").alias("key")), [*BUCKET, "key"], "left_anti")
         turn += 1
         if pairs.isEmpty():
             continue
         own = texts_of(pairs.select("key").union(pairs.select("hub")).distinct())
         compared = pairs.join(own, "key").join(own.select(F.col("key").alias("hub"), F.col("text").alias("hub_text")), "hub")
-        found = compared.select("key", "text", "hub", "hub_text").mapInArrow(_verify, "key binary, hub binary").checkpoint()
+        compared = compared.select("key", "root", "text", "hub", "hub_root", "hub_text")
+        found = saved(compared.mapInArrow(_verify, "root binary, hub_root binary"), "found")
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            linked = components(links)
-            roots = weight.select("key").join(linked, "key", "left").select("key", F.coalesce("root", "key").alias("root")).checkpoint()
+            # Links join classes, so only the classes they touch are looked at.
+            joined = components(found.toDF("key", "hub")).toDF("root", "new_root")
+            roots = saved(roots.join(joined, "root", "left").select("key", F.coalesce("new_root", "root").alias("root")), "classes")
 
     named = distinct.select("key", "owner")
     named = named.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
