@@ -97,7 +97,8 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, rooms: DataFrame, a
             "invalid_status",
         ),
     )
-    r = r.withColumn("reason", reason)
+    # Judged once: winners, ids and the outcome rows are all read from the checkpoint.
+    r = r.select("request_id", "room_number", "_in", "_out", "total_amount", "_price", reason.alias("reason")).checkpoint()
     winners = r.where(F.col("reason").isNull()).groupBy("room_number").agg(F.min("request_id").alias("_winner"))
     r = r.join(winners, "room_number", "left")
     lost = F.col("reason").isNull() & (F.col("request_id") != F.col("_winner"))
@@ -172,15 +173,19 @@ def apply_payments(payments: DataFrame, bookings: DataFrame) -> DataFrame:
         (F.col("_o").isNull(), "unknown_order"),
     )
     p = p.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    acc = p.where("accepted")
-    summed = running_total(
-        acc, ["order_id"], [F.col("payment_id").asc()], id_bucket(F.col("payment_id")), F.col("payment_amount"), "_sum"
-    )
-    paid_after = (F.col("_start") + F.col("_sum")).cast("decimal(20,2)")
+    # Rejected payments stay among the rows and add nothing; those without an order share the empty id.
+    p = p.withColumn("_group", F.coalesce("order_id", F.lit("")))
+    amount = F.when(F.col("accepted"), F.col("payment_amount"))
+    p = running_total(p, ["_group"], [F.col("payment_id").asc()], id_bucket(F.col("payment_id")), amount, "_sum")
+    paid_after = F.when(F.col("accepted"), (F.col("_start") + F.col("_sum")).cast("decimal(20,2)"))
     status = F.when(paid_after <= 0, F.lit(UNPAID)).when(paid_after >= F.col("_total"), F.lit(PAID)).otherwise(F.lit(PARTIAL))
-    summed = summed.select("payment_id", paid_after.alias("paid_after"), status.alias("status_after"))
-    return p.join(summed, "payment_id", "left").select(
-        "payment_id", "order_id", "accepted", "reason", "paid_after", "status_after"
+    return p.select(
+        "payment_id",
+        "order_id",
+        "accepted",
+        "reason",
+        paid_after.alias("paid_after"),
+        F.when(F.col("accepted"), status).alias("status_after"),
     )
 
 
@@ -703,7 +708,7 @@ def register_guests(signups: DataFrame, customers: DataFrame) -> DataFrame:
         (F.col("name").isNull() | F.col("phone").isNull() | F.col("id_card").isNull(), "missing_field"),
         (F.col("_phone_known") | F.col("_card_known"), "duplicate"),
     )
-    s = s.withColumn("_static", static)
+    s = s.select("signup_id", "name", "phone", "id_card", static.alias("_static")).checkpoint()
     decided = accept_in_order(s.where(F.col("_static").isNull()), "signup_id", ["phone", "id_card"], ["duplicate", "duplicate"])
     s = s.join(decided, "signup_id", "left")
     reason = F.coalesce(F.col("_static"), F.col("reason"))
