@@ -56,18 +56,23 @@ def _seeds(batches: Iterator[pa.RecordBatch], key: list[str], wanted: np.ndarray
 
 
 def best_overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
-    """Start in the document, length and agreeing words of the best stretch; ``shift`` is document minus item position."""
+    """Start in the document, length and agreeing words of the stretch where most words agree, and at least ``SIMILARITY`` of them.
+
+    ``shift`` is document minus item position. The stretch begins and ends with an agreeing word.
+    """
     a, b = max(0, shift), min(len(words), shift + len(item))
     if b <= a:
         return None
     same = words[a:b] == item[a - shift : b - shift]
-    # A stretch gains from agreeing words what it loses from others at the least similarity.
-    score = np.append(0.0, np.cumsum(np.where(same, 1 - SIMILARITY, -SIMILARITY)))
-    lowest = np.minimum.accumulate(score)
-    end = int((score - lowest).argmax())
-    start = int(score[: end + 1].argmin()) if end else 0
-    agreed = int(same[start:end].sum())
-    return (a + start, end - start, agreed) if agreed else None
+    agreed = np.append(0, np.cumsum(same))
+    # A stretch is similar enough if this is no lower at its end than at its start.
+    score = np.round(agreed - SIMILARITY * np.arange(len(agreed)), 6)
+    starts = np.searchsorted(-np.minimum.accumulate(score), -score)  # the earliest for each end
+    end = int((agreed - agreed[starts]).argmax())
+    if not end:
+        return None
+    start = int(starts[end] + same[starts[end] : end].argmax())
+    return a + start, end - start, int(agreed[end] - agreed[start])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,8 +98,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     NULL, empty or shorter share nothing. Rows with equal id and text count as
     one; rows of NULL id are compared like others.
 
-    Columns: doc_id, text_key (hash of the text), item_id, start and words (the
-    longest passage in the document, in words), agreed.
+    Columns: doc_id, text_key (hash of the text), item_id, start and words (place
+    and length, in words, of the passage in the document where most words
+    agree), agreed.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.xxhash64("text").alias("item_key"), "text")

@@ -171,6 +171,25 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(documents(spark, texts), benchmark).collect()) == [1, 3, 4, 5]
 
 
+def test_overlap_equals_enumeration_of_all_stretches():
+    draw = np.random.default_rng(8)
+    for _ in range(300):
+        same = draw.random(draw.integers(1, 40)) < 0.8
+        item = np.arange(len(same), dtype=np.uint64)
+        words = np.append(np.full(3, 99, np.uint64), np.where(same, item, np.uint64(99)))
+        ends = [(i, j) for i in range(len(same)) for j in range(i + 1, len(same) + 1) if 5 * same[i:j].sum() >= 4 * (j - i)]
+        got = decontamination.best_overlap(words, item, 3)
+        assert (got[2] if got else 0) == max((same[i:j].sum() for i, j in ends), default=0)
+        assert not got or (got[0] - 3, got[0] - 3 + got[1]) in ends
+
+
+def test_short_benchmark_item_is_found_with_an_early_word_replaced(spark):
+    item = prose(90, 16).split()
+    text = " ".join([prose(91, 30), *item[:3], "new", *item[4:], prose(92, 30)])
+    found = decontamination.benchmark_overlaps(documents(spark, [text]), spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    assert [(r.start, r.words, r.agreed) for r in found.collect()] == [(30, 16, 15)]
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(300, 16)).round(1)
