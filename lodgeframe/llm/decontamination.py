@@ -19,8 +19,8 @@ from lodgeframe.llm.shingles import ODD, windows, word_hashes
 from lodgeframe.llm.storage import saved
 from lodgeframe.llm.tokens import blocks
 
-#: Positions that each seed selects; any stretch with up to two replaced words in twelve keeps one seed whole.
-SEEDS = ((0, 1, 2, 3, 4, 5), (0, 1, 4, 5, 8, 9), (0, 2, 3, 6, 7, 10), (0, 3, 5, 6, 10, 11))
+#: Positions that each seed selects. However words are replaced in a passage of ``LEAST_WORDS`` and ``SIMILARITY``, it keeps one seed whole.
+SEEDS = ((0, 1, 2, 3, 4, 5), (0, 1, 4, 5, 8, 9), (0, 2, 3, 6, 7, 10), (0, 3, 5, 6, 10, 11), (0, 1, 2, 3, 5, 7))
 #: Words that must agree, and their least share of the stretch from the first to the last of them.
 LEAST_WORDS = 13
 SIMILARITY = 0.8

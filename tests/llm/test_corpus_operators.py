@@ -1,5 +1,6 @@
 """The corpus operators against brute force and round trips, on texts made up for the tests."""
 
+import itertools
 import math
 import random
 import zlib
@@ -190,6 +191,15 @@ def test_short_benchmark_item_is_found_with_an_early_word_replaced(spark):
     assert [(r.start, r.words, r.agreed) for r in found.collect()] == [(30, 16, 15)]
 
 
+def test_every_passage_keeps_a_seed():
+    # A longer passage holds one of these: of two parts with 16 words or more, one is as similar as the whole.
+    for n in range(13, 32):
+        placed = [sum(1 << at + i for i in mask) for mask in decontamination.SEEDS for at in range(n - mask[-1])]
+        for replaced_words in itertools.combinations([1 << i for i in range(n)], min(n // 5, n - 13)):
+            gone = sum(replaced_words)
+            assert any(not gone & seed for seed in placed)
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(300, 16)).round(1)
