@@ -15,6 +15,7 @@ member is compared until one class is left.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -120,6 +121,11 @@ def aligned(masks: dict[int, int], n: int, other: list[int], band: int) -> int:
     return n - (rows & ((1 << n) - 1)).bit_count()
 
 
+def least_common(n: int, m: int) -> int:
+    """Shingles that texts of ``n`` and ``m`` have in common at least, if ``SIMILARITY`` of all their shingles are."""
+    return math.ceil(SIMILARITY * (n + m) / (1 + SIMILARITY) - 1e-9)
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The classes of pairs whose common share of shingles, aligned in order, is ``SIMILARITY`` or more."""
     hub, masks, n = None, {}, 0
@@ -133,9 +139,9 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for i, shingle in enumerate(own):
                     masks[shingle] |= 1 << i
             other = shingles(word_hashes([text])[0]).tolist()
-            least = SIMILARITY * (n + len(other)) / (1 + SIMILARITY)
+            least = least_common(n, len(other))
             close = min(n, len(other)) >= least and sum(x in masks for x in other) >= least
-            linked.append(close and aligned(masks, n, other, int(n + len(other) - 2 * least)) >= least - 1e-9)
+            linked.append(close and aligned(masks, n, other, n + len(other) - 2 * least) >= least)
         yield batch.select(["root", "hub_root"]).filter(pa.array(linked, pa.bool_()))
 
 

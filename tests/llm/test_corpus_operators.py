@@ -140,6 +140,17 @@ def test_near_duplicates_are_found_among_unlike_texts_that_quote_one_passage(spa
     assert got == {i: i % 40 for i in range(80)}
 
 
+def test_texts_with_exactly_the_least_similarity_are_near_duplicates(spark):
+    # 28 common shingles of 35: 28 in one text, 35 in the other.
+    base = prose(12, 39).split()
+    texts = [" ".join(base), " ".join(base[:32]), " ".join(base[:31])]
+    got = near_duplicates.near_duplicate_classes(documents(spark, texts[:2])).toPandas()["class_id"].tolist()
+    assert got == [0, 0]
+    got = near_duplicates.near_duplicate_classes(documents(spark, texts[::2])).toPandas()["class_id"].tolist()
+    assert sorted(got) == [0, 1]
+    assert all(near_duplicates.least_common(n, m) == -(-4 * (n + m) // 9) for n in range(1, 300) for m in range(n, 300))
+
+
 def test_banded_alignment_equals_the_full_table():
     draw = random.Random(4)
     for _ in range(50):
