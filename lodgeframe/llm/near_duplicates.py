@@ -42,7 +42,7 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
 
 
 def sketches_of(labelled: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """``SKETCHES`` hashes for each text; its labelled shingles begin at ``starts``, and it has two at least."""
+    """``SKETCHES`` hashes for each text; its labelled shingles begin at ``starts``. A single shingle is picked twice."""
     sizes = np.diff(np.append(starts, len(labelled)))
     out = np.empty((len(starts), SKETCHES), np.uint64)
     for i in range(SKETCHES):
@@ -59,10 +59,10 @@ def sketches_of(labelled: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def labelled_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all texts' shingles with their occurrence numbers, and which text each belongs to; texts without two have none."""
+    """Hashes of all texts' shingles with their occurrence numbers, and which text each belongs to."""
     hashes, sizes = word_hashes(texts)
     text = np.repeat(np.arange(len(sizes)), sizes)
-    whole = np.flatnonzero((text[: max(len(text) - WORDS + 1, 0)] == text[WORDS - 1 :]) & (sizes[text[WORDS - 1 :]] > WORDS))
+    whole = np.flatnonzero(text[: max(len(text) - WORDS + 1, 0)] == text[WORDS - 1 :])
     own, text = shingles(hashes)[whole], text[whole]
     order = np.lexsort((own, text))
     same = np.append(False, (own[order][1:] == own[order][:-1]) & (text[order][1:] == text[order][:-1]))[: len(order)]
@@ -176,7 +176,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
     Documents are linked if their texts are equal, or if they share 0.8 or more
     of their five-word shingles in the same order; words are compared in lower
-    case. Linked documents are in one class. Texts under six words are linked
+    case. Linked documents are in one class. Texts under five words are linked
     only if equal, and NULL counts as an empty text. Rows that repeat an id are
     documents of their own.
 

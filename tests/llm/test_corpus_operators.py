@@ -151,6 +151,12 @@ def test_texts_with_exactly_the_least_similarity_are_near_duplicates(spark):
     assert all(near_duplicates.least_common(n, m) == -(-4 * (n + m) // 9) for n in range(1, 300) for m in range(n, 300))
 
 
+def test_texts_of_one_shingle_are_near_duplicates_whatever_their_case(spark):
+    texts = ["One two three four five", "one  two three FOUR five", "one two three four six", "one two three four five six", "one two", "One two"]
+    got = near_duplicates.near_duplicate_classes(documents(spark, texts)).toPandas().set_index("doc_id")["class_id"].to_dict()
+    assert got == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4, 5: 5}
+
+
 def test_banded_alignment_equals_the_full_table():
     draw = random.Random(4)
     for _ in range(50):
