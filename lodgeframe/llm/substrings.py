@@ -1,141 +1,132 @@
-"""Removing passages that repeat across documents, by content-defined chunking.
-
-A gear hash rolls over the bytes of a text, and a word begins a new chunk where
-the hash of the eight bytes before it is small. The cuts depend on the text
-around them alone, so an insertion shifts no other chunk, and a passage is cut
-alike wherever it stands. A digest covers ``RUN`` chunks in a row. Digests that
-several documents share are kept in the first of them and cut from the others.
+"""Removing passages that repeat across documents.
+
+A passage repeats if every stretch of the least length in it does, so hashes of
+such stretches tell its ends to the word. Most stretches are unique, and a
+first pass spares them: a stretch is named by the smallest hash among its parts
+of half the length. Neighbours mostly have the same name, so there are few, and
+only stretches whose name occurs in several documents are hashed whole and
+compared. Those that several documents share stay in the first of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeframe.llm.shingles import ODD, mixed
+from lodgeframe.llm.shingles import ODD, mixed, windows
+from lodgeframe.llm.storage import saved
 from lodgeframe.llm.tokens import blocks, return_memory
 
-#: One word in so many begins a chunk, on average.
-WORDS_PER_CHUNK = 4
-#: Chunks under one digest: about a dozen words, which don't recur by chance.
-RUN = 3
 LEAST_WORDS = 50
 
-#: Bytes that decide on a cut.
-WINDOW = 8
 _GEAR = mixed(np.arange(1, 257, dtype=np.uint64))
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _POWERS = np.multiply.accumulate(np.full(1 << 16, 0x5851F42D4C957F2D, np.uint64))
+#: Type of what identifies and orders documents.
+_DOC = "struct<none:boolean,id:long,text:long>"
 
 
-@dataclass(frozen=True)
-class Chunks:
-    """Chunks of several texts in order: the text each belongs to, its first byte and word there, and its digest."""
+def _document() -> Column:
+    """Orders documents by doc_id, those without one last, and tells texts of the same doc_id apart."""
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("none"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
 
-    text: np.ndarray
-    byte: np.ndarray
-    word: np.ndarray
-    digest: np.ndarray
 
-    def runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Digests of ``RUN`` chunks of one text in a row, and the number of the first of them."""
-        n = max(len(self.text) - RUN + 1, 0)
-        total = np.zeros(n, np.uint64)
-        for i in range(RUN):
-            total = mixed(total * ODD + self.digest[i : i + n])
-        at = np.flatnonzero(self.text[:n] == self.text[RUN - 1 :][:n])
-        return total[at], at
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Places of the bytes that begin a word, if white space comes before the first."""
+    space = _SPACES[data]
+    return np.flatnonzero(~space & np.append(True, space[:-1])[: len(space)])
+
+
+def stretches(texts: list[str | None], least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every stretch of ``least_words`` in a text: the text's number, the stretch's first word there, its name and its hash."""
+    data = [t.encode() if t else b"" for t in texts]
+    sizes = np.fromiter((len(d) + 1 for d in data), np.int64, len(data))
+    joined = np.frombuffer(b" ".join(data), np.uint8)
+    begins = word_starts(joined)
+    if len(begins) < least_words:
+        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2
+    text = np.searchsorted(np.cumsum(sizes), begins, "right")
+    within = np.arange(begins[0], len(joined)) - np.repeat(begins, np.diff(np.append(begins, len(joined))))
+    values = np.where(_SPACES, np.uint64(0), _GEAR)[joined[begins[0] :]] * _POWERS[within & 0xFFFF]
+    words = mixed(np.add.reduceat(values, begins - begins[0]))
+
+    half = (least_words + 1) // 2
+    parts = windows(words, list(range(half)))
+    n = len(words) - least_words + 1
+    name, covered = parts, 1
+    while covered < least_words - half + 1:
+        step = min(covered, least_words - half + 1 - covered)
+        name = np.minimum(name[:-step], name[step:])
+        covered += step
+    whole = mixed(parts[:n] * ODD + parts[least_words - half :])
+    at = np.flatnonzero(text[:n] == text[least_words - 1 :])
+    return text[at], at - np.searchsorted(text, text[at]), name[at], whole[at]
+
+
+def _names(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in blocks(batches, most_bytes=1 << 20):
+        text, _, name, _ = stretches(batch.column("text").to_pylist(), least_words)
+        order = np.lexsort((name, text))
+        name, text = name[order], text[order]
+        new = np.append(True, (name[1:] != name[:-1]) | (text[1:] != text[:-1]))[: len(text)]
+        yield pa.RecordBatch.from_arrays([pa.array(name[new].view(np.int64)), batch.column("doc").take(pa.array(text[new]))], ["hash", "doc"])
 
 
-def chunks_of(texts: list[bytes]) -> Chunks:
-    """A text's first word begins a chunk, and so do words after a cut. White space is part of no digest."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    starts = np.cumsum(sizes) - sizes
-    space = _SPACES[data]
-    begins = ~space
-    begins[1:] &= space[:-1]
-    firsts = starts[sizes > 0]
-    begins[firsts] = ~space[firsts]
-    begins = np.flatnonzero(begins)
-    text = np.searchsorted(starts, begins, "right") - 1
-    offset = begins - starts[text]
-
-    rolled = _GEAR[data].astype(np.uint32)
-    for i in (1, 2, 4):  # each pass doubles the window
-        rolled[i:] += rolled[:-i] << np.uint32(4 * i)
-    cut = (mixed(rolled[begins - 1].astype(np.uint64)) % np.uint64(WORDS_PER_CHUNK) == 0) & (offset >= WINDOW)
-    first = np.diff(text, prepend=-1) > 0
-    cut |= first
-    at = np.flatnonzero(cut)
-    word = np.arange(len(begins)) - np.maximum.accumulate(np.where(first, np.arange(len(begins)), 0))
-    if not len(at):
-        return Chunks(*[np.empty(0, np.int64)] * 3, np.empty(0, np.uint64))
-    places = begins[at]
-    within = np.arange(places[0], len(data)) - np.repeat(places, np.diff(np.append(places, len(data))))
-    values = np.where(space, np.uint64(0), _GEAR[data])[places[0] :] * _POWERS[within & 0xFFFF]
-    return Chunks(text[at], offset[at], word[at], np.add.reduceat(values, places - places[0]))
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """Stretches whose name is one of ``hashes``."""
     for batch in blocks(batches, most_bytes=1 << 20):
-        chunks = chunks_of([t.encode() if t else b"" for t in batch.column("text").to_pylist()])
-        digests, at = chunks.runs()
-        text = chunks.text[at]
-        order = np.lexsort((digests, text))
-        digests, text = digests[order], text[order]
-        new = np.append(True, (digests[1:] != digests[:-1]) | (text[1:] != text[:-1]))[: len(text)]
-        yield pa.RecordBatch.from_arrays([pa.array(digests[new].view(np.int64)), batch.column("doc").take(pa.array(text[new]))], ["digest", "doc"])
+        text, word, name, whole = stretches(batch.column("text").to_pylist(), least_words)
+        shared = np.isin(name, batch.column("hashes").flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+        columns = [pa.array(whole[shared].view(np.int64)), batch.column("doc").take(pa.array(text[shared])), pa.array(word[shared].astype(np.int32))]
+        yield pa.RecordBatch.from_arrays(columns, ["hash", "doc", "word"])
 
 
-def repeated_spans(text: str, digests: np.ndarray, least_words: int) -> list[tuple[int, int]]:
-    """Byte spans of ``text`` that the ``digests`` cover, if they may hold a passage of ``least_words``.
+def _shared(rows: DataFrame) -> DataFrame:
+    """``rows`` whose hash several documents have, with the ``first`` of these."""
+    shared = rows.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return rows.join(shared.select("hash", "first"), "hash")
 
-    A passage may reach into the chunks on both sides of a covered span, so
-    these count towards its length, though they stay. At least half of it is covered.
-    """
+
+def spans_of(text: str, words: np.ndarray, least_words: int) -> list[tuple[int, int]]:
+    """Byte spans that stretches of ``least_words`` cover which begin at ``words``, with the white space after them."""
     data = text.encode()
-    chunks = chunks_of([data])
-    own, at = chunks.runs()
-    spans: list[list[int]] = []  # numbers of chunks
-    for i in at[np.isin(own, digests)].tolist():
-        if spans and i <= spans[-1][1]:
-            spans[-1][1] = i + RUN
-        else:
-            spans.append([i, i + RUN])
-    byte, word = np.append(chunks.byte, len(data)), np.append(chunks.word, len(data.split()))
-    reach = lambda a, b: word[min(b + 1, len(word) - 1)] - word[max(a - 1, 0)]
-    return [(int(byte[a]), int(byte[b])) for a, b in spans if reach(a, b) >= least_words and 2 * (word[b] - word[a]) >= least_words]
+    byte = np.append(word_starts(np.frombuffer(data, np.uint8)), len(data))
+    words = np.sort(words)
+    new = np.flatnonzero(np.diff(words) > least_words) + 1
+    firsts, lasts = words[np.append(0, new)], words[np.append(new, len(words)) - 1]
+    return list(zip(byte[firsts].tolist(), byte[lasts + least_words].tolist()))
 
 
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``documents`` with the column ``spans``: what repeats an earlier document, as byte offsets (start, end).
 
-    A passage stays in the document with the smallest doc_id that has it. It is
-    found if it has ``least_words`` or more, but for a few words at its ends.
-    Repeats within a document are left alone; rows that share a doc_id count as
-    one document, and so do rows without one, which come last. Texts that are
-    NULL, empty or shorter have no spans. A column named ``spans`` is replaced.
+    A passage has ``least_words`` or more, whatever white space is between
+    them, and stays in the document with the smallest doc_id that has it.
+    Documents without a doc_id come last. Repeats within a document are left
+    alone; rows with equal doc_id and text count as one document. Texts that
+    are NULL, empty or shorter have no spans. A column named ``spans`` is replaced.
     """
-    keyed = documents.drop("spans").withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
-    runs = keyed.select(F.col("_doc").alias("doc"), "text").mapInArrow(_runs, "digest long, doc long")
-    shared = runs.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    later = runs.join(shared.select("digest", "first"), "digest").where("doc > first")
-    marks = later.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("digest").alias("_digests"))
+    keyed = documents.drop("spans").withColumn("_doc", _document())
+    texts = keyed.select(F.col("_doc").alias("doc"), "text")
+    names = texts.mapInArrow(lambda b: _names(b, least_words), f"hash long, doc {_DOC}")
+    hashes = _shared(names).groupBy("doc").agg(F.collect_set("hash").alias("hashes"))
+    candidates = texts.join(hashes, "doc").mapInArrow(lambda b: _candidates(b, least_words), f"hash long, doc {_DOC}, word int")
+    later = _shared(saved(candidates, "stretches")).where("doc > first")
+    marks = later.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("word").alias("_words"))
 
     @F.pandas_udf("array<struct<start:long,end:long>>")
-    def spans(text: pd.Series, digests: pd.Series) -> pd.Series:
-        found = [repeated_spans(t, np.asarray(d, np.int64).view(np.uint64), least_words) if t and d is not None else [] for t, d in zip(text, digests)]
+    def spans(text: pd.Series, words: pd.Series) -> pd.Series:
+        found = [spans_of(t, np.asarray(w, np.int64), least_words) if t and w is not None else [] for t, w in zip(text, words)]
         return_memory()
         return pd.Series([[{"start": a, "end": b} for a, b in f] for f in found])
 
-    marked = keyed.join(marks, "_doc", "left").withColumn("spans", spans("text", "_digests"))
+    marked = keyed.join(marks, "_doc", "left").withColumn("spans", spans("text", "_words"))
     return marked.select(*[c for c in documents.columns if c != "spans"], "spans")
 
 

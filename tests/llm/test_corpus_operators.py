@@ -189,6 +189,17 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(documents(spark, texts), benchmark).collect()) == [1, 3, 4, 5]
 
 
+def test_repeated_passages_are_cut_to_the_word(spark):
+    line = prose(20, 8)
+    passages = [prose(400 + i, 50 + i % 6) for i in range(60)] + [" ".join([line] * 7), prose(21, 49)]
+    texts = [f"{prose(500 + i, 20)} {p} {prose(600 + i, 20)}" for i, p in enumerate(passages)]
+    texts += [f"{prose(700 + i, 20)} {p} {prose(800 + i, 20)}" for i, p in enumerate(passages)]
+    got = {r.doc_id: r.text for r in substrings.without_repeated_passages(documents(spark, texts)).collect()}
+    n = len(passages)
+    assert all(got[i] == texts[i] for i in [*range(n), 2 * n - 1])
+    assert all(got[n + i] == f"{prose(700 + i, 20)} {prose(800 + i, 20)}" for i in range(n - 1))
+
+
 def test_overlap_equals_enumeration_of_all_stretches():
     draw = np.random.default_rng(8)
     for _ in range(300):
