@@ -200,6 +200,13 @@ def test_repeated_passages_are_cut_to_the_word(spark):
     assert all(got[n + i] == f"{prose(700 + i, 20)} {prose(800 + i, 20)}" for i in range(n - 1))
 
 
+def test_repeated_passages_are_found_among_rows_without_an_id_of_their_own(spark):
+    passage = prose(22, 60)
+    texts = [f"{prose(900 + i, 20)} {passage}" for i in range(6)]
+    kept = substrings.without_repeated_passages(documents(spark, texts, [None, None, None, 5, 5, 5]))
+    assert sum(passage in r.text for r in kept.collect()) == 1
+
+
 def test_overlap_equals_enumeration_of_all_stretches():
     draw = np.random.default_rng(8)
     for _ in range(300):
