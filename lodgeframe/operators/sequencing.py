@@ -7,6 +7,7 @@ are monotone in the sort order, work inside each bucket, and add per-bucket
 offsets computed from a small aggregated table:
 
 * :func:`positions` - 1-based row numbers in a global or per-group order
+* :func:`row_numbers` - the same for a whole table, by a range-partitioned sort
 * :func:`running_total` - cumulative sums in a per-group order
 
 Both are exact: buckets only decide where rows are processed, never which
@@ -49,42 +50,50 @@ def positions(
     return out.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long")).drop(_BUCKET, _OFFSET, _LOCAL)
 
 
-def sorted_positions(
-    df: DataFrame,
-    order: Sequence[Column],
-    name: str = "position",
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Add ``name`` = 1-based row number in ``order`` (unique within a group), per ``partition_by`` group.
+def row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
+    """Add bigint ``name`` = 1-based row number of the whole table in ``order``, with no window over unaggregated rows.
 
     The rows are range-partitioned and sorted on the whole order, so even a
     single timestamp or day shared by a third of the rows is spread over many
     sorted partitions. Inside a sorted partition ``monotonically_increasing_id``
     counts rows; the per-partition row counts (one row per partition, so the
     table is bounded by the shuffle partition count and safe to broadcast)
-    give each partition's offset. Groups subtract the global position of
-    their first row.
+    give each partition's offset.
 
     The sorted, numbered rows are checkpointed before they are counted: the
     numbering depends on how the sort partitioned the rows, so both the counts
     and the rows must come from one run of the sort, also when tasks are
-    retried. Use it on selections (a day, a guest, a status), not whole feeds.
+    retried. Select the columns that the order and the result need first.
     """
-    part = [F.col(c).asc_nulls_first() for c in partition_by]
-    ranked = df.orderBy(*part, *order).withColumn("_mid", F.monotonically_increasing_id())
-    ranked = ranked.checkpoint(eager=True)
+    ranked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     ranked = ranked.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )
     sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = ranked.join(F.broadcast(offsets), "_pid").withColumn("_global", F.col("_offset") + F.col("_local") + 1)
+    out = ranked.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_offset") + F.col("_local") + 1)
+    return out.drop("_mid", "_pid", "_local", "_offset")
+
+
+def sorted_positions(
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str = "position",
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``name`` = 1-based row number in ``order`` (unique within a group), per ``partition_by`` group.
+
+    Rows are numbered by :func:`row_numbers`; groups subtract the number of
+    their first row. Use it on selections (a day, a guest, a status), not
+    whole feeds.
+    """
+    out = row_numbers(df, [*[F.col(c).asc_nulls_first() for c in partition_by], *order], "_global")
     if partition_by:
         first = out.groupBy(*partition_by).agg(F.min("_global").alias("_first"))
         out = out.join(first, list(partition_by), "inner").withColumn("_global", F.col("_global") - F.col("_first") + 1)
         out = out.drop("_first")
-    return out.withColumn(name, F.col("_global").cast("int")).drop("_mid", "_pid", "_local", "_offset", "_global")
+    return out.withColumn(name, F.col("_global").cast("int")).drop("_global")
 
 
 def running_total(
