@@ -6,10 +6,12 @@ the whole table. Vocabulary files are read from the folder in ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeframe.llm import decontamination, near_duplicates, neighbours, packing, quality, sharding, substrings, token_counts, token_files, toxicity
+from lodgeframe.llm import alignment, decontamination, languages, merkle, near_duplicates, neighbours, packing, quality, sharding, substrings, token_counts, token_files, toxicity
 from lodgeframe.llm.storage import read_table
 from lodgeframe.llm.tokens import tokenizer_file
 from lodgeframe.llm.training import labelled_sample
@@ -85,3 +87,26 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fitted(labelled_sample(documents, read_table(spark, data_dir, "labels"), "toxic", ~held_out, toxicity.TRAINING_ROWS))
     found = toxicity.scored(documents.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens, groups and links of every document under a byte-level and a sentencepiece vocabulary."""
+    return alignment.token_alignment(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def proved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents by source, tried on copies of which a fifth lost their capital letters."""
+    def digest(text: Column) -> Column:
+        return merkle.leaf_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    received = F.when(tampered, digest(lowered)).otherwise(digest(F.col("text")))
+    return merkle.proved_records(read_table(spark, data_dir, "documents"), "doc_id", F.col("source"), digest(F.col("text")), received)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the known ones."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _remainder(4) == 2
+    found = languages.identified(documents, languages.fitted(documents, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
