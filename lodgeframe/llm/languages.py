@@ -24,6 +24,8 @@ from lodgeframe.llm.tokens import blocks
 
 #: Rows of each language that the model is fitted on, at most. They are drawn by a hash of doc_id.
 ROWS_PER_LANGUAGE = 2_000
+#: Languages that the model can tell apart, the most frequent ones.
+MOST_LANGUAGES = 200
 #: One row in this many sets the temperature instead.
 CALIBRATED = 5
 PASSES = 3
@@ -155,7 +157,7 @@ class LanguageModel:
 
 
 def fitted(documents: DataFrame, learn: Column) -> LanguageModel:
-    """A model of every ``lang`` among the documents for which ``learn`` holds.
+    """A model of the values of ``lang`` among the documents for which ``learn`` holds.
 
     N-gram weights come from all of these documents. Rows without a text or a
     language teach nothing; without any others the model knows no language.
@@ -163,6 +165,7 @@ def fitted(documents: DataFrame, learn: Column) -> LanguageModel:
     usable = documents.where(learn).where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     rarity = inverse_frequencies(usable.select("text"))
     known = usable.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_rows"))
+    known = F.broadcast(known.orderBy(F.desc("_rows"), "_lang").limit(MOST_LANGUAGES))  # so texts aren't shuffled by language
     place = F.xxhash64("doc_id", F.lit("language"))
     share = F.pmod(place, F.lit(1 << 20)) / F.lit(float(1 << 20))
     drawn = usable.join(known, F.col("lang") == F.col("_lang")).where(share * F.col("_rows") < ROWS_PER_LANGUAGE)
