@@ -16,9 +16,11 @@ from lodgeframe.functions.text import col_of
 
 # A whole value that is one text timestamp, white space around it allowed: a date
 # with '-' or '/' used consistently, then an optional ' ' or 'T' time with an
-# optional fraction of a second.
+# optional fraction of a second. Some exports write a second fraction after the
+# first; it means nothing and is left out of the value.
 _PADDED_TIMESTAMP = (
-    r"(?U)^\s*([0-9]{4}([-/])[0-9]{2}\2[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?)?)\s*$"
+    r"(?U)^\s*([0-9]{4}([-/])[0-9]{2}\2[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?)?)"
+    r"(?:(?<=\.[0-9]{1,9})\.[0-9]{1,9})?\s*$"
 )
 
 
@@ -57,7 +59,7 @@ def parse_text_timestamp(c: Column | str) -> Column:
     """Wall-clock timestamp from trimmed text.
 
     Accepted: ``YYYY-MM-DD HH:MM:SS``, ``YYYY-MM-DDTHH:MM:SS``, either with a
-    fraction of a second, and a bare date meaning midnight; ``/`` may stand for
+    fraction of a second (a second fraction after it is ignored), and a bare date meaning midnight; ``/`` may stand for
     ``-`` in the date. Everything else, empty text and NULL give NULL.
     """
     t = F.regexp_extract(col_of(c), _PADDED_TIMESTAMP, 1)

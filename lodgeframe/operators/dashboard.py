@@ -261,14 +261,13 @@ def full_report(
         .crossJoin(as_array(reports.room_price_bands(rooms), "price_bands", "price_range"))
         .crossJoin(as_struct(occ, "occupancy"))
     )
+    every_day = cube.groupBy("day").agg(F.sum("total").alias("revenue"))
     revenue = as_struct(sec["totals"], "totals").crossJoin(as_array(sec["daily"], "daily", "date"))
     charts = (
         _series("employee_dept", by_dept, F.col("department_name"), F.col("count"), [F.desc("value")])
         .unionByName(_series("order_status", sec["by_status"], F.col("order_status"), F.col("count"), []))
         .unionByName(_series("room_type", room_types, F.col("room_type"), F.col("count"), [F.desc("value")]))
-        .unionByName(
-            _series("revenue_trend", sec["daily"], F.date_format("date", "yyyy-MM-dd"), F.col("daily_revenue"), [])
-        )
+        .unionByName(_series("revenue_trend", every_day, F.date_format("day", "yyyy-MM-dd"), F.col("revenue"), []))
     )
     return (
         as_struct(dash, "dashboard")

@@ -475,9 +475,8 @@ def overlapping_pairs(probes: DataFrame, stays: DataFrame) -> DataFrame:
 
 
 def blocking_stays(bookings: DataFrame) -> DataFrame:
-    """Stays that block their room: any order status other than cancelled or completed, NULL included."""
-    blocking = ~F.coalesce(F.col("order_status").isin(list(NON_BLOCKING_STATES)), F.lit(False))
-    return bookings.where(blocking).select(
+    """Stays that block their room: any order status other than cancelled or completed; a missing status doesn't block."""
+    return bookings.where(~F.col("order_status").isin(list(NON_BLOCKING_STATES))).select(
         "order_id",
         "room_number",
         parse_text_date("check_in_date").alias("s_in"),

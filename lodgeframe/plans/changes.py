@@ -199,7 +199,7 @@ WITH r AS (SELECT q.*, {sql_date("q.check_in_date")} AS pi, {sql_date("q.check_o
                   rm.room_number IS NOT NULL AS known, rm.status AS rstatus, rm.price AS rprice
            FROM booking_requests q LEFT JOIN rooms rm ON rm.room_number = q.room_number),
 s AS (SELECT room_number, {sql_date("check_in_date")} AS si, {sql_date("check_out_date")} AS so FROM bookings
-      WHERE order_status IS NULL OR order_status NOT IN ('已取消', '已完成')),
+      WHERE order_status NOT IN ('已取消', '已完成')),
 cl AS (SELECT DISTINCT r.request_id FROM r JOIN s ON s.room_number = r.room_number AND s.so > r.pi AND s.si < r.po),
 x AS (SELECT r.*, CASE
         WHEN customer_id IS NULL OR room_number IS NULL OR check_in_date IS NULL OR check_out_date IS NULL THEN 'missing_field'

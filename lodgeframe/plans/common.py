@@ -81,11 +81,12 @@ def sql_date(x: str) -> str:
 
 def sql_timestamp(x: str) -> str:
     t = sql_utrim(x)
-    time = "([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?)?"
+    time = "([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9}){0,2})?"
+    once = f"regexp_replace({t}, '([.][0-9]+)[.][0-9]+$', '\\1')"
     pattern = f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{time}|[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}{time}"
     return (
         f"(CASE WHEN regexp_full_match({t}, '{pattern}') "
-        f"THEN TRY_CAST(replace(replace({t}, '/', '-'), 'T', ' ') AS TIMESTAMP) END)"
+        f"THEN TRY_CAST(replace(replace({once}, '/', '-'), 'T', ' ') AS TIMESTAMP) END)"
     )
 
 

@@ -338,7 +338,7 @@ WITH p AS (SELECT request_id, room_number, {sql_date("check_in_date")} AS pi, {s
            FROM booking_requests),
 p2 AS (SELECT * FROM p WHERE room_number IS NOT NULL AND pi IS NOT NULL AND po IS NOT NULL),
 s AS (SELECT order_id, room_number, {sql_date("check_in_date")} AS si, {sql_date("check_out_date")} AS so
-      FROM bookings WHERE order_status IS NULL OR order_status NOT IN ('已取消', '已完成')),
+      FROM bookings WHERE order_status NOT IN ('已取消', '已完成')),
 c AS (SELECT p2.request_id, count(*) AS conflicts, string_agg(s.order_id, ',' ORDER BY s.order_id) AS ids
       FROM p2 JOIN s ON s.room_number = p2.room_number AND s.so > p2.pi AND s.si < p2.po GROUP BY p2.request_id),
 j AS (SELECT p2.request_id, r.room_number IS NOT NULL AS known, r.status, coalesce(c.conflicts, 0) AS conflicts,

@@ -45,7 +45,10 @@ def test_parse_text_timestamp(spark):
         ("2023-01-16T18:19:04.000123", dt.datetime(2023, 1, 16, 18, 19, 4, 123)),
         ("2022-12-07", dt.datetime(2022, 12, 7)),
         (" 2022/12/07 ", dt.datetime(2022, 12, 7)),
-        ("2022-11-29T11:03:34.000000.000000", None),
+        ("2022-11-29T11:03:34.250000.000000", dt.datetime(2022, 11, 29, 11, 3, 34, 250000)),
+        ("2022-11-29 11:03:34.5.25 ", dt.datetime(2022, 11, 29, 11, 3, 34, 500000)),
+        ("2022-11-29T11:03:34.1.2.3", None),
+        ("2022-11-29.5", None),
         ("2024-02-30 10:00:00", None),
         ("待补录", None),
         ("", None),

@@ -81,3 +81,16 @@ def test_match_count_equals_search_rows(spark, data_root):
     for filters in cases:
         rows = filter_bookings(c.bookings, c.customers, c.rooms, c.employees, **filters).count()
         assert count_matches(c.bookings, c.customers, **filters).collect()[0].total == rows
+
+
+def test_stays_without_a_status_do_not_block(spark):
+    from lodgeframe.operators.lookups import room_availability
+
+    states = {"1": None, "2": "异常", "3": "已取消", "4": "已完成", "5": "预定中"}
+    rooms = spark.createDataFrame([(r, "空闲") for r in states], "room_number string, status string")
+    stays = [(f"B{r}", r, "2024-12-20", "2024-12-22", s) for r, s in states.items()]
+    bookings = spark.createDataFrame(stays, "order_id string, room_number string, check_in_date string, check_out_date string, order_status string")
+    asked = [(int(r), r, dt.date(2024, 12, 21), dt.date(2024, 12, 23)) for r in states]
+    probes = spark.createDataFrame(asked, "request_id bigint, room_number string, p_in date, p_out date")
+    free = {r.request_id: r.available for r in room_availability(probes, rooms, bookings).collect()}
+    assert free == {1: True, 2: False, 3: True, 4: True, 5: False}
