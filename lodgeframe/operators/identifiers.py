@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeframe.functions import as_date, format_serial_id, serial_of
-from lodgeframe.operators.sequencing import id_bucket, positions, sorted_positions
+from lodgeframe.operators.sequencing import id_bucket, positions, row_numbers, sorted_positions
 
 
 def highest_serials(existing_ids: DataFrame, id_col: str, prefix_len: int, prefixes: list[str] | None = None) -> DataFrame:
@@ -97,10 +97,8 @@ def employee_ids(hires: DataFrame, employees: DataFrame, year: Column, order_col
 
 
 def dense_ids(df: DataFrame, id_col: str, out: str = "new_id") -> DataFrame:
-    """Dense 1..N renumbering in ``id_col`` order, numbered per id range and offset by the earlier ranges."""
-    return positions(df, [F.col(id_col).asc()], id_bucket(F.col(id_col)), name=out).withColumn(
-        out, F.col(out).cast("bigint")
-    )
+    """Dense 1..N renumbering in ``id_col`` order, however sparse the ids are."""
+    return row_numbers(df, [F.col(id_col).asc()], out)
 
 
 def compact_customer_ids(customers: DataFrame) -> DataFrame:

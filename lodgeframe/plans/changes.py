@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgeframe.operators import changes as ops
 from lodgeframe.operators import identifiers, roomstate
-from lodgeframe.plans.common import AS_OF, NOW, run_folder, write_parquet
+from lodgeframe.plans.common import AS_OF, NOW, run_folder, write_outcomes, write_parquet
 from lodgeframe.sources.tables import Catalog
 
 
@@ -23,7 +23,7 @@ def admit_bookings(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str
     c = Catalog(spark, data_dir)
     folder = run_folder(spark, "admit_bookings", out_dir)
     requests, bookings, rooms = c.booking_requests, c.bookings, c.rooms
-    outcomes = write_parquet(ops.admit_bookings(requests, bookings, rooms, as_of), f"{folder}/outcomes")
+    outcomes = write_outcomes(ops.admit_bookings(requests, bookings, rooms, as_of), folder)
     new = ops.admitted_bookings(outcomes, requests)
     write_parquet(bookings.unionByName(new), f"{folder}/bookings")
     write_parquet(ops.rooms_marked_booked(rooms, outcomes, requests), f"{folder}/rooms")
@@ -73,7 +73,7 @@ def apply_payments(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Apply the payment batch in arrival order and write bookings with their final paid totals."""
     c = Catalog(spark, data_dir)
     folder = run_folder(spark, "apply_payments", out_dir)
-    outcomes = write_parquet(ops.apply_payments(c.payments, c.bookings), f"{folder}/outcomes")
+    outcomes = write_outcomes(ops.apply_payments(c.payments, c.bookings), folder)
     write_parquet(ops.bookings_after_payments(c.bookings, outcomes), f"{folder}/bookings")
     return outcomes
 
@@ -100,7 +100,7 @@ def replay_room_actions(spark: SparkSession, data_dir: str, out_dir: str | None
     c = Catalog(spark, data_dir)
     folder = run_folder(spark, "replay_room_actions", out_dir)
     distinct = c.room_actions.distinct()
-    outcomes = write_parquet(roomstate.replay(distinct, c.rooms), f"{folder}/outcomes")
+    outcomes = write_outcomes(roomstate.replay(distinct, c.rooms), folder)
     final = roomstate.final_statuses(c.rooms, outcomes).drop("actions_applied")
     write_parquet(final, f"{folder}/rooms")
     return outcomes
@@ -110,7 +110,7 @@ def register_guests(spark: SparkSession, data_dir: str, now=NOW, out_dir: str |
     """Register the guest signup batch and append accepted guests to customers."""
     c = Catalog(spark, data_dir)
     folder = run_folder(spark, "register_guests", out_dir)
-    outcomes = write_parquet(ops.register_guests(c.guest_signups, c.customers), f"{folder}/outcomes")
+    outcomes = write_outcomes(ops.register_guests(c.guest_signups, c.customers), folder)
     write_parquet(ops.customers_with_registered(c.customers, outcomes, now), f"{folder}/customers")
     return outcomes
 
@@ -123,7 +123,7 @@ def patch_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     c = Catalog(spark, data_dir)
     folder = run_folder(spark, "patch_bookings", out_dir)
     patches = c.booking_changes.where(F.col("op") == "update")
-    outcomes = write_parquet(ops.patch_outcomes(patches, c.bookings), f"{folder}/outcomes")
+    outcomes = write_outcomes(ops.patch_outcomes(patches, c.bookings), folder)
     accepted = patches.join(outcomes.where("accepted").select("change_id"), "change_id", "left_semi")
     merged = ops.merged_patches(accepted)
     snapshot = write_parquet(ops.patched_bookings(c.bookings, merged), f"{folder}/bookings")
@@ -152,7 +152,7 @@ def apply_booking_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Merge the booking change feed (updates and deletes in change_id order) into a new bookings snapshot."""
     c = Catalog(spark, data_dir)
     folder = run_folder(spark, "apply_booking_changes", out_dir)
-    outcomes = write_parquet(ops.change_outcomes(c.booking_changes, c.bookings), f"{folder}/outcomes")
+    outcomes = write_outcomes(ops.change_outcomes(c.booking_changes, c.bookings), folder)
     return write_parquet(ops.bookings_after_changes(c.bookings, c.booking_changes, outcomes), f"{folder}/bookings")
 
 
@@ -177,7 +177,7 @@ def delete_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     c = Catalog(spark, data_dir)
     folder = run_folder(spark, "delete_bookings", out_dir)
     requests = c.booking_changes.where(F.col("op") == "delete").select("change_id", "order_id")
-    outcomes = write_parquet(ops.delete_outcomes(requests, c.bookings), f"{folder}/outcomes")
+    outcomes = write_outcomes(ops.delete_outcomes(requests, c.bookings), folder)
     deleted = outcomes.where("accepted").select("order_id")
     write_parquet(c.bookings.join(deleted, "order_id", "left_anti"), f"{folder}/bookings")
     return outcomes

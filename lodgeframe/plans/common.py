@@ -9,9 +9,13 @@ rows read back from storage, which also cuts the lineage for later stages.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
 
 # Default business day of the jobs: the day the booking request batch arrives.
 AS_OF = _dt.date(2024, 12, 20)
@@ -53,6 +57,21 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_outcomes(outcomes: DataFrame, folder: str) -> DataFrame:
+    """Write one outcome row per request to ``<folder>/outcomes`` and the numbers of requests and applied ones to ``<folder>/report``.
+
+    The numbers are observed while the outcomes are written, so no row is read twice.
+    """
+    seen = Observation("applied")
+    counted = outcomes.observe(seen, F.count(F.lit(1)).alias("requests"), F.count_if(F.col("accepted")).alias("applied"))
+    written = write_parquet(counted, f"{folder}/outcomes")
+    numbers = seen.get
+    log.info("%s: %d of %d requests applied", folder, numbers["applied"], numbers["requests"])
+    report = outcomes.sparkSession.range(1).select(*[F.lit(numbers[n]).cast("bigint").alias(n) for n in ("requests", "applied")])
+    report.coalesce(1).write.mode("errorifexists").json(f"{folder}/report")
+    return written
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; lineage is cut there with ``DataFrame.checkpoint``."""
     checkpoint = spark.sparkContext.getCheckpointDir()

@@ -74,6 +74,20 @@ SCHEMAS: dict[str, StructType] = {
         f"logged_at {_TS}, username string, role string, department_name string, page string, status_code int"
     ),
     "forecasts": _schema(f"forecast_id bigint, city string, fetched_at {_TS}, payload string"),
+    "room_changes": _schema(
+        "change_id bigint, op string, room_number string, room_type string, has_window int, capacity int, area int, "
+        f"price {_MONEY}, description string, changed_at {_TS}"
+    ),
+    "staff_changes": _schema(
+        "change_id bigint, op string, employee_id string, employee_name string, gender string, phone string, email string, "
+        f"department_id string, position_name string, hire_date string, status string, salary {_MONEY}, username string, changed_at {_TS}"
+    ),
+    "guest_changes": _schema(f"change_id bigint, customer_id bigint, op string, name string, phone string, id_card string, changed_at {_TS}"),
+    "offline_bookings": _schema(
+        "record_id bigint, op string, order_id string, customer_id bigint, room_number string, employee_id string, "
+        f"check_in_date string, check_out_date string, days int, total_amount {_MONEY}, paid_amount {_MONEY}, "
+        f"payment_status string, order_status string, special_requests string, created_at {_TS}, updated_at {_TS}"
+    ),
     "documents": _schema("doc_id bigint, text string, lang string, source string, n_chars int"),
 }
 
