@@ -44,3 +44,28 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+
+
+def merged_guests(customers: DataFrame, groups: DataFrame) -> DataFrame:
+    """One record per person: ``id, name, phones, id_cards, records``; the record with the smallest id is kept.
+
+    ``groups`` comes from :func:`duplicate_groups`. Records that share nothing
+    with another make a person each without being grouped.
+    """
+    tagged = customers.join(groups.select(F.col("id").alias("_id"), "group_id"), F.col("id") == F.col("_id"), "left")
+    single = tagged.where("group_id IS NULL").select(
+        "id", "name", *[F.array_compact(F.array(clean_text(c))).alias(f"{c}s") for c in ("phone", "id_card")], F.lit(1).cast("bigint").alias("records")
+    )
+    several = tagged.where("group_id IS NOT NULL").groupBy(F.col("group_id").alias("id")).agg(
+        F.min_by("name", "id").alias("name"),
+        *[F.sort_array(F.collect_set(clean_text(c))).alias(f"{c}s") for c in ("phone", "id_card")],
+        F.count(F.lit(1)).alias("records"),
+    )
+    return single.unionByName(several)
+
+
+def bookings_of_kept(bookings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Bookings of dropped records moved to the record that is kept; all others stay as they are."""
+    moved = groups.where("id <> group_id").select(F.col("id").alias("_id"), "group_id")
+    j = bookings.join(moved, F.col("customer_id") == F.col("_id"), "left")
+    return j.select(*[F.coalesce("group_id", "customer_id").alias(c) if c == "customer_id" else F.col(c) for c in bookings.columns])

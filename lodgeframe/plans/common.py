@@ -51,25 +51,28 @@ def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return f"{output_root(spark, out_dir)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a new Parquet folder and return it read back from storage."""
-    df.write.mode("errorifexists").parquet(path)
+def write_parquet(df: DataFrame, path: str, **numbers: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder and return it read back from storage.
+
+    ``numbers`` are aggregates to report about the rows, such as
+    ``changed="count_if(changed)"``. They are observed while the rows are
+    written, so nothing is read twice, then logged and put beside the folder as
+    ``<path>_report``.
+    """
+    seen = Observation() if numbers else None
+    counted = df.observe(seen, *[F.expr(n).cast("bigint").alias(name) for name, n in numbers.items()]) if seen else df
+    counted.write.mode("errorifexists").parquet(path)
+    if seen:
+        found = seen.get
+        log.info("%s: %s", path, found)
+        report = df.sparkSession.range(1).select(*[F.lit(found[n]).cast("bigint").alias(n) for n in numbers])
+        report.coalesce(1).write.mode("errorifexists").json(f"{path}_report")
     return df.sparkSession.read.parquet(path)
 
 
 def write_outcomes(outcomes: DataFrame, folder: str) -> DataFrame:
-    """Write one outcome row per request to ``<folder>/outcomes`` and the numbers of requests and applied ones to ``<folder>/report``.
-
-    The numbers are observed while the outcomes are written, so no row is read twice.
-    """
-    seen = Observation("applied")
-    counted = outcomes.observe(seen, F.count(F.lit(1)).alias("requests"), F.count_if(F.col("accepted")).alias("applied"))
-    written = write_parquet(counted, f"{folder}/outcomes")
-    numbers = seen.get
-    log.info("%s: %d of %d requests applied", folder, numbers["applied"], numbers["requests"])
-    report = outcomes.sparkSession.range(1).select(*[F.lit(numbers[n]).cast("bigint").alias(n) for n in ("requests", "applied")])
-    report.coalesce(1).write.mode("errorifexists").json(f"{folder}/report")
-    return written
+    """Write one outcome row per request to ``<folder>/outcomes`` and report how many requests there were and how many applied."""
+    return write_parquet(outcomes, f"{folder}/outcomes", requests="count(*)", applied="count_if(accepted)")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

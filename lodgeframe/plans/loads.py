@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lodgeframe.functions import parse_text_date, parse_text_timestamp
 from lodgeframe.plans.common import run_folder, sql_date, sql_timestamp, write_parquet
-from lodgeframe.sources.schemas import BOOKING_COLUMNS
+from lodgeframe.sources.schemas import BOOKING_COLUMNS, SCHEMAS
 from lodgeframe.sources.tables import Catalog
+from lodgeframe.sources.text import read_csv, read_json
 
 
 def load_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,3 +95,9 @@ def load_rooms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 LOAD_ROOMS_SQL = "SELECT * FROM rooms"
+
+
+def import_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings delivered as text: ``bookings.csv`` and ``bookings.json`` in ``data_dir``, combined in the declared schema."""
+    folder, schema = data_dir.rstrip("/"), SCHEMAS["bookings"]
+    return read_csv(spark, f"{folder}/bookings.csv", schema).unionByName(read_json(spark, f"{folder}/bookings.json", schema))

@@ -128,7 +128,7 @@ def written(spark, folder, job, name):
     import glob
 
     (run,) = glob.glob(f"{folder}/{job}/*")
-    return spark.read.json(f"{run}/{name}") if name == "report" else spark.read.parquet(f"{run}/{name}")
+    return spark.read.json(f"{run}/{name}") if name == "outcomes_report" else spark.read.parquet(f"{run}/{name}")
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
@@ -139,7 +139,7 @@ def test_room_changes_on_data(spark, data_root, scratch_dir, folder):
     assert got.columns == [f.name for f in SCHEMAS["rooms"]]
     assert bag(got.collect()) == bag([[r[c] for c in got.columns] for r in rooms.values()])
     assert verdicts(written(spark, scratch_dir, "apply_room_changes", "outcomes")) == accepted
-    assert tuple(written(spark, scratch_dir, "apply_room_changes", "report").select("requests", "applied").first()) == (len(accepted), sum(accepted.values()))
+    assert tuple(written(spark, scratch_dir, "apply_room_changes", "outcomes_report").select("requests", "applied").first()) == (len(accepted), sum(accepted.values()))
 
 
 def test_one_busy_room_is_split_over_buckets(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lodgeframe.plans import changes, dashboard, features, loads, lookups, reports
+from lodgeframe.plans import changes, dashboard, features, loads, lookups, reports, stays
 from lodgeframe.streaming import jobs as streams
 from tests.conftest import duck_over
 from tests.helpers import bag
@@ -72,6 +72,15 @@ PAIRS = [
     (features.build_manifest, features.BUILD_MANIFEST_SQL),
     (dashboard.dashboard_summary, dashboard.DASHBOARD_SUMMARY_SQL),
     (dashboard.chart_series, dashboard.CHART_SERIES_SQL),
+    (stays.room_vacancies, stays.ROOM_VACANCIES_SQL),
+    (stays.double_bookings, stays.DOUBLE_BOOKINGS_SQL),
+    (stays.room_performance, stays.ROOM_PERFORMANCE_SQL),
+    (stays.correct_room_status, stays.CORRECT_ROOM_STATUS_SQL),
+    (stays.refunds_due, stays.REFUNDS_DUE_SQL),
+    (stays.booking_history, stays.BOOKING_HISTORY_SQL),
+    (stays.guest_stay_history, stays.GUEST_STAY_HISTORY_SQL),
+    (stays.guest_retention, stays.GUEST_RETENTION_SQL),
+    (stays.revenue_by_employee, stays.REVENUE_BY_EMPLOYEE_SQL),
     (streams.stream_payments, streams.STREAM_PAYMENTS_SQL),
     (streams.stream_daily_bookings, streams.STREAM_DAILY_BOOKINGS_SQL),
 ]
