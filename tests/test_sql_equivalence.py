@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lodgeframe.plans import changes, dashboard, features, loads, lookups, reports, stays
+from lodgeframe.plans import changes, dashboard, features, feeds, loads, lookups, reports, stays
 from lodgeframe.streaming import jobs as streams
 from tests.conftest import duck_over
 from tests.helpers import bag
@@ -72,6 +72,7 @@ PAIRS = [
     (features.build_manifest, features.BUILD_MANIFEST_SQL),
     (dashboard.dashboard_summary, dashboard.DASHBOARD_SUMMARY_SQL),
     (dashboard.chart_series, dashboard.CHART_SERIES_SQL),
+    (feeds.merge_offline_bookings, feeds.MERGE_OFFLINE_BOOKINGS_SQL),
     (stays.room_vacancies, stays.ROOM_VACANCIES_SQL),
     (stays.double_bookings, stays.DOUBLE_BOOKINGS_SQL),
     (stays.room_performance, stays.ROOM_PERFORMANCE_SQL),
