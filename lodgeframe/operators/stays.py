@@ -186,3 +186,31 @@ def refunds_due(bookings: DataFrame, payments: DataFrame, customers: DataFrame)
     return due.join(guests, F.col("customer_id") == F.col("_id"), "left").select(
         "order_id", "customer_id", "name", "phone", "received", "owed", (F.col("received") - F.col("owed")).cast("decimal(20,2)").alias("refund"), "double_charged"
     )
+
+
+def forecast_room_demand(bookings: DataFrame, as_of, days: int = 30, learned_nights: int = 56) -> DataFrame:
+    """Bookings on the books for each of the next ``days`` nights, and how many there will be in the end.
+
+    What is still to come for a night in ``h`` days is what came, on average,
+    in the last ``h`` days before each of the past ``learned_nights`` nights.
+    Only bookings created up to ``as_of`` are looked at. They are counted per
+    arrival, departure and creation day before they are spread over nights.
+    """
+    today = date_lit(as_of)
+    first, last = F.date_sub(today, learned_nights - 1), F.date_add(today, days)
+    created = F.to_date("created_at")
+    known = bookings.where(created <= today).select(
+        created.alias("created"), parse_text_date("check_in_date").alias("s_in"), parse_text_date("check_out_date").alias("s_out")
+    )
+    known = _ordered(known).where((F.col("s_out") > first) & (F.col("s_in") <= last))
+    alike = known.groupBy(F.greatest("s_in", first).alias("a"), F.least(F.date_sub("s_out", 1), last).alias("b"), "created").agg(F.count(F.lit(1)).alias("n"))
+    nights = alike.withColumn("night", F.explode(F.sequence("a", "b"))).groupBy("night", "created").agg(F.sum("n").alias("n")).checkpoint()
+    booked = nights.where(F.col("night") > today).groupBy("night").agg(F.sum("n").alias("_booked"))
+    # A booking made `lead` days before a past night was still to come when the night lay more than that ahead.
+    lead = F.greatest(F.datediff("night", "created"), F.lit(0))
+    past = nights.where((F.col("night") <= today) & (lead < days))
+    still = past.withColumn("ahead", F.explode(F.sequence(lead + 1, F.lit(days)))).groupBy("ahead").agg((F.sum("n") / learned_nights).alias("_still"))
+    ahead = bookings.sparkSession.range(1, days + 1).select(F.col("id").cast("int").alias("ahead"), F.date_add(today, F.col("id").cast("int")).alias("night"))
+    j = ahead.join(booked, "night", "left").join(still, "ahead", "left")
+    on_the_books = F.coalesce("_booked", F.lit(0)).cast("bigint")
+    return j.select("night", on_the_books.alias("on_the_books"), (on_the_books + F.coalesce("_still", F.lit(0.0))).alias("expected"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeframe.operators import feeds, history, identity
 from lodgeframe.operators import stays as ops
@@ -120,6 +122,15 @@ FROM b LEFT JOIN customers c ON c.id = b.customer_id WHERE received > owed
 """
 
 
+def forecast_room_demand(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Rooms that will be asked for on each of the next 30 nights; ``as_of`` defaults to 60 days before the latest booking was made."""
+    bookings = Catalog(spark, data_dir).bookings
+    if as_of is None:
+        latest = bookings.agg(F.to_date(F.max("created_at")).alias("day")).first()["day"]
+        as_of = (latest or AS_OF) - timedelta(days=60)
+    return ops.forecast_room_demand(bookings, as_of)
+
+
 def merge_duplicate_guests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the records of one person, linked by phones or ID cards, into one and move their bookings to it."""
     c = Catalog(spark, data_dir)

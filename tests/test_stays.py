@@ -147,3 +147,33 @@ def test_merged_guests_on_data(spark, data_root, scratch_dir, folder):
     assert bag(written(spark, scratch_dir, "merge_duplicate_guests", "bookings").select("order_id", "customer_id").collect()) == bag(moved)
     left = written(spark, scratch_dir, "merge_duplicate_guests", "customers")
     assert left.columns == [f.name for f in SCHEMAS["customers"]] and {r.id for r in left.collect()} == set(people)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_demand_forecast_is_close_to_what_came(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    got = {r.night: r for r in jobs.forecast_room_demand(spark, d).collect()}
+    assert len(got) == 30
+    as_of = min(got) - dt.timedelta(days=1)
+    final, early = dict.fromkeys(got, 0), dict.fromkeys(got, 0)
+    for b in pq.read_table(f"{d}/bookings.parquet", columns=["check_in_date", "check_out_date", "created_at"]).to_pylist():
+        try:
+            first, until = (dt.date.fromisoformat(b[c].strip().replace("/", "-")) for c in ("check_in_date", "check_out_date"))
+        except ValueError:
+            continue
+        if b["created_at"] is not None:
+            for night in got:
+                if first <= night < until:
+                    final[night] += 1
+                    early[night] += b["created_at"].date() <= as_of
+    assert {n: r.on_the_books for n, r in got.items()} == early
+    assert all(r.expected >= r.on_the_books for r in got.values())
+    assert sum(abs(got[n].expected - final[n]) for n in got) <= 0.1 * sum(final.values())
+
+
+def test_later_bookings_do_not_change_the_forecast(spark):
+    bookings = made_bookings(spark, 50, 8)
+    later = bookings.selectExpr("* EXCEPT (created_at)", "TIMESTAMP_NTZ'2024-01-02 00:00:00' AS created_at").select(bookings.columns)
+    one, other = (bag(stays.forecast_room_demand(b, START).collect()) for b in (bookings, bookings.union(later)))
+    assert one == other and len(one) == 30
+    assert {r.expected for r in stays.forecast_room_demand(bookings.limit(0), START).collect()} == {0.0}
