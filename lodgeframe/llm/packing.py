@@ -85,7 +85,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, seen = word_encoder(tokenizer), TaskContext.get().partitionId(), Counter()
         for batch in blocks(batches):
-            ids, sizes = encoder.encode(batch.column("text").to_pylist())
+            ids, sizes = encoder.encode(batch.column("text"))
             rows, at = [], 0
             for doc_id, n in zip(batch.column("doc_id").to_pylist(), sizes.tolist()):
                 own = np.append(ids[at : at + n], np.uint32(end_id)).astype("<u4")

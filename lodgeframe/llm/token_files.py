@@ -4,15 +4,17 @@ The ids are coded with a range asymmetric numeral system. One table of symbol
 frequencies, counted over the whole corpus, serves all blocks. A block holds
 whole documents and is coded by ``LANES`` interleaved coders, so a step handles
 as many ids at once. It carries checkpoints (the coders' states and the place
-in the code words), from which decoding may start in its middle, and the CRC-32
-of its code words, which is checked before decoding.
+in the code words), from which decoding may start in its middle, and a CRC-32
+of everything it holds, which is checked before decoding.
 
-The files are Parquet files of such blocks, written and read by Spark wherever
-the storage is. ``part`` and ``block`` give their order.
+A folder of token files has two Parquet tables, written and read by Spark
+wherever the storage is: ``blocks``, in the order of ``part`` and ``block``, and
+``frequencies``, the table that decodes them. Any session can read it.
 """
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,11 +22,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgeframe.llm.storage import saved
+from lodgeframe.llm.storage import saved, shared_folder
 from lodgeframe.llm.tokens import blocks, word_encoder
+from lodgeframe.plans.common import write_parquet
 
 LANES = 512
 #: Frequencies add up to this power of two.
@@ -107,7 +110,7 @@ def ordered_ids(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, nth = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in blocks(batches):
-            ids, sizes = encoder.encode(batch.column("text").to_pylist())
+            ids, sizes = encoder.encode(batch.column("text"))
             ends = np.cumsum(sizes)
             ids = np.insert(ids, ends, end_id).astype("<u4")
             ends = (np.append(0, ends + np.arange(1, len(sizes) + 1)) * 4).astype(np.int32)
@@ -142,13 +145,19 @@ def frequency_table(ids: DataFrame) -> Table:
     return Table.of_counts(counts)
 
 
+def _checksum(doc_ids: list, sizes: list, positions: list, states: bytes, code: bytes) -> int:
+    return zlib.crc32(code, zlib.crc32(states, zlib.crc32(repr((doc_ids, sizes, positions)).encode())))
+
+
 def encoded_blocks(ids: DataFrame, table: Table) -> DataFrame:
     """Blocks of whole documents, about ``BLOCK_TOKENS`` ids each; a longer document has a block of its own."""
 
     def pack(rows: list[tuple]) -> pa.RecordBatch:
         own = np.frombuffer(b"".join(r[4] for r in rows), "<u4")
         code, states, positions = encode(own, table)
-        columns = ([rows[0][0]], [rows[0][1]], [[r[2] for r in rows]], [[r[3] for r in rows]], [len(own)], [code], [states.tobytes()], [positions], [zlib.crc32(code)])
+        doc_ids, sizes, states = [r[2] for r in rows], [r[3] for r in rows], states.tobytes()
+        check = _checksum(doc_ids, sizes, positions, states, code)
+        columns = ([rows[0][0]], [rows[0][1]], [doc_ids], [sizes], [len(own)], [code], [states], [positions], [check])
         kinds = (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.int64())
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [x.split()[0] for x in BLOCKS.split(", ")])
 
@@ -177,7 +186,7 @@ def decoded_documents(files: DataFrame, table: Table) -> DataFrame:
         for batch in batches:
             for i in range(len(batch)):
                 b = {n: batch.column(n)[i].as_py() for n in batch.schema.names}
-                if zlib.crc32(b["code"]) != b["crc32"]:
+                if _checksum(b["doc_ids"], b["sizes"], b["positions"], b["states"], b["code"]) != b["crc32"]:
                     raise ValueError(f"damaged block {b['part']}/{b['block']}")
                 ids = decode(b["code"], np.frombuffer(b["states"], np.uint64), b["positions"], b["n_tokens"], table, symbols).astype("<u4")
                 sizes = np.array(b["sizes"], np.int64)
@@ -195,6 +204,24 @@ def decoded_documents(files: DataFrame, table: Table) -> DataFrame:
     return files.join(starts, ["part", "block"]).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def write_token_files(ids: DataFrame, folder: str) -> None:
+    """Write the ids that :func:`ordered_ids` gives to token files in the new folder ``folder``."""
+    table = frequency_table(ids)
+    used = np.flatnonzero(table.frequency)
+    rows = list(zip(used.tolist(), table.frequency[used].tolist()))  # as many as the vocabulary has, at most
+    write_parquet(ids.sparkSession.createDataFrame(rows, "id long, frequency long").coalesce(1), f"{folder}/frequencies")
+    write_parquet(encoded_blocks(ids, table), f"{folder}/blocks")
+
+
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of a folder of token files: doc_id, start, n_tokens, ids_crc32."""
+    rows = spark.read.parquet(f"{folder}/frequencies").collect()
+    frequency = np.zeros(max((r["id"] for r in rows), default=0) + 1, np.uint64)
+    for r in rows:
+        frequency[r["id"]] = r["frequency"]
+    return decoded_documents(spark.read.parquet(f"{folder}/blocks"), Table(frequency, np.cumsum(frequency) - frequency))
+
+
 def token_file_round_trip(documents: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
     """Write all documents' ids to token files in ascending order of doc_id, and describe each document as read back.
 
@@ -206,5 +233,6 @@ def token_file_round_trip(documents: DataFrame, tokenizer: str, end_id: int = 2)
     Columns: doc_id, start (ids of all documents before it), n_tokens, ids_crc32.
     """
     ids = saved(ordered_ids(documents, tokenizer, end_id), "token-ids")
-    table = frequency_table(ids)
-    return decoded_documents(saved(encoded_blocks(ids, table), "token-files"), table)
+    folder = f"{shared_folder(documents.sparkSession)}/token-files-{uuid.uuid4().hex}"
+    write_token_files(ids, folder)
+    return read_token_files(documents.sparkSession, folder)

@@ -11,11 +11,9 @@ from __future__ import annotations
 import ctypes
 import os
 import re
-from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -27,8 +25,12 @@ LED_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LED_WORD_FAST = re.compile(r"\s*\S+|\s+")
 
 #: Distinct words whose ids a worker keeps; beyond it the store is emptied and filled anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
 ENCODED_AT_ONCE = 20_000
+# Letters whose lower case is one letter too, and that no normal form takes apart.
+PLAIN_LETTERS = "^[a-zÀ-ÖØ-öø-ÿ]+"
+#: Words that are joined to one text for the tokenizer.
+JOINED_WORDS = 50
 
 
 def words(text: str) -> list[str]:
@@ -46,6 +48,27 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def numbered_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The number of every word of all texts, the distinct words that the numbers mean, and how many words each text has.
+
+    White space at either end of a text may count as an empty word.
+    """
+    texts = texts.fill_null("")
+    if pc.any(pc.match_substring_regex(texts, "[\x1c-\x1f]")).as_py():
+        split = pa.array([words(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+    else:
+        split = pc.utf8_split_whitespace(texts)
+    numbered = split.flatten().dictionary_encode()
+    return numbered.indices.to_numpy(), numbered.dictionary, pc.list_value_length(split).to_numpy()
+
+
+def _gathered(pool: np.ndarray, n: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``wanted`` of ``pool``, one after the other, and their lengths; run k has ``n[k]`` values and follows run k - 1."""
+    begins, each = np.cumsum(n) - n, n[wanted]
+    ends = np.cumsum(each)
+    return pool[np.arange(int(each.sum())) + np.repeat(begins[wanted] - (ends - each), each)], each
+
+
 class WordEncoder:
     """Ids of texts by a tokenizer that drops white space and splits letters from punctuation."""
 
@@ -54,42 +77,60 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {"": b""}
 
-    def _learn(self, missing: list[str]) -> None:
-        for i in range(0, len(missing), ENCODED_AT_ONCE):
-            part = missing[i : i + ENCODED_AT_ONCE]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = array("I", e.ids).tobytes()
+    def _encode(self, parts: list[str]) -> Iterator[np.ndarray]:
+        for i in range(0, len(parts), ENCODED_AT_ONCE):
+            for e in self.tokenizer.encode_batch_fast(parts[i : i + ENCODED_AT_ONCE], add_special_tokens=False):
+                yield np.array(e.ids, np.uint32)
 
-    def of_words(self, distinct: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each word. A closing comma or full stop after letters is a token of its own."""
+    def _learn(self, missing: list[str]) -> None:
+        """Encode words that aren't known. Words of letters go many at a time, as each ends with a token that ends words."""
+        letters, others = [w for w in missing if w.isalpha()], [w for w in missing if not w.isalpha()]
+        groups = [letters[i : i + JOINED_WORDS] for i in range(0, len(letters), JOINED_WORDS)]
+        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(ends) == len(group) and "Σ" not in "".join(group):  # its lower case depends on what follows
+                packed = ids.tobytes()
+                self.known.update([(w, packed[a:b]) for w, a, b in zip(group, [0, *ends], ends)])
+            else:
+                others += group
+        self.known.update((w, ids.tobytes()) for w, ids in zip(others, self._encode(others)))
+
+    def of_words(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each word, one after the other, and their numbers.
+
+        Words that differ in the case of Latin letters are encoded once. So are
+        words with and without a closing comma or full stop, which is a token
+        of its own after letters that normalising leaves as they are.
+        """
+        special = pc.match_substring(distinct, "<|")
+        lower = pc.if_else(special, distinct, pc.ascii_lower(distinct)) if pc.any(special).as_py() else pc.ascii_lower(distinct)
+        closed = pc.match_substring_regex(lower, PLAIN_LETTERS + "[.,]$")
+        stems = pc.if_else(closed, pc.utf8_slice_codeunits(lower, 0, -1), lower).dictionary_encode()
+        parts = [*stems.dictionary.to_pylist(), ".", ","]
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        bases = [w[:-1] if w[-1] in ".," and w[:-1].isalpha() else w for w in distinct]
-        bases = [b.lower() if b.isalpha() and "Σ" not in b else b for b in bases]
-        known = self.known
-        self._learn(list({b for b in bases if b not in known} | {c for c in ".," if c not in known}))
-        end = {c: known[c] for c in ".,"}
-        return [known[b] if len(b) == len(w) or w[-1] not in end else known[b] + end[w[-1]] for b, w in zip(bases, distinct)]
-
-    def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+            self.known = {"": b""}
+        self._learn(list({p for p in parts if p not in self.known}))
+        ids = list(map(self.known.__getitem__, parts))
+        n = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        twice = closed.to_numpy(zero_copy_only=False)
+        wanted = np.repeat(stems.indices.to_numpy(), 1 + twice)
+        comma = pc.ends_with(lower, ",").to_numpy(zero_copy_only=False)[twice]
+        wanted[np.cumsum(1 + twice)[twice] - 1] = len(parts) - 2 + comma
+        pool, each = _gathered(np.frombuffer(b"".join(ids), np.uint32), n, wanted)
+        firsts = np.cumsum(1 + twice) - (1 + twice)
+        return pool, np.add.reduceat(each, firsts) if len(firsts) else each
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and how many each text has."""
-        split = [words(t) if t else [] for t in texts]
-        sizes = np.fromiter(map(len, split), np.int64, len(split))
-        flat = np.empty(int(sizes.sum()), dtype=object)
-        flat[:] = [w for s in split for w in s]
-        codes, distinct = pd.factorize(flat)
-        per_word = self.of_words(list(distinct))
-        pool = np.frombuffer(b"".join(per_word), np.uint32)
-        n = np.fromiter(map(len, per_word), np.int64, len(per_word)) // 4
-        begins = np.cumsum(n) - n
-        each = n[codes]
-        ends = np.cumsum(each)
-        total = int(ends[-1]) if len(ends) else 0
-        at = np.arange(total) + np.repeat(begins[codes] - (ends - each), each)
-        text_ends = np.concatenate([[0], ends])[np.cumsum(sizes)]
-        return pool[at], np.diff(text_ends, prepend=0)
+        codes, distinct, sizes = numbered_words(texts)
+        ids, each = _gathered(*self.of_words(distinct), codes)
+        text_ends = np.append(0, np.cumsum(each))[np.cumsum(sizes)]
+        return ids, np.diff(text_ends, prepend=0)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

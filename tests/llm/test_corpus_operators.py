@@ -297,3 +297,31 @@ def test_marginals_equal_enumeration():
 ])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_token_ids_equal_the_library_for_every_kind_of_letter():
+    import pyarrow as pa
+
+    from lodgeframe.llm.tokens import WordEncoder
+
+    # Made up for the test: letters before a comma, some of which normalising takes apart, and control characters.
+    letters = [chr(c) for c in [*range(65, 0x600), *range(0x900, 0xA80), *range(0x1E00, 0x2000), 0xFB1D, 0xFB2A] if chr(c).isalpha()]
+    parts = [" ", "\n", "\x1c", "\x00", "a", "É", "Σ", "1", "'s", "<|endoftext|>", ".", ",", "word", "́", "İ", "क़"]
+    draw = random.Random(6)
+    texts = [f"x{c}, y{c}. {c}" for c in letters] + ["".join(draw.choices(parts, k=9)) for _ in range(3000)] + ["a\x00b a\x00c", "BELEDİYESİ, yol", None, ""]
+    encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    ids, sizes = encoder.encode(pa.array(texts, pa.string()))
+    ends = np.cumsum(sizes).tolist()
+    library = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == [e.ids for e in library]
+
+
+def test_token_files_are_read_without_what_wrote_them(spark, scratch_dir):
+    ids = token_files.ordered_ids(documents(spark, ODD_TEXTS), tokenizer_file("word_bpe_49k.json"), 2).checkpoint()
+    token_files.write_token_files(ids, f"{scratch_dir}/files")
+    want = [(i, len(own), crc(own)) for i, t in enumerate(ODD_TEXTS) for own in [[*library_ids("word_bpe_49k.json", t), 2]]]
+    got = token_files.read_token_files(spark, f"{scratch_dir}/files").orderBy("start").collect()
+    assert [(r.doc_id, r.n_tokens, r.ids_crc32) for r in got] == want
+    damaged = spark.read.parquet(f"{scratch_dir}/files/blocks").withColumn("sizes", F.reverse("sizes"))
+    with pytest.raises(Exception, match="damaged block"):
+        token_files.decoded_documents(damaged, token_files.frequency_table(ids)).collect()
