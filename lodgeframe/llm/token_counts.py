@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -62,9 +63,8 @@ def _postings(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.Rec
 
         split = [led_words(t) if t else [] for t in texts]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
-        flat = np.empty(int(sizes.sum()), dtype=object)
-        flat[:] = [w for s in split for w in s]
-        codes, distinct = pd.factorize(flat)
+        numbered = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
+        codes, distinct = numbered.indices.to_numpy(), np.array(numbered.dictionary.to_pylist(), dtype=object)
         if len(distinct):
             stems = np.empty(len(distinct), dtype=object)
             stems[:] = list(map(_stem, distinct))

@@ -25,7 +25,7 @@ def prose(seed: int, n: int) -> str:
 
 ODD_TEXTS = [
     None, "", " ", "\n\n", "a", "Hello, WORLD.  It's  3 o'clock!\n\tÉté ΑΣ", "x<|endoftext|>y <|endoftext|> z", "a\x1cb !\x1d?", "no" * 3000,
-    "zwei　Wörter\xa0hier ", prose(1, 3000), "Hello, WORLD.", "Hello, WORLD.",
+    "zwei　Wörter\xa0hier ", "a\x00b a\x00cde a", prose(1, 3000), "Hello, WORLD.", "Hello, WORLD.",
 ]
 
 
