@@ -110,7 +110,8 @@ def fitted(sample: DataFrame) -> Model:
 
     Labels are known for documents only. All lines of a good one are good. In
     a bad one the lines that look worst are bad, which is decided anew in each
-    round with the model of the round before. Needs a document of either label.
+    round with the model of the round before. Without documents of both labels,
+    every text gets the share of good ones.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +124,8 @@ def fitted(sample: DataFrame) -> Model:
     rows = sample.mapInArrow(describe, "label int, features binary, lengths binary").toPandas()
     label = rows["label"].to_numpy(np.int64)
     if len(set(label.tolist())) < 2:
-        raise ValueError("quality needs labelled documents of both kinds")
+        n, share = line_features([""])[0].shape[1], (label.sum() + 0.5) / (len(label) + 1)
+        return Model(np.zeros(n), np.ones(n), np.zeros(n + 1), np.ones((2, 2)), np.log([1.0, share / (1 - share)]))
     length = np.frombuffer(b"".join(rows["lengths"]), np.int64)
     x = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(len(length), -1).astype(float)
     sizes = rows["lengths"].str.len().to_numpy(np.int64) // 8

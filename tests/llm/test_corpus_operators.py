@@ -325,3 +325,11 @@ def test_token_files_are_read_without_what_wrote_them(spark, scratch_dir):
     damaged = spark.read.parquet(f"{scratch_dir}/files/blocks").withColumn("sizes", F.reverse("sizes"))
     with pytest.raises(Exception, match="damaged block"):
         token_files.decoded_documents(damaged, token_files.frequency_table(ids)).collect()
+
+
+@pytest.mark.parametrize("labels, share", [([], 0.5), ([1, 1, 1], 0.875), ([0], 0.25)])
+def test_quality_without_both_labels_is_constant(spark, labels, share):
+    sample = spark.createDataFrame([(prose(i, 20), x) for i, x in enumerate(labels)], "text string, label int")
+    got = quality.scored(documents(spark, ODD_TEXTS), quality.fitted(sample)).select("quality").collect()
+    assert len(got) == len(ODD_TEXTS) and all(abs(r.quality - share) < 1e-9 for r in got)
+    assert quality.scored(documents(spark, [None]).limit(0), quality.fitted(sample)).collect() == []
