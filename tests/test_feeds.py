@@ -118,7 +118,7 @@ def guest_model(customers, changes, bookings):
     return [(i, n, *[guests[i][k] for k in feeds.GUEST_ATTRIBUTES], held.get(i, 0)) for n, i in enumerate(sorted(guests), 1)], accepted
 
 
-def verdicts(outcomes):
+def decisions(outcomes):
     rows = outcomes.collect()
     assert all(r.accepted == (r.reason is None) for r in rows)
     return {r.change_id: r.accepted for r in rows}
@@ -138,7 +138,7 @@ def test_room_changes_on_data(spark, data_root, scratch_dir, folder):
     got = jobs.apply_room_changes(spark, d, out_dir=scratch_dir)
     assert got.columns == [f.name for f in SCHEMAS["rooms"]]
     assert bag(got.collect()) == bag([[r[c] for c in got.columns] for r in rooms.values()])
-    assert verdicts(written(spark, scratch_dir, "apply_room_changes", "outcomes")) == accepted
+    assert decisions(written(spark, scratch_dir, "apply_room_changes", "outcomes")) == accepted
     assert tuple(written(spark, scratch_dir, "apply_room_changes", "outcomes_report").select("requests", "applied").first()) == (len(accepted), sum(accepted.values()))
 
 
@@ -152,7 +152,7 @@ def test_one_busy_room_is_split_over_buckets(spark):
     tables = [spark.createDataFrame(rows, SCHEMAS[n]) for n, rows in (("rooms", rooms), ("room_changes", changes))]
     outcomes = feeds.room_change_outcomes(tables[1], tables[0], bucket_width=16)
     want, accepted = room_model(*[[r.asDict() for r in t.collect()] for t in tables])
-    assert verdicts(outcomes) == accepted and 100 < sum(accepted.values()) < 400
+    assert decisions(outcomes) == accepted and 100 < sum(accepted.values()) < 400
     after = feeds.rooms_after_changes(*tables, outcomes)
     assert bag(after.collect()) == bag([[r[c] for c in after.columns] for r in want.values()])
 
@@ -162,7 +162,7 @@ def test_staff_changes_on_data(spark, data_root, scratch_dir, folder):
     d = f"{data_root}/{folder}"
     staff, accepted = staff_model(table(f"{d}/employees.parquet"), table(f"{d}/staff_changes.parquet"))
     got = jobs.apply_staff_changes(spark, d, out_dir=scratch_dir)
-    assert verdicts(written(spark, scratch_dir, "apply_staff_changes", "outcomes")) == accepted
+    assert decisions(written(spark, scratch_dir, "apply_staff_changes", "outcomes")) == accepted
     assert bag(got.collect()) == bag([[e[c] for c in got.columns] for e in staff.values()])
 
 
@@ -183,7 +183,7 @@ def test_random_staff_changes(spark, seed):
     tables = [spark.createDataFrame(rows, SCHEMAS[n]) for n, rows in (("employees", people), ("staff_changes", changes))]
     staff, accepted = staff_model(*[[r.asDict() for r in t.collect()] for t in tables])
     outcomes = feeds.staff_change_outcomes(tables[1], tables[0], AS_OF).checkpoint()
-    assert verdicts(outcomes) == accepted
+    assert decisions(outcomes) == accepted
     after = feeds.employees_after_changes(*tables, outcomes, AS_OF).drop("password_hash", "created_at", "updated_at")
     assert bag(after.collect()) == bag([[e[c] for c in after.columns] for e in staff.values()])
 
@@ -195,7 +195,7 @@ def test_guest_changes_on_data(spark, data_root, scratch_dir, folder):
     want, accepted = guest_model(table(f"{d}/customers.parquet"), table(f"{d}/guest_changes.parquet"), [b["customer_id"] for b in bookings])
     got = jobs.apply_guest_changes(spark, d, out_dir=scratch_dir)
     assert bag(got.collect()) == bag(want)
-    assert verdicts(written(spark, scratch_dir, "apply_guest_changes", "outcomes")) == accepted
+    assert decisions(written(spark, scratch_dir, "apply_guest_changes", "outcomes")) == accepted
     new_id = {g[0]: g[1] for g in want}
     moved = written(spark, scratch_dir, "apply_guest_changes", "bookings").select("order_id", "customer_id").collect()
     assert bag(moved) == bag([(b["order_id"], new_id.get(b["customer_id"])) for b in bookings])
