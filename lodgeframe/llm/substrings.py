@@ -1,11 +1,15 @@
 """Removing passages that repeat across documents.
 
-A passage repeats if every stretch of the least length in it does, so hashes of
-such stretches tell its ends to the word. Most stretches are unique, and a
-first pass spares them: a stretch is named by the smallest hash among its parts
-of half the length. Neighbours mostly have the same name, so there are few, and
-only stretches whose name occurs in several documents are hashed whole and
-compared. Those that several documents share stay in the first of them.
+Texts are cut into chunks where a gear hash rolling over their words is lowest
+within its surroundings, so the cuts follow the words themselves and an
+insertion moves only those next to it. The surroundings are less than half the
+least length, so every repeated passage holds a whole chunk, whose digest tells
+which texts to look at.
+
+Each chunk also carries a digest of the words that passages beginning in it can
+reach. Where that repeats, the whole chunk begins repeated passages, and copies
+need no further look. What is left, one copy of each chunk and the edges of the
+passages, is compared word by word, so the ends of a passage are exact.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +29,9 @@ from lodgeframe.llm.tokens import blocks, return_memory
 
 LEAST_WORDS = 50
 
+#: Words that the rolling hash looks back on; each new one shifts the oldest out of its 64 bits.
+ROLLED = 4
+
 _GEAR = mixed(np.arange(1, 257, dtype=np.uint64))
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _POWERS = np.multiply.accumulate(np.full(1 << 16, 0x5851F42D4C957F2D, np.uint64))
@@ -43,91 +51,138 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(~space & np.append(True, space[:-1])[: len(space)])
 
 
-def stretches(texts: list[str | None], least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every stretch of ``least_words`` in a text: the text's number, the stretch's first word there, its name and its hash."""
+def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of all texts, and the number of the text it belongs to."""
     data = [t.encode() if t else b"" for t in texts]
     sizes = np.fromiter((len(d) + 1 for d in data), np.int64, len(data))
     joined = np.frombuffer(b" ".join(data), np.uint8)
     begins = word_starts(joined)
-    if len(begins) < least_words:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2
-    text = np.searchsorted(np.cumsum(sizes), begins, "right")
+    if not len(begins):
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     within = np.arange(begins[0], len(joined)) - np.repeat(begins, np.diff(np.append(begins, len(joined))))
     values = np.where(_SPACES, np.uint64(0), _GEAR)[joined[begins[0] :]] * _POWERS[within & 0xFFFF]
-    words = mixed(np.add.reduceat(values, begins - begins[0]))
+    return mixed(np.add.reduceat(values, begins - begins[0])), np.searchsorted(np.cumsum(sizes), begins, "right")
+
 
+def stretches(words: np.ndarray, least_words: int) -> np.ndarray:
+    """For every word but the last ones, a hash of the ``least_words`` from it on."""
     half = (least_words + 1) // 2
     parts = windows(words, list(range(half)))
-    n = len(words) - least_words + 1
-    name, covered = parts, 1
-    while covered < least_words - half + 1:
-        step = min(covered, least_words - half + 1 - covered)
-        name = np.minimum(name[:-step], name[step:])
-        covered += step
-    whole = mixed(parts[:n] * ODD + parts[least_words - half :])
-    at = np.flatnonzero(text[:n] == text[least_words - 1 :])
-    return text[at], at - np.searchsorted(text, text[at]), name[at], whole[at]
+    n = max(len(words) - least_words + 1, 0)
+    return mixed(parts[:n] * ODD + parts[least_words - half :][:n])
 
 
-def _names(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches, most_bytes=1 << 20):
-        text, _, name, _ = stretches(batch.column("text").to_pylist(), least_words)
-        order = np.lexsort((name, text))
-        name, text = name[order], text[order]
-        new = np.append(True, (name[1:] != name[:-1]) | (text[1:] != text[:-1]))[: len(text)]
-        yield pa.RecordBatch.from_arrays([pa.array(name[new].view(np.int64)), batch.column("doc").take(pa.array(text[new]))], ["hash", "doc"])
+def chunk_starts(words: np.ndarray, text: np.ndarray, least_words: int) -> np.ndarray:
+    """The words that begin a chunk: each text's first, and those after the lowest rolling hash of any run of places.
 
+    Two such runs fit into ``least_words``, so a passage of that length holds
+    two cuts, and texts that share it have the same cuts between them.
+    """
+    starts = np.diff(text, prepend=-1) > 0
+    run, places = (least_words - ROLLED + 1) // 2, len(words) - ROLLED + 1
+    if places < run:
+        return np.flatnonzero(starts)
+    rolling = np.zeros(places, np.uint64)
+    for i in range(ROLLED):
+        rolling = (rolling << np.uint64(64 // ROLLED)) + words[i : i + places]
+    lowest, covered = np.arange(places), 1
+    while covered < run:
+        step = min(covered, run - covered)
+        left, right = lowest[:-step], lowest[step:]
+        lowest = np.where(rolling[right] <= rolling[left], right, left)
+        covered += step
+    cuts = lowest[text[: len(lowest)] == text[run + ROLLED - 2 :]] + ROLLED
+    starts[cuts[cuts < len(starts)]] = True
+    return np.flatnonzero(starts)
 
-def _candidates(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
-    """Stretches whose name is one of ``hashes``."""
+
+def _chunks(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """The chunks of all texts that are long enough for a passage."""
+    for batch in blocks(batches, most_bytes=1 << 20):
+        words, text = hashed_words(batch.column("text").to_pylist())
+        whole, first = stretches(words, least_words), chunk_starts(words, text, least_words)
+        size = np.diff(np.append(first, len(words)))
+        within = np.arange(len(words)) - np.repeat(first, size)
+        digest = mixed(np.add.reduceat(words * _POWERS[within & 0xFFFF], first)) if len(first) else words
+        begin, end = (np.searchsorted(text, text[first], side) for side in ("left", "right"))
+        long = end - begin >= least_words
+        first, size, digest, begin, end = (x[long] for x in (first, size, digest, begin, end))
+        last = np.minimum(first + size - 1, end - least_words)
+        reach = np.zeros(len(first), np.uint64)
+        some = last >= first
+        reach[some] = mixed((whole[first[some]] * ODD + whole[last[some]]) * ODD + (last - first)[some].astype(np.uint64))
+        columns = [pa.array(digest.view(np.int64)), pa.array(reach.view(np.int64), mask=~some), batch.column("doc").take(pa.array(text[first]))]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array((first - begin).astype(np.int32)), pa.array(size.astype(np.int32))], ["chunk", "reach", "doc", "word", "size"])
+
+
+def _covered(begin: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` places lie in one of the ranges."""
+    return np.cumsum(np.bincount(begin, minlength=n + 1) - np.bincount(end, minlength=n + 1))[:n] > 0
+
+
+def _open_stretches(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """Stretches around one of ``chunks`` that don't begin in a chunk already known to repeat."""
     for batch in blocks(batches, most_bytes=1 << 20):
-        text, word, name, whole = stretches(batch.column("text").to_pylist(), least_words)
-        shared = np.isin(name, batch.column("hashes").flatten().to_numpy(zero_copy_only=False).view(np.uint64))
-        columns = [pa.array(whole[shared].view(np.int64)), batch.column("doc").take(pa.array(text[shared])), pa.array(word[shared].astype(np.int32))]
+        words, text = hashed_words(batch.column("text").to_pylist())
+        whole, chunks = stretches(words, least_words), batch.column("chunks")
+        word, size, later = (chunks.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(3))
+        row = pc.list_parent_indices(chunks).to_numpy()
+        begin, end = np.searchsorted(text, row, "left"), np.searchsorted(text, row, "right") - least_words + 1
+        around = _covered(np.maximum(begin + word + size - least_words, begin), np.minimum(begin + word + 1, end), len(whole))
+        known = _covered((begin + word)[later], np.minimum(begin + word + size, end)[later], len(whole))
+        at = np.flatnonzero(around & ~known)
+        columns = [pa.array(whole[at].view(np.int64)), batch.column("doc").take(pa.array(text[at])), pa.array((at - np.searchsorted(text, text[at])).astype(np.int32))]
         yield pa.RecordBatch.from_arrays(columns, ["hash", "doc", "word"])
 
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """``rows`` whose hash several documents have, with the ``first`` of these."""
-    shared = rows.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    return rows.join(shared.select("hash", "first"), "hash")
+def _with_first(rows: DataFrame, *key: str) -> DataFrame:
+    """``rows`` whose ``key`` several documents have, with the ``first`` of these."""
+    shared = rows.groupBy(*key).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return rows.join(shared.drop("last"), [*key])
 
 
-def spans_of(text: str, words: np.ndarray, least_words: int) -> list[tuple[int, int]]:
-    """Byte spans that stretches of ``least_words`` cover which begin at ``words``, with the white space after them."""
+def spans_of(text: str, words: np.ndarray, sizes: np.ndarray, least_words: int) -> list[tuple[int, int]]:
+    """Byte spans of the stretches of ``least_words`` that begin in runs of ``sizes`` words from ``words``, with the white space after them."""
     data = text.encode()
     byte = np.append(word_starts(np.frombuffer(data, np.uint8)), len(data))
-    words = np.sort(words)
-    new = np.flatnonzero(np.diff(words) > least_words) + 1
-    firsts, lasts = words[np.append(0, new)], words[np.append(new, len(words)) - 1]
+    n = len(byte) - least_words
+    begins = np.flatnonzero(_covered(words, np.minimum(words + sizes, n), n))
+    new = np.flatnonzero(np.diff(begins) > least_words) + 1
+    firsts, lasts = begins[np.append(0, new)], begins[np.append(new, len(begins)) - 1]
     return list(zip(byte[firsts].tolist(), byte[lasts + least_words].tolist()))
 
 
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``documents`` with the column ``spans``: what repeats an earlier document, as byte offsets (start, end).
 
-    A passage has ``least_words`` or more, whatever white space is between
+    A passage has ``least_words`` (5 at the least) or more, whatever white space is between
     them, and stays in the document with the smallest doc_id that has it.
     Documents without a doc_id come last. Repeats within a document are left
     alone; rows with equal doc_id and text count as one document. Texts that
     are NULL, empty or shorter have no spans. A column named ``spans`` is replaced.
     """
-    keyed = documents.drop("spans").withColumn("_doc", _document())
-    texts = keyed.select(F.col("_doc").alias("doc"), "text")
-    names = texts.mapInArrow(lambda b: _names(b, least_words), f"hash long, doc {_DOC}")
-    hashes = _shared(names).groupBy("doc").agg(F.collect_set("hash").alias("hashes"))
-    candidates = texts.join(hashes, "doc").mapInArrow(lambda b: _candidates(b, least_words), f"hash long, doc {_DOC}, word int")
-    later = _shared(saved(candidates, "stretches")).where("doc > first")
-    marks = later.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("word").alias("_words"))
+    keyed = documents.select(F.struct("*").alias("row"), _document().alias("doc"))
+    texts = keyed.select("doc", "row.text")
+    chunks = texts.mapInArrow(lambda b: _chunks(b, least_words), f"chunk long, reach long, doc {_DOC}, word int, size int")
+    common = chunks.groupBy("chunk").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("chunk")
+    chunks = saved(chunks.join(common, "chunk"), "chunks")
+    later = _with_first(chunks.where("reach IS NOT NULL").select("chunk", "reach", "doc", "word", "size"), "chunk", "reach").where("doc > first")
+    later = saved(later.select("doc", "word", "size"), "later")
+
+    both = chunks.select("doc", "word", "size", F.lit(False).alias("later")).union(later.select("doc", "word", "size", F.lit(True)))
+    around = both.groupBy("doc").agg(F.collect_set(F.struct("word", "size", "later")).alias("chunks"))
+    edges = saved(texts.join(around, "doc").mapInArrow(lambda b: _open_stretches(b, least_words), f"hash long, doc {_DOC}, word int"), "stretches")
+    single = _with_first(edges, "hash").where("doc > first").select("doc", "word", F.lit(1).alias("size"))
+    marks = later.union(single).groupBy("doc").agg(F.collect_set(F.struct("word", "size")).alias("marks"))
 
     @F.pandas_udf("array<struct<start:long,end:long>>")
-    def spans(text: pd.Series, words: pd.Series) -> pd.Series:
-        found = [spans_of(t, np.asarray(w, np.int64), least_words) if t and w is not None else [] for t, w in zip(text, words)]
+    def spans(text: pd.Series, words: pd.Series, sizes: pd.Series) -> pd.Series:
+        found = [spans_of(t, w, s, least_words) if t and w is not None else [] for t, w, s in zip(text, words, sizes)]
         return_memory()
         return pd.Series([[{"start": a, "end": b} for a, b in f] for f in found])
 
-    marked = keyed.join(marks, "_doc", "left").withColumn("spans", spans("text", "_words"))
-    return marked.select(*[c for c in documents.columns if c != "spans"], "spans")
+    marked = keyed.join(marks, "doc", "left").withColumn("spans", spans("row.text", "marks.word", "marks.size"))
+    return marked.select(*[F.col("row").getField(c).alias(c) for c in documents.columns if c != "spans"], "spans")
 
 
 def without_repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:

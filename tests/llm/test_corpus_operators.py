@@ -207,6 +207,34 @@ def test_repeated_passages_are_found_among_rows_without_an_id_of_their_own(spark
     assert sum(passage in r.text for r in kept.collect()) == 1
 
 
+def test_repeated_spans_equal_a_comparison_of_all_stretches(spark):
+    draw = random.Random(23)
+    passages = [prose(1000 + i, draw.randint(30, 90)) for i in range(12)] + [" ".join([prose(24, 3)] * 25), "ba " * 70]
+    # Parts of passages in any order, so that they begin and end anywhere and several documents have parts of each other.
+    texts = []
+    for i in range(60):
+        parts = []
+        for _ in range(draw.randint(0, 5)):
+            own = draw.choice(passages).split()
+            parts += [*own[draw.choice([0, draw.randint(0, 20)]) : draw.choice([None, -draw.randint(1, 20)])], *prose(2000 + draw.randint(0, 400), draw.randint(0, 12)).split()]
+        texts.append(draw.choice(["", " ", "\n"]) + "".join(w + draw.choice([" ", "  ", "\n"]) for w in parts))
+    texts += [texts[3], texts[7], None]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        own = (text or "").split()
+        at = [tuple(own[k : k + 50]) for k in range(len(own) - 49)]
+        expected[i] = {k + j for k, stretch in enumerate(at) if stretch in seen for j in range(50)}
+        seen.update(at)
+    assert sum(map(bool, expected.values())) > 20
+    for r in substrings.repeated_passages(documents(spark, texts)).collect():
+        data, places, at = (r.text or "").encode(), set(), 0
+        for k, word in enumerate((r.text or "").encode().split()):
+            at = data.index(word, at)
+            places |= {k} if any(s.start <= at < s.end for s in r.spans) else set()
+            at += len(word)
+        assert places == expected[r.doc_id], r.doc_id
+
+
 def test_overlap_equals_enumeration_of_all_stretches():
     draw = np.random.default_rng(8)
     for _ in range(300):
