@@ -1,15 +1,15 @@
 """Removing passages that repeat across documents.
 
 Texts are cut into chunks where a gear hash rolling over their words is lowest
-within its surroundings, so the cuts follow the words themselves and an
-insertion moves only those next to it. The surroundings are less than half the
-least length, so every repeated passage holds a whole chunk, whose digest tells
-which texts to look at.
-
-Each chunk also carries a digest of the words that passages beginning in it can
-reach. Where that repeats, the whole chunk begins repeated passages, and copies
-need no further look. What is left, one copy of each chunk and the edges of the
-passages, is compared word by word, so the ends of a passage are exact.
+among its neighbours, so the cuts follow the words themselves and an insertion
+moves only those next to it. Cuts are so close that every passage of the least
+length holds a whole chunk. The digest of a chunk covers it and the words next
+to it that are in every such passage of which it is the first whole chunk.
+
+Where a digest repeats, the surroundings are compared: all words of all those
+passages. Where these repeat too, so do the passages, and copies need no
+further look. Only where a chunk has several surroundings, at the edges of what
+repeats, are they compared word by word, so the ends of a passage are exact.
 """
 
 from __future__ import annotations
@@ -64,22 +64,27 @@ def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return mixed(np.add.reduceat(values, begins - begins[0])), np.searchsorted(np.cumsum(sizes), begins, "right")
 
 
-def stretches(words: np.ndarray, least_words: int) -> np.ndarray:
-    """For every word but the last ones, a hash of the ``least_words`` from it on."""
-    half = (least_words + 1) // 2
+def stretches(words: np.ndarray, least_words: int, size: int | None = None) -> np.ndarray:
+    """For every word but the last ones, a hash of the ``size`` words from it on: from half of ``least_words``, the default, to all."""
+    half, size = (least_words + 1) // 2, size or least_words
     parts = windows(words, list(range(half)))
-    n = max(len(words) - least_words + 1, 0)
-    return mixed(parts[:n] * ODD + parts[least_words - half :][:n])
+    n = max(len(words) - size + 1, 0)
+    return mixed(parts[:n] * ODD + parts[size - half :][:n])
+
+
+def places_per_cut(least_words: int) -> int:
+    """Successive places for a cut of which one is chosen. A passage of ``least_words`` has twice as many."""
+    return (least_words - ROLLED + 1) // 2
 
 
 def chunk_starts(words: np.ndarray, text: np.ndarray, least_words: int) -> np.ndarray:
     """The words that begin a chunk: each text's first, and those after the lowest rolling hash of any run of places.
 
-    Two such runs fit into ``least_words``, so a passage of that length holds
-    two cuts, and texts that share it have the same cuts between them.
+    A passage of ``least_words`` holds two cuts or more that its own words
+    decide, and texts that share it have the same cuts between them.
     """
     starts = np.diff(text, prepend=-1) > 0
-    run, places = (least_words - ROLLED + 1) // 2, len(words) - ROLLED + 1
+    run, places = places_per_cut(least_words), len(words) - ROLLED + 1
     if places < run:
         return np.flatnonzero(starts)
     rolling = np.zeros(places, np.uint64)
@@ -97,22 +102,20 @@ def chunk_starts(words: np.ndarray, text: np.ndarray, least_words: int) -> np.nd
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
-    """The chunks of all texts that are long enough for a passage."""
+    """All chunks with their surroundings: ``size`` stretches of ``least_words`` from ``word`` on have the chunk as their first."""
     for batch in blocks(batches, most_bytes=1 << 20):
         words, text = hashed_words(batch.column("text").to_pylist())
         whole, first = stretches(words, least_words), chunk_starts(words, text, least_words)
-        size = np.diff(np.append(first, len(words)))
-        within = np.arange(len(words)) - np.repeat(first, size)
-        digest = mixed(np.add.reduceat(words * _POWERS[within & 0xFFFF], first)) if len(first) else words
+        # Passages that have a chunk as their first begin ``run`` places or fewer before it, so they share all but as many words.
+        run = places_per_cut(least_words)
+        core = stretches(words, least_words, least_words - run + 1)
         begin, end = (np.searchsorted(text, text[first], side) for side in ("left", "right"))
-        long = end - begin >= least_words
-        first, size, digest, begin, end = (x[long] for x in (first, size, digest, begin, end))
-        last = np.minimum(first + size - 1, end - least_words)
-        reach = np.zeros(len(first), np.uint64)
-        some = last >= first
-        reach[some] = mixed((whole[first[some]] * ODD + whole[last[some]]) * ODD + (last - first)[some].astype(np.uint64))
-        columns = [pa.array(digest.view(np.int64)), pa.array(reach.view(np.int64), mask=~some), batch.column("doc").take(pa.array(text[first]))]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array((first - begin).astype(np.int32)), pa.array(size.astype(np.int32))], ["chunk", "reach", "doc", "word", "size"])
+        low, high = np.maximum(first - ROLLED - run + 1, begin), np.minimum(first - ROLLED, end - least_words)
+        some = high >= low
+        first, begin, low, high = (x[some] for x in (first, begin, low, high))
+        around = mixed((whole[low] * ODD + whole[high]) * ODD + ((first - low << 32) + high - low).astype(np.uint64))
+        columns = [pa.array(core[first - ROLLED].view(np.int64)), pa.array(around.view(np.int64)), batch.column("doc").take(pa.array(text[first]))]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array((low - begin).astype(np.int32)), pa.array((high - low + 1).astype(np.int32))], ["chunk", "around", "doc", "word", "size"])
 
 
 def _covered(begin: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
@@ -121,26 +124,17 @@ def _covered(begin: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
 
 
 def _open_stretches(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
-    """Stretches around one of ``chunks`` that don't begin in a chunk already known to repeat."""
+    """The stretches that begin in the ranges of ``open``."""
     for batch in blocks(batches, most_bytes=1 << 20):
         words, text = hashed_words(batch.column("text").to_pylist())
-        whole, chunks = stretches(words, least_words), batch.column("chunks")
-        word, size, later = (chunks.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(3))
-        row = pc.list_parent_indices(chunks).to_numpy()
-        begin, end = np.searchsorted(text, row, "left"), np.searchsorted(text, row, "right") - least_words + 1
-        around = _covered(np.maximum(begin + word + size - least_words, begin), np.minimum(begin + word + 1, end), len(whole))
-        known = _covered((begin + word)[later], np.minimum(begin + word + size, end)[later], len(whole))
-        at = np.flatnonzero(around & ~known)
+        whole, ranges = stretches(words, least_words), batch.column("open")
+        word, size = (ranges.flatten().field(i).to_numpy() for i in range(2))
+        begin = np.searchsorted(text, pc.list_parent_indices(ranges).to_numpy()) + word
+        at = np.flatnonzero(_covered(begin, begin + size, len(whole)))
         columns = [pa.array(whole[at].view(np.int64)), batch.column("doc").take(pa.array(text[at])), pa.array((at - np.searchsorted(text, text[at])).astype(np.int32))]
         yield pa.RecordBatch.from_arrays(columns, ["hash", "doc", "word"])
 
 
-def _with_first(rows: DataFrame, *key: str) -> DataFrame:
-    """``rows`` whose ``key`` several documents have, with the ``first`` of these."""
-    shared = rows.groupBy(*key).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    return rows.join(shared.drop("last"), [*key])
-
-
 def spans_of(text: str, words: np.ndarray, sizes: np.ndarray, least_words: int) -> list[tuple[int, int]]:
     """Byte spans of the stretches of ``least_words`` that begin in runs of ``sizes`` words from ``words``, with the white space after them."""
     data = text.encode()
@@ -163,16 +157,19 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     """
     keyed = documents.select(F.struct("*").alias("row"), _document().alias("doc"))
     texts = keyed.select("doc", "row.text")
-    chunks = texts.mapInArrow(lambda b: _chunks(b, least_words), f"chunk long, reach long, doc {_DOC}, word int, size int")
-    common = chunks.groupBy("chunk").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("chunk")
+    chunks = texts.mapInArrow(lambda b: _chunks(b, least_words), f"chunk long, around long, doc {_DOC}, word int, size int")
+    several = (F.min("around") < F.max("around")).alias("several")
+    common = chunks.groupBy("chunk").agg(F.count(F.lit(1)).alias("n"), several).where("n > 1").drop("n")
     chunks = saved(chunks.join(common, "chunk"), "chunks")
-    later = _with_first(chunks.where("reach IS NOT NULL").select("chunk", "reach", "doc", "word", "size"), "chunk", "reach").where("doc > first")
-    later = saved(later.select("doc", "word", "size"), "later")
-
-    both = chunks.select("doc", "word", "size", F.lit(False).alias("later")).union(later.select("doc", "word", "size", F.lit(True)))
-    around = both.groupBy("doc").agg(F.collect_set(F.struct("word", "size", "later")).alias("chunks"))
-    edges = saved(texts.join(around, "doc").mapInArrow(lambda b: _open_stretches(b, least_words), f"hash long, doc {_DOC}, word int"), "stretches")
-    single = _with_first(edges, "hash").where("doc > first").select("doc", "word", F.lit(1).alias("size"))
+    firsts = chunks.groupBy("chunk", "around").agg(F.min("doc").alias("first"))
+    chunks = chunks.join(firsts, ["chunk", "around"]).select("doc", "word", "size", (F.col("doc") > F.col("first")).alias("later"), "several")
+    chunks = saved(chunks.where("later OR several"), "surroundings")
+    later = chunks.where("later").select("doc", "word", "size")
+
+    ranges = chunks.where("NOT later").groupBy("doc").agg(F.collect_set(F.struct("word", "size")).alias("open"))
+    edges = saved(texts.join(ranges, "doc").mapInArrow(lambda b: _open_stretches(b, least_words), f"hash long, doc {_DOC}, word int"), "stretches")
+    firsts = edges.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
+    single = edges.join(firsts, "hash").where("doc > first").select("doc", "word", F.lit(1).alias("size"))
     marks = later.union(single).groupBy("doc").agg(F.collect_set(F.struct("word", "size")).alias("marks"))
 
     @F.pandas_udf("array<struct<start:long,end:long>>")
