@@ -1,6 +1,6 @@
 """Groups of near-duplicate texts, found by Order Min Hash and verified by alignment.
 
-A sketch picks the two smallest of a text's hashed five-word shingles, each
+A sketch picks the three smallest of a text's hashed five-word shingles, each
 labelled with its occurrence number, and keeps them in the order of the text.
 Two texts agree on a sketch only if they share the shingles and their order,
 so agreement follows edit similarity, not just shared vocabulary. Texts with an
@@ -8,9 +8,9 @@ equal sketch form a bucket.
 
 Within a bucket nobody is paired with everybody: the member whose sketches
 collide most, its hub, is aligned with the others. Links join texts into
-classes. Buckets that are left with several classes, most often of unlike texts
-that quote the same passage, are dealt anew by rare shingles, and there every
-member is compared until one class is left.
+classes. The texts of buckets that are left with several classes, most often
+unlike texts that quote the same passage, are dealt anew by rare shingles, and
+there members of different classes are compared.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeframe.llm.shingles import ODD, mixed, text_key, windows, word_hashes
@@ -30,11 +30,11 @@ from lodgeframe.llm.tokens import blocks
 
 WORDS = 5
 SIMILARITY = 0.8
-SKETCHES = 16
-#: Hubs of a bucket of rare shingles in its first turn; each further turn has eight times as many.
-HUBS = 16
-#: What names a bucket.
-BUCKET = ["sketch", "value"]
+#: Texts that share four fifths of their shingles agree on a sketch with a chance of one half, so one pair in 30 million agrees on none.
+SKETCHES = 24
+PICKED = 3
+#: Smallest shingles of a text, on average, from which a sketch picks.
+LOW = 24
 
 
 def shingles(hashes: np.ndarray) -> np.ndarray:
@@ -42,19 +42,25 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
 
 
 def sketches_of(labelled: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """``SKETCHES`` hashes for each text; its labelled shingles begin at ``starts``. A single shingle is picked twice."""
+    """``SKETCHES`` hashes for each text; its labelled shingles begin at ``starts``. Texts of fewer than ``PICKED`` shingles repeat one."""
     sizes = np.diff(np.append(starts, len(labelled)))
+    text = np.repeat(np.arange(len(starts)), sizes)
+    highest = np.full(len(starts), 0xFFFFFFFFFFFFFFFF, np.uint64)
+    highest[sizes > LOW] = (LOW / sizes[sizes > LOW] * 2.0**64).astype(np.uint64)
+    highest = highest[text]
     out = np.empty((len(starts), SKETCHES), np.uint64)
-    for i in range(SKETCHES):
-        order = mixed(labelled ^ np.uint64((i + 1) * int(ODD) % (1 << 64)))
-        picked = []
-        for _ in range(2):
-            at = np.flatnonzero(order == np.repeat(np.minimum.reduceat(order, starts), sizes))
-            at = at[np.searchsorted(at, starts)]
-            order[at] = np.uint64(0xFFFFFFFFFFFFFFFF)
-            picked.append(at)
-        first, second = np.minimum(*picked), np.maximum(*picked)
-        out[:, i] = mixed(labelled[first] * ODD + labelled[second])
+    for i, factor in enumerate(mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)):
+        order = labelled * factor
+        at = np.flatnonzero(order <= highest)
+        low = np.bincount(text[at], minlength=len(starts))
+        if (low < np.minimum(sizes, PICKED)).any():
+            at, low = np.arange(len(order)), sizes
+        at = at[np.lexsort((order[at], text[at]))]
+        begins = np.cumsum(low) - low
+        total = np.full(len(starts), i, np.uint64)
+        for picked in np.sort([at[begins + np.minimum(k, low - 1)] for k in range(PICKED)], axis=0):
+            total = (total + labelled[picked]) * ODD
+        out[:, i] = mixed(total)
     return out
 
 
@@ -64,15 +70,20 @@ def labelled_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(sizes)), sizes)
     whole = np.flatnonzero(text[: max(len(text) - WORDS + 1, 0)] == text[WORDS - 1 :])
     own, text = shingles(hashes)[whole], text[whole]
-    order = np.lexsort((own, text))
+    # Few shingles occur twice in a text, and only those are put in order.
+    apart = own + mixed(text.astype(np.uint64))
+    ordered = np.sort(apart)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    again = np.flatnonzero(twice[np.minimum(np.searchsorted(twice, apart), len(twice) - 1)] == apart) if len(twice) else np.empty(0, np.int64)
+    order = again[np.lexsort((own[again], text[again]))]
     same = np.append(False, (own[order][1:] == own[order][:-1]) & (text[order][1:] == text[order][:-1]))[: len(order)]
-    run = np.arange(len(order)) - np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-    own[order] = mixed(own[order] + run.astype(np.uint64) * ODD)
-    return own, text
+    run = np.zeros(len(own), np.uint64)
+    run[order] = np.arange(len(order)) - np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+    return mixed(own + run * ODD), text
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
+    for batch in blocks(batches, most_bytes=1 << 20):
         labelled, text = labelled_shingles(batch.column("text").to_pylist())
         sketches: list = [None] * len(batch)
         sizes = pa.array(np.bincount(text, minlength=len(batch)))
@@ -87,23 +98,23 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in blocks(batches, most_bytes=1 << 20):
         labelled, text = labelled_shingles(batch.column("text").to_pylist())
         n = np.bincount(text, minlength=len(batch))[text]
-        yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text)), pa.array(labelled.view(np.int64)), pa.array(n)], ["key", "shingle", "n"])
+        yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text)), pa.array(labelled.view(np.int64)), pa.array(n)], ["key", "bucket", "shingles"])
 
 
 def rare_buckets(texts: DataFrame) -> DataFrame:
-    """``sketch, value, key``: buckets of the texts (key, text) that have one of their rarest shingles in common.
+    """``bucket, key, shingles, place``: buckets of the texts (key, text) that have one of their rarest shingles in common.
 
     However all shingles are ordered, two texts that share four fifths of
     theirs have one in common among the first fifth of each. With the rarest
-    first, a passage that many unlike texts quote makes no bucket.
+    first, a passage that many unlike texts quote makes no bucket. ``place``
+    is the shingle's place in that order.
     """
-    rows = saved(texts.mapInArrow(_shingle_rows, "key binary, shingle long, n long"), "shingles")
-    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    rows = saved(texts.mapInArrow(_shingle_rows, "key binary, bucket long, shingles long"), "shingles")
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     own = Window.partitionBy("key")
-    place = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("texts", "shingle"))
-    first = F.col("n") - F.ceil(F.col("n") * SIMILARITY - 1e-9) + 1
-    placed = rows.join(shared, "shingle").select("key", "shingle", place.alias("place"), first.alias("first"))
-    return placed.where("place <= first").select(F.lit(-1).alias("sketch"), F.col("shingle").alias("value"), "key")
+    place = F.col("shingles") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("texts", "bucket"))
+    placed = rows.join(shared, "bucket").select("bucket", "key", "shingles", place.alias("place"))
+    return placed.where(F.col("place") <= F.col("shingles") - F.ceil(F.col("shingles") * SIMILARITY - 1e-6) + 1)
 
 
 def aligned(masks: dict[int, int], n: int, other: list[int], band: int) -> int:
@@ -126,8 +137,13 @@ def least_common(n: int, m: int) -> int:
     return math.ceil(SIMILARITY * (n + m) / (1 + SIMILARITY) - 1e-9)
 
 
+def _least_common(n: str, m: str) -> Column:
+    """``least_common`` of two columns."""
+    return F.ceil((F.col(n) + F.col(m)) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The classes of pairs whose common share of shingles, aligned in order, is ``SIMILARITY`` or more."""
+    """The pairs whose common share of shingles, aligned in order, is ``SIMILARITY`` or more."""
     hub, masks, n = None, {}, 0
     for batch in blocks(batches, most_bytes=1 << 20):
         linked = []
@@ -142,7 +158,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least = least_common(n, len(other))
             close = min(n, len(other)) >= least and sum(x in masks for x in other) >= least
             linked.append(close and aligned(masks, n, other, n + len(other) - 2 * least) >= least)
-        yield batch.select(["root", "hub_root"]).filter(pa.array(linked, pa.bool_()))
+        yield batch.select(["key", "hub"]).filter(pa.array(linked, pa.bool_()))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -164,11 +180,33 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def split_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """``members`` of buckets that hold several classes, with ``root``, the class, and its ``size`` in the bucket."""
-    rooted = members.select(*BUCKET, "key").join(roots, "key")
-    classes = rooted.groupBy(*BUCKET, "root").agg(F.count(F.lit(1)).alias("size"))
-    several = classes.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    return rooted.join(classes.join(several, BUCKET, "left_semi"), [*BUCKET, "root"])
+    """``members`` of buckets that hold several classes, with ``root``, the class, and ``main``, the largest class of the bucket."""
+    rooted = members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    classes = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("size"))
+    several = classes.groupBy("bucket").agg(F.count(F.lit(1)).alias("classes"), F.max(F.struct("size", "root")).alias("main"))
+    return rooted.join(several.where("classes > 1").select("bucket", F.col("main.root").alias("main")), "bucket")
+
+
+def pairs_with_hubs(members: DataFrame) -> DataFrame:
+    """``key, hub``: every member of a bucket with the one whose buckets are the fullest."""
+    weight = members.groupBy("key").agg(F.sum("n").alias("weight"))
+    hubs = members.join(weight, "key").groupBy("bucket").agg(F.max(F.struct("weight", "key", "shingles")).alias("hub"))
+    pairs = members.join(hubs, "bucket").where("key != hub.key").where(F.least("shingles", "hub.shingles") >= _least_common("shingles", "hub.shingles"))
+    return pairs.select(F.least("key", "hub.key").alias("key"), F.greatest("key", "hub.key").alias("hub")).distinct()
+
+
+def pairs_across_classes(members: DataFrame) -> DataFrame:
+    """``key, hub``: members of different classes that can be similar, going by the places of a shingle that they share.
+
+    All that two texts have in common comes after the first shingle they share,
+    in either text, so enough must be left there. Members of a bucket's largest
+    class are not paired with each other.
+    """
+    others = members.where("root != main").select("bucket", *[F.col(c).alias(f"hub_{c}") for c in ("key", "root", "shingles", "place")])
+    least = _least_common("shingles", "hub_shingles")
+    enough = (F.col("shingles") - F.col("place") + 1 >= least) & (F.col("hub_shingles") - F.col("hub_place") + 1 >= least)
+    pairs = members.join(others, "bucket").where("root != hub_root AND (root = main OR key < hub_key)").where(enough)
+    return pairs.select(F.least("key", "hub_key").alias("key"), F.greatest("key", "hub_key").alias("hub")).distinct()
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -189,60 +227,33 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     # Copies are one text from here on.
     owner = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key")
     distinct = sketched.groupBy("key").agg(F.min(owner).alias("owner"), F.any_value("sketches").alias("sketches"), F.any_value("shingles").alias("shingles"))
-    members = distinct.select("key", "shingles", F.posexplode("sketches").alias("sketch", "value"))
-    crowded = members.groupBy("sketch", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = saved(members.join(crowded, ["sketch", "value"]), "buckets")
-    traits = F.sum("n").alias("weight"), F.any_value("shingles").alias("shingles"), F.collect_list("value").alias("sketches")
-    weight = saved(members.groupBy("key").agg(*traits), "weights")
-    members = members.select("sketch", "value", "key")
-
-    one_text = distinct.select("key", F.col("owner.doc_id").alias("owner_id"))
+    members = distinct.select("key", "shingles", F.explode("sketches").alias("bucket"))
+    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = saved(members.join(crowded, "bucket"), "buckets")
+    one_text = sketched.groupBy("key").agg(F.min(owner).alias("owner")).select("key", "owner")
 
     def texts_of(keys: DataFrame) -> DataFrame:
-        own = texts.join(one_text.join(keys, "key", "left_semi"), "key").where(F.col("doc_id").eqNullSafe(F.col("owner_id")))
+        wanted = one_text.join(keys, "key", "left_semi").select("key", F.col("owner.doc_id").alias("owner_id"))
+        own = texts.join(wanted, "key").where(F.col("doc_id").eqNullSafe(F.col("owner_id")))
         return own.select("key", "text").dropDuplicates(["key"])
 
-    roots, tried, turn = weight.select("key", F.col("key").alias("root")), None, 0
-    members = members.withColumns({"root": F.col("key"), "size": F.lit(1)})
-    while True:
-        if turn:
-            members = split_buckets(members, roots)
-        if turn == 1:
-            members = split_buckets(rare_buckets(texts_of(members.select("key").distinct())), roots)
-        members = saved(members.join(weight, "key"), "members")
-        if members.isEmpty():
-            break
-        # Hubs come from a bucket's smallest classes, so few are needed until one class is left.
-        rank = F.row_number().over(Window.partitionBy(BUCKET).orderBy("size", F.desc("weight"), "key"))
-        most = HUBS << 3 * (turn - 1) if turn else 1
-        as_hub = {c: f"hub_{c}" for c in ("root", "shingles", "sketches")}
-        chosen = members.withColumn("rank", rank).where(F.col("rank") <= most)
-        hubs = saved(chosen.select(*BUCKET, F.col("key").alias("hub"), *as_hub).withColumnsRenamed(as_hub), "hubs")
-        # Sharing a rare shingle is not enough: a pair agrees on a sketch too, and its sizes allow for the similarity.
-        alike = F.least("shingles", "hub_shingles") * (1 + SIMILARITY) >= (F.col("shingles") + F.col("hub_shingles")) * SIMILARITY - 1e-6
-        pairs = members.join(hubs, BUCKET).where("root != hub_root AND arrays_overlap(sketches, hub_sketches)").where(alike)
-        one, other = F.struct("key", "root"), F.struct(F.col("hub").alias("key"), F.col("hub_root").alias("root"))
-        pairs = pairs.select(F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
-        pairs = pairs.select("one.key", "one.root", F.col("other.key").alias("hub"), F.col("other.root").alias("hub_root")).distinct()
-        pairs = saved(pairs if tried is None else pairs.join(tried, ["key", "hub"], "left_anti"), "pairs")
-        tried = pairs.select("key", "hub") if tried is None else tried.union(pairs.select("key", "hub"))
-        members = members.select(*BUCKET, "key").join(hubs.select(*BUCKET, F.col("hub").alias("key")), [*BUCKET, "key"], "left_anti")
-        turn += 1
-        if pairs.isEmpty():
-            continue
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = saved(pairs, "pairs")
         own = texts_of(pairs.select("key").union(pairs.select("hub")).distinct())
         compared = pairs.join(own, "key").join(own.select(F.col("key").alias("hub"), F.col("text").alias("hub_text")), "hub")
-        compared = compared.select("key", "root", "text", "hub", "hub_root", "hub_text")
-        found = saved(compared.mapInArrow(_verify, "root binary, hub_root binary"), "found")
+        return saved(compared.select("key", "text", "hub", "hub_text").mapInArrow(_verify, "key binary, hub binary"), "found")
+
+    roots = components(verified(pairs_with_hubs(members)))
+    unlike = saved(split_buckets(members, roots).select("key").distinct(), "unlike")
+    if not unlike.isEmpty():
+        found = verified(pairs_across_classes(saved(split_buckets(rare_buckets(texts_of(unlike)), roots), "members")))
         if not found.isEmpty():
-            # Links join classes, so only the classes they touch are looked at.
-            joined = components(found.toDF("key", "hub")).toDF("root", "new_root")
-            roots = saved(roots.join(joined, "root", "left").select("key", F.coalesce("new_root", "root").alias("root")), "classes")
-
-    named = distinct.select("key", "owner")
-    named = named.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    named = named.join(named.groupBy("root").agg(F.min("owner").alias("first")), "root")
-    classes = named.select("key", F.col("first.doc_id").alias("class_id"), F.col("first.key").alias("class_key"))
+            roots = components(roots.select("key", F.col("root").alias("hub")).union(found))
+
+    linked = roots.join(one_text, "key")
+    first = linked.groupBy("root").agg(F.min("owner").alias("first"))
+    classes = one_text.join(linked.join(first, "root").select("key", "first"), "key", "left").withColumn("first", F.coalesce("first", "owner"))
+    classes = classes.select("key", F.col("first.doc_id").alias("class_id"), F.col("first.key").alias("class_key"))
     return sketched.select("doc_id", "key").join(classes, "key").select("doc_id", "class_id", "key", "class_key")
 
 

@@ -140,6 +140,16 @@ def test_near_duplicates_are_found_among_unlike_texts_that_quote_one_passage(spa
     assert got == {i: i % 40 for i in range(80)}
 
 
+def test_only_texts_that_can_be_similar_are_compared(spark):
+    # Made-up versions of one text: each has 14 words of its own, which leaves any two 0.5 of their shingles.
+    base = prose(21, 400).split()
+    versions = [" ".join(f"own{v}x{i}" if i % 29 == 9 else w for i, w in enumerate(base)) for v in range(40)]
+    texts = documents(spark, [*versions, versions[7] + " end"]).select(F.encode(F.col("doc_id").cast("string"), "utf-8").alias("key"), "text")
+    alone = spark.createDataFrame([], "key binary, root binary")
+    members = near_duplicates.split_buckets(near_duplicates.rare_buckets(texts), alone)
+    assert [(bytes(r.key), bytes(r.hub)) for r in near_duplicates.pairs_across_classes(members).collect()] == [(b"40", b"7")]
+
+
 def test_texts_with_exactly_the_least_similarity_are_near_duplicates(spark):
     # 28 common shingles of 35: 28 in one text, 35 in the other.
     base = prose(12, 39).split()
