@@ -33,12 +33,26 @@ FOREIGN = {
     ("bookings", "employee_id"): ("employees", "employee_id"),
 }
 
+#: Rows whose keys one task groups.
+KEYS_AT_ONCE = 500_000
+
 
 def _violations(df: DataFrame, table: str, rule: str) -> DataFrame:
     key = KEYS[table]
     return df.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.lit(rule).alias("rule"))
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` that more than one row holds.
+
+    Every row tends to have a key of its own, and ids compress so well that
+    tasks sized by their bytes would hold millions of them. The keys are
+    therefore dealt over as many tasks as their number asks for.
+    """
+    tasks = 1 + df.count() // KEYS_AT_ONCE
+    return df.select(key).repartition(tasks, key).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+
+
 def _orphan_values(tables: dict[str, DataFrame], table: str, col: str) -> DataFrame:
     """Distinct non-NULL values of ``table.col`` that the referenced key does not hold."""
     ref, ref_key = FOREIGN[(table, col)]
@@ -89,8 +103,7 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         if rows is not None:
             parts.append(rows)
     for table, key in KEYS.items():
-        dup = tables[table].groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-        parts.append(_violations(dup, table, "primary_key"))
+        parts.append(_violations(repeated_keys(tables[table], key), table, "primary_key"))
     for table, cols in UNIQUE.items():
         for c in cols:
             shared = tables[table].where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")

@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lodgeframe.operators import quality
 from lodgeframe.operators.lookups import overlapping_pairs
 from lodgeframe.operators.ordering import accept_in_order
 from lodgeframe.plans import changes, lookups, reports
@@ -90,3 +91,12 @@ def test_overlap_property(spark, probes, stays):
     got = sorted((r.request_id, r.order_id) for r in overlapping_pairs(pdf, sdf).collect())
     want = sorted((i, o) for i, pr, pi, po in p for o, sr, si, so in s if pr == sr and so > pi and si < po)
     assert got == want
+
+
+def test_repeated_keys_are_grouped_by_few_rows_a_task(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_AT_ONCE", 100)
+    rows = spark.range(1000).select(F.when(F.col("id") > 1, F.col("id") % 998).alias("k"))
+    dealt = rows.transform(quality.repeated_keys, "k")
+    assert sorted(map(tuple, dealt.collect()), key=str) == [(None, 2)]
+    assert rows.union(rows.where("k = 7")).transform(quality.repeated_keys, "k").where("k = 7").collect()[0]["_n"] == 2
+    assert dealt.rdd.getNumPartitions() == 11
