@@ -146,15 +146,8 @@ def spans_of(text: str, words: np.ndarray, sizes: np.ndarray, least_words: int)
     return list(zip(byte[firsts].tolist(), byte[lasts + least_words].tolist()))
 
 
-def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``documents`` with the column ``spans``: what repeats an earlier document, as byte offsets (start, end).
-
-    A passage has ``least_words`` (5 at the least) or more, whatever white space is between
-    them, and stays in the document with the smallest doc_id that has it.
-    Documents without a doc_id come last. Repeats within a document are left
-    alone; rows with equal doc_id and text count as one document. Texts that
-    are NULL, empty or shorter have no spans. A column named ``spans`` is replaced.
-    """
+def _marked(documents: DataFrame, least_words: int) -> DataFrame:
+    """``row``, a document, and ``marks``: ``size`` stretches of ``least_words`` from ``word`` on repeat an earlier document."""
     keyed = documents.select(F.struct("*").alias("row"), _document().alias("doc"))
     texts = keyed.select("doc", "row.text")
     chunks = texts.mapInArrow(lambda b: _chunks(b, least_words), f"chunk long, around long, doc {_DOC}, word int, size int")
@@ -172,36 +165,51 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     single = edges.join(firsts, "hash").where("doc > first").select("doc", "word", F.lit(1).alias("size"))
     marks = later.union(single).groupBy("doc").agg(F.collect_set(F.struct("word", "size")).alias("marks"))
 
+    return keyed.join(marks, "doc", "left").select("row", "marks")
+
+
+def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``documents`` with the column ``spans``: what repeats an earlier document, as byte offsets (start, end).
+
+    A passage has ``least_words`` (5 at the least) or more, whatever white space is between
+    them, and stays in the document with the smallest doc_id that has it.
+    Documents without a doc_id come last. Repeats within a document are left
+    alone; rows with equal doc_id and text count as one document. Texts that
+    are NULL, empty or shorter have no spans. A column named ``spans`` is replaced.
+    """
+
     @F.pandas_udf("array<struct<start:long,end:long>>")
     def spans(text: pd.Series, words: pd.Series, sizes: pd.Series) -> pd.Series:
         found = [spans_of(t, w, s, least_words) if t and w is not None else [] for t, w, s in zip(text, words, sizes)]
         return_memory()
         return pd.Series([[{"start": a, "end": b} for a, b in f] for f in found])
 
-    marked = keyed.join(marks, "doc", "left").withColumn("spans", spans("row.text", "marks.word", "marks.size"))
-    return marked.select(*[F.col("row").getField(c).alias(c) for c in documents.columns if c != "spans"], "spans")
+    # A deterministic function would run again, in a worker of its own, for every filter on its result.
+    found = _marked(documents, least_words).withColumn("spans", spans.asNondeterministic()("row.text", "marks.word", "marks.size"))
+    return found.select(*[F.col("row").getField(c).alias(c) for c in documents.columns if c != "spans"], "spans")
 
 
 def without_repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``documents`` with repeated passages cut from ``text`` and ``n_chars`` set anew. Documents of nothing else go."""
 
     @F.pandas_udf("string")
-    def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
+    def cut(text: pd.Series, words: pd.Series, sizes: pd.Series) -> pd.Series:
+        """What is left of each text; NULL if nothing repeats."""
         out = []
-        for t, own in zip(text, spans):
-            if own is not None and len(own):
-                data, at, kept = t.encode(), 0, []
-                for s in own:
-                    kept.append(data[at : s["start"]])
-                    at = s["end"]
-                t = b"".join([*kept, data[at:]]).decode()
-            out.append(t)
+        for t, w, n in zip(text, words, sizes):
+            own = spans_of(t, w, n, least_words) if t and w is not None else []
+            if own:
+                data = t.encode()
+                starts, ends = zip(*own)
+                out.append(b"".join(data[a:b] for a, b in zip((0, *ends), (*starts, len(data)))).decode())
+            else:
+                out.append(None)
         return_memory()
         return pd.Series(out, dtype=object)
 
-    found = repeated_passages(documents, least_words)
-    changed = F.size("spans") > 0
-    cleaned = found.withColumn("_cut", F.when(changed, cut("text", "spans")).otherwise(F.col("text")))
-    cleaned = cleaned.where(~changed | (F.trim(F.regexp_replace("_cut", r"\s+", " ")) != ""))
-    columns = {"text": F.col("_cut")} | ({"n_chars": F.when(changed, F.length("_cut")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType)} if "n_chars" in documents.columns else {})
+    # As above: one pass in Python, whatever filters follow.
+    found = _marked(documents, least_words).withColumn("_cut", cut.asNondeterministic()("row.text", "marks.word", "marks.size"))
+    changed = F.col("_cut").isNotNull()
+    cleaned = found.where(~changed | (F.trim(F.regexp_replace("_cut", r"\s+", " ")) != "")).select("row.*", "_cut")
+    columns = {"text": F.coalesce("_cut", "text")} | ({"n_chars": F.when(changed, F.length("_cut")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType)} if "n_chars" in documents.columns else {})
     return cleaned.withColumns(columns).select(*documents.columns)

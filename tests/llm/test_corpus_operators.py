@@ -190,6 +190,13 @@ def test_repeated_passages_stay_once(spark):
         assert len(set(got[i].split()) & set(passage.split())) < 40 and len(got[i].split()) < 170 + 25
 
 
+def test_repeated_passages_are_cut_in_one_python_pass(spark, capsys):
+    docs = documents(spark, [f"{prose(i, 20)} {prose(5, 70)}" for i in range(3)])
+    for found in (substrings.without_repeated_passages(docs), substrings.repeated_passages(docs).where(F.size("spans") > 0)):
+        found.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     items = [prose(70 + i, 40) for i in range(3)]
     benchmark = spark.createDataFrame([*enumerate(items), (3, None), (4, "")], "item_id long, text string")
