@@ -12,6 +12,7 @@ import ctypes
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,13 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {"": b""}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Begin with the empty word, the full stop and the comma, numbered 0 to 2. The ids of all known words follow each other in ``pool``."""
+        self.known: dict[str, int] = {"": 0}
+        self.pool, self.sizes = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._learn([".", ","])
 
     def _encode(self, parts: list[str]) -> Iterator[np.ndarray]:
         for i in range(0, len(parts), ENCODED_AT_ONCE):
@@ -91,14 +98,31 @@ class WordEncoder:
         """Encode words that aren't known. Words of letters go many at a time, as each ends with a token that ends words."""
         letters, others = [w for w in missing if w.isalpha()], [w for w in missing if not w.isalpha()]
         groups = [letters[i : i + JOINED_WORDS] for i in range(0, len(letters), JOINED_WORDS)]
+        learned, pool, sizes = [], [self.pool], [self.sizes]
         for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
-            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-            if len(ends) == len(group) and "Σ" not in "".join(group):  # its lower case depends on what follows
-                packed = ids.tobytes()
-                self.known.update([(w, packed[a:b]) for w, a, b in zip(group, [0, *ends], ends)])
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(group) and ends[-1] == len(ids) and "Σ" not in "".join(group):  # its lower case depends on what follows
+                learned += group
+                pool.append(ids)
+                sizes.append(np.diff(ends, prepend=0))
             else:
                 others += group
-        self.known.update((w, ids.tobytes()) for w, ids in zip(others, self._encode(others)))
+        alone = list(self._encode(others))
+        self.pool = np.concatenate([*pool, *alone])
+        self.sizes = np.concatenate([*sizes, np.fromiter(map(len, alone), np.int64, len(alone))])
+        self.known.update(zip(learned + others, range(len(self.known), len(self.sizes))))
+
+    def _numbers(self, distinct: pa.Array) -> np.ndarray:
+        """The numbers of distinct words, which are known from then on."""
+        if len(self.known) > KEPT_WORDS:
+            self._forget()
+        words = distinct.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(numbers < 0)
+        missing = words[new].tolist()
+        self._learn(missing)
+        numbers[new] = np.fromiter(map(self.known.__getitem__, missing), np.int64, len(missing))
+        return numbers
 
     def of_words(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each word, one after the other, and their numbers.
@@ -111,17 +135,10 @@ class WordEncoder:
         lower = pc.if_else(special, distinct, pc.ascii_lower(distinct)) if pc.any(special).as_py() else pc.ascii_lower(distinct)
         closed = pc.match_substring_regex(lower, PLAIN_LETTERS + "[.,]$")
         stems = pc.if_else(closed, pc.utf8_slice_codeunits(lower, 0, -1), lower).dictionary_encode()
-        parts = [*stems.dictionary.to_pylist(), ".", ","]
-        if len(self.known) > KEPT_WORDS:
-            self.known = {"": b""}
-        self._learn(list({p for p in parts if p not in self.known}))
-        ids = list(map(self.known.__getitem__, parts))
-        n = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         twice = closed.to_numpy(zero_copy_only=False)
-        wanted = np.repeat(stems.indices.to_numpy(), 1 + twice)
-        comma = pc.ends_with(lower, ",").to_numpy(zero_copy_only=False)[twice]
-        wanted[np.cumsum(1 + twice)[twice] - 1] = len(parts) - 2 + comma
-        pool, each = _gathered(np.frombuffer(b"".join(ids), np.uint32), n, wanted)
+        wanted = np.repeat(self._numbers(stems.dictionary)[stems.indices.to_numpy()], 1 + twice)
+        wanted[np.cumsum(1 + twice)[twice] - 1] = 1 + pc.ends_with(lower, ",").to_numpy(zero_copy_only=False)[twice]
+        pool, each = _gathered(self.pool, self.sizes, wanted)
         firsts = np.cumsum(1 + twice) - (1 + twice)
         return pool, np.add.reduceat(each, firsts) if len(firsts) else each
 

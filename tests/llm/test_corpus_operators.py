@@ -361,6 +361,21 @@ def test_token_ids_equal_the_library_for_every_kind_of_letter():
     assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == [e.ids for e in library]
 
 
+def test_token_ids_stay_the_same_when_known_words_are_dropped(monkeypatch):
+    import pyarrow as pa
+
+    from lodgeframe.llm import tokens
+
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 40)
+    encoder = tokens.WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    for i in range(6):
+        texts = [prose(i, 30), prose(i % 2, 30) + ", x-1.", None]
+        ids, sizes = encoder.encode(pa.array(texts, pa.string()))
+        assert ids.tolist() == [x for t in texts for x in library_ids("word_bpe_49k.json", t)] and sizes.sum() == len(ids)
+        # Ids of all known words lie in one array, not in an object for each.
+        assert encoder.sizes.sum() == len(encoder.pool) and len(encoder.sizes) < 150
+
+
 def test_token_files_are_read_without_what_wrote_them(spark, scratch_dir):
     ids = token_files.ordered_ids(documents(spark, ODD_TEXTS), tokenizer_file("word_bpe_49k.json"), 2).checkpoint()
     token_files.write_token_files(ids, f"{scratch_dir}/files")
